@@ -1,0 +1,20 @@
+"""Join helpers: size-checked broadcast and leg selection."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is ever shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` is small.
+
+    Counts at most ``max_rows + 1`` rows (a cheap, bounded job).  Above the
+    bound the frame is returned unhinted and the planner chooses a shuffle
+    join, with adaptive execution still free to switch at run time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
