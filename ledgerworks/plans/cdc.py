@@ -166,3 +166,77 @@ def run_ledger_stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Batch form of the quarantine split over both topics."""
     raw = read_topic(spark, base)
     return ct.quarantine(ct.with_envelope(raw, ct.LEDGER_WIRE_FIELDS))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_LEDGER_EVENTS_SQL = f"""
+SELECT broker_timestamp, "partition", "offset", ledger_entry_id, transaction_id,
+       {ct.wall_clock_sql('transaction_timestamp')} AS transaction_timestamp, account_id, amount, entry_type,
+       transaction_type_code, channel_code, transaction_status_code,
+       {ct.wall_clock_sql('last_updated_date')} AS last_updated_date, __deleted
+FROM ({ct.decoded_records_sql([ct.LEDGER_TOPIC], ct.LEDGER_WIRE_FIELDS)}) WHERE ledger_entry_id IS NOT NULL
+"""
+
+_LEDGER_WINNERS_SQL = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ledger_entry_id
+                ORDER BY broker_timestamp DESC, "partition" DESC, "offset" DESC) AS rn
+               FROM ({_LEDGER_EVENTS_SQL})) WHERE rn = 1
+"""
+
+_CUR = ", ".join(LEDGER_CURRENT_COLUMNS)
+
+LEDGER_CDC_APPLY_SQL = f"""
+SELECT {_CUR} FROM ({_LEDGER_WINNERS_SQL}) WHERE __deleted IS DISTINCT FROM 'true'
+"""
+
+_ACCOUNT_WINNERS_SQL = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+                ORDER BY broker_timestamp DESC, "partition" DESC, "offset" DESC) AS rn
+               FROM ({ct.decoded_records_sql([ct.ACCOUNTS_TOPIC], ct.ACCOUNT_WIRE_FIELDS)})
+               WHERE account_id IS NOT NULL) WHERE rn = 1
+"""
+
+ACCOUNTS_CDC_APPLY_SQL = f"""
+SELECT account_id, account_number, account_status, current_balance,
+       try_strptime(last_updated_date, '%Y-%m-%d %H:%M:%S') AS last_updated_date
+FROM ({_ACCOUNT_WINNERS_SQL}) WHERE __deleted IS DISTINCT FROM 'true'
+"""
+
+CDC_TOPIC_ROUTING_SQL = f"""
+SELECT 'ledger_current' AS target_table, '{ct.LEDGER_TOPIC}' AS source_topic,
+       (SELECT COUNT(*) FROM ({ct.decoded_records_sql([ct.LEDGER_TOPIC], ct.LEDGER_WIRE_FIELDS)})) AS records,
+       (SELECT COUNT(*) FROM ({LEDGER_CDC_APPLY_SQL})) AS current_rows
+UNION ALL
+SELECT 'accounts_current', '{ct.ACCOUNTS_TOPIC}',
+       (SELECT COUNT(*) FROM ({ct.decoded_records_sql([ct.ACCOUNTS_TOPIC], ct.ACCOUNT_WIRE_FIELDS)})),
+       (SELECT COUNT(*) FROM ({ACCOUNTS_CDC_APPLY_SQL}))
+"""
+
+LEDGER_TIMESTAMP_PARSING_SQL = f"""
+SELECT topic, "partition", "offset", transaction_timestamp AS raw,
+       {ct.wall_clock_sql('transaction_timestamp')} AS parsed
+FROM ({ct.decoded_records_sql([ct.LEDGER_TOPIC], ct.LEDGER_WIRE_FIELDS)})
+"""
+
+
+def _initial_plus_changes_sql() -> str:
+    from ledgerworks.plans.banking import SILVER_LEDGER_SQL
+
+    cols = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" if c == "amount" else c for c in LEDGER_CURRENT_COLUMNS)
+    return f"""
+WITH w AS ({_LEDGER_WINNERS_SQL}),
+b AS (SELECT {cols} FROM ({SILVER_LEDGER_SQL}))
+SELECT * FROM b WHERE ledger_entry_id NOT IN (SELECT ledger_entry_id FROM w)
+UNION ALL SELECT {_CUR} FROM w WHERE __deleted IS DISTINCT FROM 'true'
+"""
+
+
+LEDGER_INITIAL_SNAPSHOT_PLUS_CHANGES_SQL = _initial_plus_changes_sql()
+
+LEDGER_STREAM_QUARANTINE_SQL = """
+SELECT topic, "partition", "offset", "timestamp" AS broker_timestamp, decode(value) AS raw_value
+FROM ledger_topic
+WHERE value IS NOT NULL AND NOT COALESCE(
+      CASE WHEN json_valid(decode(value)) THEN json_type(decode(value), '$.payload') = 'OBJECT' END, false)
+"""

@@ -137,3 +137,33 @@ def quarantine(raw: DataFrame) -> DataFrame:
     tombstones this partitions the input.
     """
     return raw.filter(is_malformed()).select(*coordinates(), F.col("raw_value"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _sql_field(name: str, typ: T.DataType) -> str:
+    path = f"json_extract(pl, '$.\"{name}\"')"
+    if isinstance(typ, T.StringType):
+        return f"json_extract_string(pl, '$.\"{name}\"')"
+    sql_type = {T.IntegerType: "INTEGER", T.LongType: "BIGINT", T.DoubleType: "DOUBLE",
+                T.BooleanType: "BOOLEAN"}[type(typ)]
+    return f"TRY_CAST({path} AS {sql_type})"
+
+
+def decoded_records_sql(topics: list[str], fields: list[tuple[str, T.DataType]], lower: bool = True) -> str:
+    """Parseable, non-tombstone records of ``topics`` with typed payload fields."""
+    tl = ", ".join(f"'{t}'" for t in topics)
+    cols = ", ".join(f"{_sql_field(n, t)} AS \"{n.lower() if lower else n}\"" for n, t in fields)
+    return f"""
+SELECT topic, "partition", "offset", "timestamp" AS broker_timestamp, {cols}
+FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN json_extract(decode(value), '$.payload') END AS pl
+      FROM ledger_topic
+      WHERE topic IN ({tl}) AND value IS NOT NULL 
+        AND CASE WHEN json_valid(decode(value)) THEN json_type(decode(value), '$.payload') = 'OBJECT' END)
+"""
+
+
+def wall_clock_sql(expr: str) -> str:
+    """The two accepted wire time formats, first match wins."""
+    return (f"COALESCE(try_strptime({expr}, '%Y-%m-%d %H:%M:%S'), "
+            f"try_strptime({expr}, '%Y-%m-%dT%H:%M:%S.%gZ'))")

@@ -296,3 +296,46 @@ def run_atm_hourly_stream_totals(spark: SparkSession, base: str) -> DataFrame:
     partials, chk = fresh_path(spark, "atm-hourly"), fresh_path(spark, "atm-hourly-chk")
     run_until_caught_up(start_hourly_totals(mart, partials, chk, {"availableNow": True}))
     return hourly_totals(spark.read.parquet(partials))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _bronze_sql() -> str:
+    fields = ", ".join(
+        f"CASE WHEN ok THEN {ct._sql_field(n, t)} END AS \"{n.lower()}\"" for n, t in ct.LEDGER_WIRE_FIELDS
+    )
+    return f"""
+SELECT topic, "partition", "offset", broker_timestamp, {fields}
+FROM (SELECT topic, "partition", "offset", "timestamp" AS broker_timestamp,
+             COALESCE(CASE WHEN json_valid(decode(value))
+                      THEN json_type(decode(value), '$.payload') = 'OBJECT' END, false) AS ok,
+             CASE WHEN json_valid(decode(value)) THEN json_extract(decode(value), '$.payload') END AS pl
+      FROM ledger_topic WHERE topic = '{ct.LEDGER_TOPIC}' AND value IS NOT NULL)
+"""
+
+
+LEDGER_STREAM_BRONZE_SQL = _bronze_sql()
+
+ATM_WITHDRAWAL_STREAM_SQL = f"""
+WITH l AS (SELECT transaction_id, {ct.wall_clock_sql('transaction_timestamp')} AS t, account_id, amount,
+                  entry_type, transaction_type_code AS type_code, channel_code
+           FROM ({ct.decoded_records_sql([ct.LEDGER_TOPIC], ct.LEDGER_WIRE_FIELDS)})),
+dr AS (SELECT * FROM l WHERE entry_type = 'DR' AND type_code = '001' AND t IS NOT NULL),
+cr AS (SELECT * FROM l WHERE entry_type = 'CR' AND type_code = '001' AND t IS NOT NULL)
+SELECT dr.transaction_id, dr.t AS transaction_timestamp, dr.account_id AS customer_account_id,
+       cr.account_id AS atm_account_id, a.atm_id, a.location_name, b.branch_id, b.branch_name,
+       dr.type_code, ty.type_name, dr.channel_code, c.channel_name, dr.amount AS withdrawal_amount
+FROM dr JOIN cr ON dr.transaction_id = cr.transaction_id
+  AND dr.t BETWEEN cr.t - INTERVAL 10 MINUTE AND cr.t + INTERVAL 10 MINUTE
+LEFT JOIN atms a ON cr.account_id = a.cash_gl_account_id
+LEFT JOIN branches b ON a.branch_id = b.branch_id
+LEFT JOIN ref_transaction_types ty ON dr.type_code = ty.type_code
+LEFT JOIN ref_channels c ON dr.channel_code = c.channel_code
+"""
+
+ATM_HOURLY_STREAM_TOTALS_SQL = f"""
+SELECT atm_id, date_trunc('hour', transaction_timestamp) AS window_start,
+       date_trunc('hour', transaction_timestamp) + INTERVAL 1 HOUR AS window_end,
+       COUNT(*) AS withdrawal_count, SUM(withdrawal_amount) AS withdrawal_total
+FROM ({ATM_WITHDRAWAL_STREAM_SQL}) GROUP BY 1, 2, 3
+"""
