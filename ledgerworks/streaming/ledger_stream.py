@@ -109,15 +109,15 @@ def withdrawal_legs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         p["TRANSACTION_TYPE_CODE"].alias("type_code"),
         p["CHANNEL_CODE"].alias("channel_code"),
     ).filter(F.col("event_time").isNotNull() & (F.col("type_code") == "001"))
-    debit = legs.filter(F.col("entry_type") == "DR").withWatermark("event_time", WATERMARK).select(
+    debit = legs.filter(F.col("entry_type") == "DR").select(
         F.col("transaction_id").alias("dr_transaction_id"), F.col("event_time").alias("dr_time"),
         F.col("account_id").alias("customer_account_id"), F.col("amount").alias("withdrawal_amount"),
         "type_code", "channel_code",
-    )
-    credit = legs.filter(F.col("entry_type") == "CR").withWatermark("event_time", WATERMARK).select(
+    ).withWatermark("dr_time", WATERMARK)
+    credit = legs.filter(F.col("entry_type") == "CR").select(
         F.col("transaction_id").alias("cr_transaction_id"), F.col("event_time").alias("cr_time"),
         F.col("account_id").alias("atm_account_id"),
-    )
+    ).withWatermark("cr_time", WATERMARK)
     return debit, credit
 
 
