@@ -17,20 +17,24 @@ from pyspark.sql import functions as F
 _RN = "__row_rank"
 
 
-def _total_order(df: DataFrame, keys: list[str], order: list[Column]) -> list[Column]:
-    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
+def _total_order(df: DataFrame, skip: list[str], order: list[Column]) -> list[Column]:
+    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in skip]
     return [*order, *rest]
 
 
-def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``keys``: the first under ``order`` (then all columns)."""
-    w = Window.partitionBy(*keys).orderBy(*_total_order(df, keys, order))
+def keep_first(df: DataFrame, keys: list[str], order: list[Column], ordered_by: list[str] = ()) -> DataFrame:
+    """One row per ``keys``: the first under ``order`` (then all columns).
+
+    ``ordered_by`` names columns ``order`` already sorts on, so the
+    tie-break does not compare them again.
+    """
+    w = Window.partitionBy(*keys).orderBy(*_total_order(df, [*keys, *ordered_by], order))
     return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
 
 
 def keep_latest(df: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
     """One row per ``keys`` with the greatest ``by`` values (nulls lowest)."""
-    return keep_first(df, keys, [F.col(c).desc_nulls_last() for c in by])
+    return keep_first(df, keys, [F.col(c).desc_nulls_last() for c in by], ordered_by=by)
 
 
 def validity_priority(valid_from: Column, valid_upto: Column, as_of: Column) -> Column:

@@ -121,6 +121,12 @@ WITHDRAWAL_DEBIT = ("DR", "001", "200")
 WITHDRAWAL_CREDIT = ("CR", "001", "201")
 FEE_CREDIT = ("CR", "021", "206")
 
+# Ledger columns the ATM marts read.
+MART_LEDGER_COLUMNS = [
+    "transaction_id", "transaction_timestamp", "account_id", "amount", "channel_code", "entry_type",
+    "transaction_type_code", "processing_system_code",
+]
+
 MART_COLUMNS = [
     "transaction_id", "transaction_timestamp", "customer_account_id", "atm_account_id", "atm_id",
     "location_name", "branch_id", "branch_name", "type_name", "channel_code", "channel_name",
@@ -167,18 +173,27 @@ def load_dims(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- silver
 
-def silver_ledger(staged: DataFrame) -> DataFrame:
+SILVER_ORDER = ["transaction_timestamp", "last_updated_date", "processing_timestamp"]
+
+
+def silver_ledger(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current version per ledger entry.
 
     Latest ``transaction_timestamp``, then ``last_updated_date``, then
     ``processing_timestamp``; remaining ties are identical rows or are
     broken by the other columns, so the result is independent of row order
     and idempotent.
+
+    ``columns`` narrows the rows to what a consumer reads *before* the
+    shuffle: a mart needing a third of the columns moves a third of the
+    bytes.  Versions tied on the three times are then told apart by the kept
+    columns only, which any consumer of those columns cannot distinguish.
     """
     keyed = staged.filter(F.col("ledger_entry_id").isNotNull())
-    return keep_latest(
-        keyed, ["ledger_entry_id"], ["transaction_timestamp", "last_updated_date", "processing_timestamp"]
-    )
+    if columns:
+        keep = ["ledger_entry_id", *SILVER_ORDER, *[c for c in columns if c not in SILVER_ORDER + ["ledger_entry_id"]]]
+        keyed = keyed.select(*keep)
+    return keep_latest(keyed, ["ledger_entry_id"], SILVER_ORDER)
 
 
 def merge_silver(target: DataFrame, staged: DataFrame) -> DataFrame:
@@ -198,8 +213,8 @@ def run_stage_financial_ledger(spark: SparkSession, base: str) -> DataFrame:
     return stage_ledger(read_table(spark, base, "financial_ledger"))
 
 
-def run_silver_ledger(spark: SparkSession, base: str) -> DataFrame:
-    return silver_ledger(run_stage_financial_ledger(spark, base))
+def run_silver_ledger(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    return silver_ledger(run_stage_financial_ledger(spark, base), columns)
 
 
 # ---------------------------------------------------------------- ATM mart
@@ -298,11 +313,11 @@ def refresh_atm_mart(
 
 
 def run_atm_withdrawal_mart(spark: SparkSession, base: str) -> DataFrame:
-    return atm_withdrawal_mart(run_silver_ledger(spark, base), load_dims(spark, base))
+    return atm_withdrawal_mart(run_silver_ledger(spark, base, MART_LEDGER_COLUMNS), load_dims(spark, base))
 
 
 def run_atm_withdrawal_mart_draft(spark: SparkSession, base: str) -> DataFrame:
-    return atm_withdrawal_mart_draft(run_silver_ledger(spark, base), load_dims(spark, base))
+    return atm_withdrawal_mart_draft(run_silver_ledger(spark, base, MART_LEDGER_COLUMNS), load_dims(spark, base))
 
 
 def run_stage_atms(spark: SparkSession, base: str) -> DataFrame:
@@ -348,7 +363,8 @@ def ledger_quality_suite(silver: DataFrame, channels: DataFrame, types: DataFram
 
 def run_ledger_quality_suite(spark: SparkSession, base: str) -> DataFrame:
     dims = load_dims(spark, base)
-    return ledger_quality_suite(run_silver_ledger(spark, base), dims["channels"], dims["types"])
+    cols = LEDGER_NOT_NULL + ["entry_type"]
+    return ledger_quality_suite(run_silver_ledger(spark, base, cols), dims["channels"], dims["types"])
 
 
 MART_NOT_NULL = ["transaction_id", "transaction_timestamp", "customer_account_id", "withdrawal_amount"]
@@ -390,7 +406,7 @@ def unbalanced_transactions(silver: DataFrame) -> DataFrame:
 
 
 def run_ledger_balance_check(spark: SparkSession, base: str) -> DataFrame:
-    return unbalanced_transactions(run_silver_ledger(spark, base))
+    return unbalanced_transactions(run_silver_ledger(spark, base, ["transaction_id", "entry_type", "amount"]))
 
 
 def account_monthly_turnover(silver: DataFrame) -> DataFrame:
@@ -416,7 +432,8 @@ def account_monthly_turnover(silver: DataFrame) -> DataFrame:
 
 
 def run_account_monthly_turnover(spark: SparkSession, base: str) -> DataFrame:
-    return account_monthly_turnover(run_silver_ledger(spark, base))
+    cols = ["account_id", "transaction_timestamp", "entry_type", "amount"]
+    return account_monthly_turnover(run_silver_ledger(spark, base, cols))
 
 
 def atm_daily_cash_demand(mart: DataFrame) -> DataFrame:
@@ -483,7 +500,7 @@ def gl_hierarchy_rollup(silver: DataFrame) -> DataFrame:
 
 
 def run_gl_hierarchy_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return gl_hierarchy_rollup(run_silver_ledger(spark, base))
+    return gl_hierarchy_rollup(run_silver_ledger(spark, base, ["gl_account_code", "entry_type", "amount"]))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -155,7 +155,8 @@ def run_cdc_topic_routing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_ledger_initial_snapshot_plus_changes(spark: SparkSession, base: str) -> DataFrame:
-    return apply_to_base(base_from_silver(run_silver_ledger(spark, base)), read_topic(spark, base))
+    silver = run_silver_ledger(spark, base, LEDGER_CURRENT_COLUMNS)
+    return apply_to_base(base_from_silver(silver), read_topic(spark, base))
 
 
 def run_ledger_timestamp_parsing(spark: SparkSession, base: str) -> DataFrame:
