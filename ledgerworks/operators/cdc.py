@@ -19,7 +19,7 @@ DELETED = "__deleted"
 
 def latest_events(events: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Last event per key by ``order`` (ascending: the greatest wins)."""
-    return keep_first(events, keys, [F.col(c).desc_nulls_last() for c in order])
+    return keep_first(events, keys, [F.col(c).desc_nulls_last() for c in order], ordered_by=order)
 
 
 def live(winners: DataFrame) -> DataFrame:

@@ -499,6 +499,45 @@ def gl_hierarchy_rollup(silver: DataFrame) -> DataFrame:
     )
 
 
+MATCH_WINDOW_MINUTES = 10
+
+
+def unmatched_withdrawals(silver: DataFrame, window_minutes: int = MATCH_WINDOW_MINUTES) -> DataFrame:
+    """ATM withdrawal debits the streaming mart cannot pair, with the reason.
+
+    Per debit leg (as in the batch mart): ``no_credit_leg`` when the
+    transaction has no ATM cash credit, ``credit_outside_window`` when no
+    credit lies within +/- ``window_minutes`` of the debit (the closest
+    credit's delay is reported).  These are the rows the batch mart keeps and
+    the interval-joined stream leaves out.
+    """
+    atm = silver.filter(F.col("channel_code") == ATM_CHANNEL)
+    debit = _legs(atm, WITHDRAWAL_DEBIT).select(
+        "transaction_id", "transaction_timestamp", F.col("account_id").alias("customer_account_id"),
+        F.col("amount").alias("withdrawal_amount"), F.col("ledger_entry_id").alias("debit_entry_id"),
+    )
+    credit = _legs(atm, WITHDRAWAL_CREDIT).select("transaction_id", F.col("transaction_timestamp").alias("credit_ts"))
+    delay = (F.unix_micros(F.col("credit_ts").cast("timestamp"))
+             - F.unix_micros(F.col("transaction_timestamp").cast("timestamp"))) / 6e7
+    per_debit = debit.join(credit, "transaction_id", "left").groupBy(
+        "debit_entry_id", "transaction_id", "transaction_timestamp", "customer_account_id", "withdrawal_amount"
+    ).agg(
+        F.count("credit_ts").alias("credits"),
+        F.min(F.abs(delay)).alias("closest_credit_delay_minutes"),
+    )
+    status = (F.when(F.col("credits") == 0, "no_credit_leg")
+              .when(F.col("closest_credit_delay_minutes") > window_minutes, "credit_outside_window"))
+    return per_debit.withColumn("status", status).filter(F.col("status").isNotNull()).select(
+        "transaction_id", "transaction_timestamp", "customer_account_id", "withdrawal_amount",
+        "closest_credit_delay_minutes", "status",
+    )
+
+
+def run_atm_unmatched_withdrawals(spark: SparkSession, base: str) -> DataFrame:
+    cols = MART_LEDGER_COLUMNS
+    return unmatched_withdrawals(run_silver_ledger(spark, base, cols))
+
+
 def run_gl_hierarchy_rollup(spark: SparkSession, base: str) -> DataFrame:
     return gl_hierarchy_rollup(run_silver_ledger(spark, base, ["gl_account_code", "entry_type", "amount"]))
 
@@ -656,3 +695,18 @@ SELECT atm_id, CAST(transaction_timestamp AS DATE) AS txn_date, COUNT(*) AS with
        CAST(COALESCE(SUM(atm_service_fee), 0) AS DECIMAL(28,2)) AS fee_total
 FROM ({ATM_WITHDRAWAL_MART_SQL}) GROUP BY 1, 2
 """
+
+ATM_UNMATCHED_WITHDRAWALS_SQL = f"""
+WITH s AS (SELECT * FROM ({SILVER_LEDGER_SQL}) WHERE channel_code = '100'),
+dr AS (SELECT * FROM s WHERE entry_type = 'DR' AND transaction_type_code = '001' AND processing_system_code = '200'),
+cr AS (SELECT transaction_id, transaction_timestamp AS credit_ts FROM s
+       WHERE entry_type = 'CR' AND transaction_type_code = '001' AND processing_system_code = '201'),
+j AS (SELECT dr.ledger_entry_id, dr.transaction_id, dr.transaction_timestamp, dr.account_id AS customer_account_id,
+             dr.amount AS withdrawal_amount, COUNT(cr.credit_ts) AS credits,
+             MIN(abs(epoch_us(cr.credit_ts) - epoch_us(dr.transaction_timestamp)) / 6e7) AS closest
+      FROM dr LEFT JOIN cr ON dr.transaction_id = cr.transaction_id GROUP BY 1, 2, 3, 4, 5)
+SELECT transaction_id, transaction_timestamp, customer_account_id, withdrawal_amount,
+       closest AS closest_credit_delay_minutes,
+       CASE WHEN credits = 0 THEN 'no_credit_leg' ELSE 'credit_outside_window' END AS status
+FROM j WHERE credits = 0 OR closest > 10
+"""

@@ -21,6 +21,7 @@ CASES = [
     (b.run_ledger_balance_check, b.LEDGER_BALANCE_CHECK_SQL),
     (b.run_account_monthly_turnover, b.ACCOUNT_MONTHLY_TURNOVER_SQL),
     (b.run_atm_daily_cash_demand, b.ATM_DAILY_CASH_DEMAND_SQL),
+    (b.run_atm_unmatched_withdrawals, b.ATM_UNMATCHED_WITHDRAWALS_SQL),
 ]
 
 
