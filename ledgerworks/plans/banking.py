@@ -30,6 +30,7 @@ from ledgerworks.operators.dedup import keep_latest
 from ledgerworks.operators.incremental import EPOCH, high_water_mark, replace_keys, upsert
 from ledgerworks.operators.joins import broadcast_if_small
 from ledgerworks.operators.staging import lower_case_spec, stage
+from ledgerworks.operators.store import publish_view
 from ledgerworks.sources.tables import read_table
 
 TS = "timestamp_ntz"
@@ -330,16 +331,13 @@ def run_stage_branches(spark: SparkSession, base: str) -> DataFrame:
 
 def run_stage_ref_channels(spark: SparkSession, base: str) -> DataFrame:
     """Staged channel codes, published as the view ``stg_ref_channels``."""
-    df = stage_ref_channels(read_table(spark, base, "ref_channels"))
-    df.createOrReplaceTempView("stg_ref_channels")
-    return df
+    return publish_view(stage_ref_channels(read_table(spark, base, "ref_channels")), "stg_ref_channels")
 
 
 def run_stage_ref_transaction_types(spark: SparkSession, base: str) -> DataFrame:
     """Staged transaction types, published as the view ``stg_ref_transaction_types``."""
-    df = stage_ref_transaction_types(read_table(spark, base, "ref_transaction_types"))
-    df.createOrReplaceTempView("stg_ref_transaction_types")
-    return df
+    return publish_view(stage_ref_transaction_types(read_table(spark, base, "ref_transaction_types")),
+                        "stg_ref_transaction_types")
 
 
 # ---------------------------------------------------------------- checks

@@ -22,11 +22,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.calendar import calendar_month_bins, stepped30_month_bins
+from ledgerworks.functions.calendar import calendar_month_bins, stepped30_month_bins, unique_names
 from ledgerworks.operators.audit import audit_row
 from ledgerworks.operators.dedup import keep_first, keep_latest, validity_priority
 from ledgerworks.operators.incremental import full_refresh, rolling_window, upsert
 from ledgerworks.operators.pivot import date_buckets, pivot_sum, value_buckets, value_domain
+from ledgerworks.operators.store import publish_view
 from ledgerworks.sources.tables import read_table
 
 # Line warehouse left out of the sales and receipt reports (exact compare).
@@ -95,8 +96,8 @@ def run_window_load(spark: SparkSession, target: DataFrame, source: DataFrame, a
                     load: ErpLoad, target_path: str) -> DataFrame:
     """Load one window, write the new target version, return its audit row.
 
-    Rows processed are counted while the window is written out (an
-    observation on the write), so the source is not scanned a second time.
+    Rows processed is the window's row count; rows created yesterday are
+    counted on the written target.
     """
     start = dt.datetime.now()
     new_target, window = window_upsert(target, source, as_of, load)
@@ -125,6 +126,32 @@ def run_full_refresh(spark: SparkSession, target: DataFrame, source: DataFrame,
     return result, audit_row(spark, audit_name or load.target, start, dt.datetime.now(), processed, processed)
 
 
+def replicate(spark: SparkSession, source_base: str, warehouse: dict[str, DataFrame], out_base: str,
+              as_of: dt.date, loads: list[ErpLoad] = ERP_LOADS, version: str = "v1") -> DataFrame:
+    """Run the configured load of every ERP table given in ``warehouse``.
+
+    ``warehouse`` maps a source table name to its current warehouse copy
+    (an empty frame with the source columns for a first load).  Each new
+    copy is written to ``<out_base>/<target>/<version>``; the result is the
+    audit rows of all loads, to be appended to the tracking table.
+    """
+    audits = []
+    for load in loads:
+        if load.source not in warehouse:
+            continue
+        source = read_table(spark, source_base, load.source)
+        target = warehouse[load.source]
+        path = f"{out_base.rstrip('/')}/{load.target}/{version}"
+        if load.kind == "window":
+            audits.append(run_window_load(spark, target, source, as_of, load, path))
+        else:
+            audits.append(run_full_refresh(spark, target, source, load, path)[1])
+    out = audits[0]
+    for a in audits[1:]:
+        out = out.unionByName(a)
+    return out
+
+
 # ---------------------------------------------------------------- sales lines
 
 def submitted_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -178,9 +205,7 @@ def last_sale_dates(lines: DataFrame) -> DataFrame:
 
 def run_months_sold_pivot(spark: SparkSession, base: str, as_of: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
     lines = submitted_lines(read_table(spark, base, "sales_invoice_item"), read_table(spark, base, "sales_invoice"))
-    df = months_sold(lines, as_of)
-    df.createOrReplaceTempView("last_12_month_sales_view")
-    return df
+    return publish_view(months_sold(lines, as_of), "last_12_month_sales_view")
 
 
 def run_months_sold_stepped30(spark: SparkSession, base: str, as_of: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
@@ -348,8 +373,6 @@ WHERE h.docstatus = 1 AND (l.warehouse IS NULL OR l.warehouse <> '{EXCLUDED_WARE
 
 
 def _pivot_sql(bins, suffix: str, value: str, lines_sql: str) -> str:
-    from ledgerworks.functions.calendar import unique_names
-
     names = unique_names([f"{label}{suffix}" for label, _, _ in bins])
     cols = ", ".join(
         f"CAST(SUM(CASE WHEN posting_date >= DATE '{lo}' AND posting_date < DATE '{hi}' THEN {value} ELSE 0 END)"

@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.aggregates import guarded_ratio
+from ledgerworks.functions.aggregates import first_n, guarded_ratio, sum_columns
+from ledgerworks.functions.calendar import date_parts
+from ledgerworks.functions.timestamps import lit_like
 from ledgerworks.operators import quality
 from ledgerworks.operators.dedup import keep_first
 from ledgerworks.operators.incremental import append_new, high_water_mark, insert_only_new, upsert
 from ledgerworks.operators.joins import broadcast_if_small
 from ledgerworks.operators.staging import stage
 from ledgerworks.sources.tables import read_table
-from ledgerworks.functions.timestamps import lit_like
 
 TS = "timestamp_ntz"
 
@@ -124,24 +125,16 @@ def run_sales_transactions_mart(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_sales_report(mart: DataFrame) -> DataFrame:
     """Revenue, cost and profit per year, quarter, month, buyer and category."""
-    t = F.col("transaction_time")
-    return mart.groupBy(
-        F.year(t).alias("transaction_year"), F.quarter(t).alias("transaction_quarter"),
-        F.month(t).alias("transaction_month"), "user_id", F.col("category").alias("product_category"),
-    ).agg(
-        F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"),
-        F.sum("cost").cast("decimal(18,2)").alias("total_cost"),
-        F.sum("profit").cast("decimal(18,2)").alias("total_profit"),
-    )
+    keys = [*date_parts("transaction_time", "transaction"), "user_id", F.col("category").alias("product_category")]
+    sums = sum_columns(["revenue", "cost", "profit"], ["total_revenue", "total_cost", "total_profit"])
+    return mart.groupBy(*first_n(keys, 5)).agg(*[c.cast("decimal(18,2)").alias(n) for c, n in
+                                                zip(sums, ["total_revenue", "total_cost", "total_profit"])])
 
 
 def monthly_event_report(events: DataFrame) -> DataFrame:
     """Event count and marketing cost per year, quarter, month and user."""
-    t = F.col("event_time")
-    return events.groupBy(
-        F.year(t).alias("event_year"), F.quarter(t).alias("event_quarter"), F.month(t).alias("event_month"),
-        "user_id",
-    ).agg(
+    keys = [*date_parts("event_time", "event"), "user_id"]
+    return events.groupBy(*first_n(keys, 4)).agg(
         F.count("event_id").alias("total_marketing_events"),
         F.sum("cost").cast("decimal(18,4)").alias("total_marketing_cost"),
     )

@@ -232,6 +232,16 @@ def hourly_totals(partials: DataFrame) -> DataFrame:
              "withdrawal_count", "withdrawal_total")
 
 
+def compact_hourly_totals(spark: SparkSession, partials_path: str, out_path: str) -> str:
+    """Merge all per-batch partials into one totals table at ``out_path``.
+
+    Run periodically so readers scan one compact table instead of one folder
+    per micro-batch; the partials stay the source of truth for replays.
+    """
+    hourly_totals(spark.read.parquet(partials_path)).write.mode("errorifexists").parquet(out_path)
+    return out_path
+
+
 def batch_withdrawal_pairs(raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The same mart computed in batch over a static topic (no lateness)."""
     return atm_withdrawal_stream(raw, dims).withColumn(

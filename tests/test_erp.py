@@ -67,3 +67,15 @@ def test_dead_stock_columns_follow_inputs(spark, small):
         details = details.withColumn(c, F.lit(None))
     report = erp.dead_stock_report(stock, details, sold)
     assert report.columns[-12:] == sold.columns[1:] and report.count() == stock.count()
+
+
+def test_replicate_runs_each_configured_load(spark, small, tmp_path):
+    inv = read_table(spark, small, "sales_invoice")
+    prices = read_table(spark, small, "item_price")
+    audit = erp.replicate(spark, small, {"sales_invoice": inv.limit(0), "item_price": prices.limit(0)},
+                          str(tmp_path), dt.date(2024, 3, 15)).collect()
+    assert sorted(r.table_name for r in audit) == ["item_price_table", "sales_invoice_table"]
+    for r in audit:
+        assert r.status == ("success" if r.row_processed > 0 else "failure")
+    assert spark.read.parquet(str(tmp_path / "sales_invoice_table" / "v1")).count() == \
+        erp.rolling_window(inv, dt.date(2024, 3, 15), 7, "creation", "modified").select("name").distinct().count()
