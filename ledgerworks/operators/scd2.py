@@ -56,16 +56,22 @@ def scd2_merge(
     closed = history.filter(F.col(VALID_TO).isNotNull())
     current = history.filter(F.col(VALID_TO).isNull())
 
-    h = current.alias("h")
-    s = snapshot.alias("s")
+    # A key with a null part never matches, so such rows skip the join: they
+    # would all hash to one partition of the full outer join.
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    h_unkeyed = current.filter(any_null).select(
+        *cols, VALID_FROM, (ts if close_deleted else F.col(VALID_TO)).alias(VALID_TO)
+    )
+    s_unkeyed = snapshot.filter(any_null).select(*cols, ts.alias(VALID_FROM),
+                                                 F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
+
+    h = current.filter(~any_null).alias("h")
+    s = snapshot.filter(~any_null).alias("s")
     cond = reduce(lambda a, b: a & b, [F.col(f"h.{k}") == F.col(f"s.{k}") for k in keys])
     joined = h.join(s, cond, "full_outer")
 
-    in_h = F.col(f"h.{VALID_FROM}").isNotNull()
-    in_s = reduce(lambda a, b: a | b, [F.col(f"s.{k}").isNotNull() for k in keys] + [F.lit(False)])
-    # A snapshot row whose keys are all null still exists; detect presence by
-    # any snapshot column being filled in that case.
-    in_s = in_s | reduce(lambda a, b: a | b, [F.col(f"s.{c}").isNotNull() for c in cols])
+    in_h = F.col(f"h.{keys[0]}").isNotNull()
+    in_s = F.col(f"s.{keys[0]}").isNotNull()
     differs = reduce(lambda a, b: a | b, [~F.col(f"h.{c}").eqNullSafe(F.col(f"s.{c}")) for c in tracked])
     status = (
         F.when(in_h & in_s & differs, "changed")
@@ -87,7 +93,13 @@ def scd2_merge(
         ts.alias(VALID_FROM),
         F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
     )
-    return closed.select(*cols, VALID_FROM, VALID_TO).unionByName(old_rows).unionByName(new_rows)
+    return (
+        closed.select(*cols, VALID_FROM, VALID_TO)
+        .unionByName(old_rows)
+        .unionByName(new_rows)
+        .unionByName(h_unkeyed)
+        .unionByName(s_unkeyed)
+    )
 
 
 def scd2_current(history: DataFrame) -> DataFrame:

@@ -161,3 +161,16 @@ def test_quality_checks(spark):
                    ("accepted_values", "t"): 2, ("relationships", "t"): 2}
     verdict = quality.with_verdict(quality.results([quality.unique(df, "k")]))
     assert [r.failures for r in verdict.collect() if r.check == "verdict"] == [1]
+
+
+def test_scd2_null_key_parts_never_match(spark):
+    schema = "a int, b int, v string"
+    load1 = spark.createDataFrame([(1, None, "x"), (1, 2, "y")], schema)
+    load2 = spark.createDataFrame([(1, None, "x"), (1, 2, "y")], schema)
+    h = scd2_initial(load1, dt.datetime(2024, 1, 1))
+    out = scd2_merge(h, load2, ["a", "b"], dt.datetime(2024, 7, 1))
+    got = sorted(((r.b, r.valid_from.month, r.valid_to.month if r.valid_to else None) for r in out.collect()),
+                 key=str)
+    assert got == sorted([(None, 1, 7), (None, 7, None), (2, 1, None)], key=str)
+    kept = scd2_merge(h, load2, ["a", "b"], dt.datetime(2024, 7, 1), close_deleted=False)
+    assert kept.filter("b is null and valid_to is null").count() == 2
