@@ -82,6 +82,34 @@ def envelope_schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField("payload", payload)])
 
 
+def row_change_schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    """Envelope of an unflattened row change: ``payload.{before, after, op, ts_ms}``."""
+    row = T.StructType([T.StructField(n, t) for n, t in fields if n != "__deleted"])
+    payload = T.StructType([
+        T.StructField("before", row), T.StructField("after", row),
+        T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType()),
+    ])
+    return T.StructType([T.StructField("payload", payload)])
+
+
+def unwrap_row_change(raw: DataFrame, fields: list[tuple[str, T.DataType]]) -> DataFrame:
+    """Turn unflattened row changes into new-row-state records.
+
+    The row state is ``after`` (``before`` for a delete, whose ``after`` is
+    null) and ``__deleted`` is ``'true'`` for op ``d``.  The output has the
+    same ``payload`` column layout as already-flattened topics, so every
+    downstream function applies unchanged.
+    """
+    text = F.col("value").cast("string")
+    env = F.from_json(text, row_change_schema(fields), {"mode": "PERMISSIVE"})["payload"]
+    names = [n for n, _ in fields if n != "__deleted"]
+    state = F.coalesce(env["after"], env["before"])
+    flag = F.when(env["op"] == "d", F.lit("true")).otherwise(F.lit("false"))
+    payload = F.when(env.isNotNull() & state.isNotNull(),
+                     F.struct(*[state[n].alias(n) for n in names], flag.alias("__deleted")))
+    return raw.withColumn("raw_value", text).withColumn("payload", payload)
+
+
 def select_topics(raw: DataFrame, topics: list[str]) -> DataFrame:
     """Keep records of the listed topics (an include list)."""
     return raw.filter(F.col("topic").isin(topics))

@@ -16,6 +16,7 @@ landed topic files in tests; both carry the same columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -254,6 +255,56 @@ def dropped_pairs(all_pairs: DataFrame, streamed: DataFrame) -> DataFrame:
     return all_pairs.exceptAll(streamed.select(*all_pairs.columns))
 
 
+# ---------------------------------------------------------------- change apply
+
+def current_version(spark: SparkSession, table_root: str, before_batch: int):
+    """Newest version below ``before_batch`` of a versioned table, or None."""
+    try:
+        versions = spark.read.parquet(table_root)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None  # no version written yet
+        raise
+    newest = versions.filter(F.col("v") < before_batch).agg(F.max("v")).first()[0]
+    return None if newest is None else versions.filter(F.col("v") == newest).drop("v")
+
+
+def start_change_apply(raw: DataFrame, changes, key: str, columns: list[str], table_root: str,
+                       checkpoint: str, trigger: dict | None = None):
+    """Keep a current-state table up to date from a change stream.
+
+    The stored state holds the winning event of every key, deletes included,
+    with its broker coordinates.  Each micro-batch (``changes`` turns raw
+    records into typed events) competes with that state for the last event
+    per key and the result is written as version ``v=<batch id>``.  So the
+    outcome does not depend on how records are cut into batches, a replayed
+    batch rebuilds its version from the same base (exactly-once), and an old
+    event arriving late cannot resurrect a deleted key.
+    """
+    from ledgerworks.operators.cdc import DELETED, latest_events
+
+    order = ["broker_timestamp", "partition", "offset"]
+    state_cols = [*columns, DELETED, *order]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = changes(batch).filter(F.col(key).isNotNull()).select(*state_cols)
+        base = current_version(spark, table_root, batch_id)
+        merged = events if base is None else base.select(*state_cols).unionByName(events)
+        latest_events(merged, [key], order).write.mode("overwrite").parquet(f"{table_root}/v={batch_id}")
+
+    w = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+         .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})))
+    return w.start()
+
+
+def read_current(spark: SparkSession, table_root: str, columns: list[str]) -> DataFrame:
+    """Live rows of the newest version kept by :func:`start_change_apply`."""
+    from ledgerworks.operators.cdc import live
+
+    return live(current_version(spark, table_root, 2**62)).select(*columns)
+
+
 # ---------------------------------------------------------------- runs to completion
 
 def _topic_glob(base: str) -> str:

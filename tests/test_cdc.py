@@ -50,3 +50,19 @@ def test_delete_then_tombstone(spark):
         "timestamp", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
     out = cdc.current_accounts(raw).collect()
     assert [(r.account_id, r.account_status) for r in out] == [(8, "DORMANT")]
+
+
+def test_unwrap_row_change(spark):
+    # Made-up unflattened change records: create, update, delete of one account.
+    def rec(op, before, after, off):
+        b = "null" if before is None else '{"account_id": 5, "account_status": "%s"}' % before
+        a = "null" if after is None else '{"account_id": 5, "account_status": "%s"}' % after
+        v = '{"schema": {}, "payload": {"before": %s, "after": %s, "op": "%s", "ts_ms": 1}}' % (b, a, op)
+        return (b"k", v.encode(), ct.ACCOUNTS_TOPIC, 0, off, None, 0)
+
+    raw = spark.createDataFrame([rec("c", None, "NEW", 1), rec("u", "NEW", "ACTIVE", 2), rec("d", "ACTIVE", None, 3)],
+                                ct.RAW_TOPIC_SCHEMA)
+    out = ct.unwrap_row_change(raw, ct.ACCOUNT_WIRE_FIELDS).select(
+        "offset", F.col("payload.account_status").alias("s"), F.col("payload.__deleted").alias("d")
+    ).orderBy("offset").collect()
+    assert [(r.s, r.d) for r in out] == [("NEW", "false"), ("ACTIVE", "false"), ("ACTIVE", "true")]

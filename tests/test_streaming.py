@@ -1,6 +1,8 @@
 import os
 import time
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerworks.plans.banking import load_dims
@@ -21,13 +23,16 @@ def test_hourly_totals_match_reference_sql(spark, small):
     assert_matches_sql(ls.run_atm_hourly_stream_totals(spark, small), small, ls.ATM_HOURLY_STREAM_TOTALS_SQL)
 
 
-def _land_in_files(spark, small, folder, n):
+def _land_in_files(spark, small, folder, n, newest_first=False):
     raw = read_table(spark, small, "ledger_topic")
     lo, hi = raw.agg(F.min("offset"), F.max("offset")).first()
     step = (hi - lo) // n + 1
-    for i in range(n):
+    slices = list(range(n))[::-1] if newest_first else range(n)
+    for pos, i in enumerate(slices):
         raw.filter((F.col("offset") >= lo + i * step) & (F.col("offset") < lo + (i + 1) * step)) \
-            .coalesce(1).write.parquet(os.path.join(folder, f"part{i:03d}"))
+            .coalesce(1).write.parquet(os.path.join(folder, f"part{pos:03d}"))
+        if newest_first:
+            time.sleep(1.1)  # distinct modification times keep the files in this order
     return raw
 
 
@@ -96,3 +101,17 @@ def test_late_leg_is_dropped_across_batches(spark, small, tmp_path):
     dropped = ls.dropped_pairs(ls.batch_withdrawal_pairs(everything, dims).select(*ls.STREAM_MART_COLUMNS),
                                streamed)
     assert [r.transaction_id for r in dropped.collect()] == ["T2"]
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_streamed_change_apply_equals_batch_apply(spark, small, tmp_path, newest_first):
+    from ledgerworks.plans import cdc
+
+    landing = str(tmp_path / "landing")
+    raw = _land_in_files(spark, small, landing, 3, newest_first)
+    root, chk = str(tmp_path / "ledger_current"), str(tmp_path / "chk")
+    src = ls.file_stream(spark, f"{landing}/part*/*.parquet", max_files_per_trigger=1)
+    ls.run_until_caught_up(ls.start_change_apply(src, cdc.ledger_changes, "ledger_entry_id",
+                                                 cdc.LEDGER_CURRENT_COLUMNS, root, chk, {"availableNow": True}))
+    current = ls.read_current(spark, root, cdc.LEDGER_CURRENT_COLUMNS)
+    assert rows_of(current) == rows_of(cdc.current_ledger(raw))
