@@ -69,7 +69,7 @@ def account_changes(raw: DataFrame) -> DataFrame:
         p["account_number"].alias("account_number"),
         p["account_status"].alias("account_status"),
         p["current_balance"].alias("current_balance"),
-        parse_wall_clock(p["last_updated_date"], ["yyyy-MM-dd HH:mm:ss"]).alias("last_updated_date"),
+        parse_wall_clock(p["last_updated_date"], ["plain"]).alias("last_updated_date"),
         p["__deleted"].alias("__deleted"),
     )
 

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.timestamps import parse_time
+from ledgerworks.functions.timestamps import parse_time, parse_wall_clock
 from ledgerworks.plans.banking import load_dims
 from ledgerworks.sources import change_topic as ct
 from ledgerworks.session import fresh_path
@@ -104,6 +104,7 @@ def withdrawal_legs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     legs = recs.filter(ct.is_parsed()).select(
         p["TRANSACTION_ID"].alias("transaction_id"),
         parse_time(p["TRANSACTION_TIMESTAMP"]).alias("event_time"),
+        parse_wall_clock(p["TRANSACTION_TIMESTAMP"]).alias("event_wall"),
         p["ACCOUNT_ID"].alias("account_id"),
         p["AMOUNT"].alias("amount"),
         p["ENTRY_TYPE"].alias("entry_type"),
@@ -112,6 +113,7 @@ def withdrawal_legs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ).filter(F.col("event_time").isNotNull() & (F.col("type_code") == "001"))
     debit = legs.filter(F.col("entry_type") == "DR").select(
         F.col("transaction_id").alias("dr_transaction_id"), F.col("event_time").alias("dr_time"),
+        F.col("event_wall").alias("dr_wall"),
         F.col("account_id").alias("customer_account_id"), F.col("amount").alias("withdrawal_amount"),
         "type_code", "channel_code",
     ).withWatermark("dr_time", WATERMARK)
@@ -152,13 +154,13 @@ def enrich_withdrawals(pairs: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     )
     return out.select(
         F.col("dr_transaction_id").alias("transaction_id"),
-        F.col("dr_time").alias("transaction_timestamp"),
+        F.col("dr_wall").alias("transaction_timestamp"),
         *STREAM_MART_COLUMNS[2:],
     )
 
 
 def atm_withdrawal_stream(raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Streaming ATM mart (event time stays zone-aware for watermarks)."""
+    """Streaming ATM mart; the output time is the debit's wall-clock time."""
     return enrich_withdrawals(matched_withdrawals(raw), dims)
 
 

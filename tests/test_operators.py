@@ -174,3 +174,15 @@ def test_scd2_null_key_parts_never_match(spark):
     assert got == sorted([(None, 1, 7), (None, 7, None), (2, 1, None)], key=str)
     kept = scd2_merge(h, load2, ["a", "b"], dt.datetime(2024, 7, 1), close_deleted=False)
     assert kept.filter("b is null and valid_to is null").count() == 2
+
+
+def test_parse_wall_clock_ignores_session_zone(spark):
+    # 02:30 on this day does not exist in New York (clocks jump forward).
+    df = spark.createDataFrame([("2024-03-10 02:30:00",)], "s string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = df.select(parse_wall_clock("s").alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == dt.datetime(2024, 3, 10, 2, 30)
