@@ -51,6 +51,18 @@ def parse_time(col: Column | str, formats: list[str] | None = None) -> Column:
     return F.coalesce(*tries) if len(tries) > 1 else tries[0]
 
 
+def ntz_lit(value) -> Column:
+    """A zone-less timestamp literal holding exactly the wall-clock ``value``."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` in microseconds, on wall-clock values (no zone involved)."""
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
 def lit_like(df, col: str, value) -> Column:
     """Literal ``value`` typed like ``df[col]``.
 
@@ -58,4 +70,9 @@ def lit_like(df, col: str, value) -> Column:
     Spark cast the column, which blocks scan pushdown; a literal of the
     column's own type keeps the comparison a pushed filter.
     """
-    return F.lit(value).cast(df.schema[col].dataType)
+    from pyspark.sql import types as T
+
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, T.TimestampNTZType) and hasattr(value, "isoformat") and hasattr(value, "hour"):
+        return ntz_lit(value)
+    return F.lit(value).cast(dtype)

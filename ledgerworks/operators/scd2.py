@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.timestamps import ntz_lit
+
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 
@@ -30,7 +32,7 @@ def scd2_initial(snapshot: DataFrame, stamp) -> DataFrame:
     """First load: one open version per snapshot row."""
     return snapshot.select(
         "*",
-        F.lit(stamp).cast("timestamp_ntz").alias(VALID_FROM),
+        ntz_lit(stamp).alias(VALID_FROM),
         F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
     )
 
@@ -51,7 +53,7 @@ def scd2_merge(
     """
     cols = [c for c in snapshot.columns]
     tracked = check_cols or [c for c in cols if c not in keys]
-    ts = F.lit(stamp).cast("timestamp_ntz")
+    ts = ntz_lit(stamp)
 
     closed = history.filter(F.col(VALID_TO).isNotNull())
     current = history.filter(F.col(VALID_TO).isNull())

@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.functions.timestamps import lit_like
+from ledgerworks.functions.timestamps import lit_like, micros_between
 from ledgerworks.operators import quality
 from ledgerworks.operators.dedup import keep_latest
 from ledgerworks.operators.incremental import EPOCH, high_water_mark, replace_keys, upsert
@@ -515,8 +515,7 @@ def unmatched_withdrawals(silver: DataFrame, window_minutes: int = MATCH_WINDOW_
         F.col("amount").alias("withdrawal_amount"), F.col("ledger_entry_id").alias("debit_entry_id"),
     )
     credit = _legs(atm, WITHDRAWAL_CREDIT).select("transaction_id", F.col("transaction_timestamp").alias("credit_ts"))
-    delay = (F.unix_micros(F.col("credit_ts").cast("timestamp"))
-             - F.unix_micros(F.col("transaction_timestamp").cast("timestamp"))) / 6e7
+    delay = micros_between(F.col("transaction_timestamp"), F.col("credit_ts")) / 6e7
     per_debit = debit.join(credit, "transaction_id", "left").groupBy(
         "debit_entry_id", "transaction_id", "transaction_timestamp", "customer_account_id", "withdrawal_amount"
     ).agg(

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerworks.functions.timestamps import micros_between, ntz_lit
 from ledgerworks.operators import quality
 from ledgerworks.sources.tables import read_table
 
@@ -46,8 +47,7 @@ def relationship_checks(spark: SparkSession, base: str, relations=RELATIONS) ->
 def freshness(df: DataFrame, table_name: str, loaded_at: str, as_of: dt.datetime) -> DataFrame:
     """Newest loaded-at value against ``as_of``: pass, warn (>12 h) or error (>24 h)."""
     newest = df.agg(F.max(F.col(loaded_at).cast("timestamp_ntz")).alias("max_loaded_at"))
-    now = F.lit(as_of).cast("timestamp_ntz")
-    age = (F.unix_micros(now.cast("timestamp")) - F.unix_micros(F.col("max_loaded_at").cast("timestamp"))) / 3.6e9
+    age = micros_between(F.col("max_loaded_at"), ntz_lit(as_of)) / 3.6e9
     status = (
         F.when(F.col("age_hours").isNull(), "error")
         .when(F.col("age_hours") <= WARN_AFTER_HOURS, "pass")
