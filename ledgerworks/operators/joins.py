@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +20,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_all_small(frames: dict[str, DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
+    """:func:`broadcast_if_small` for several frames with one bounded job.
+
+    Each frame contributes at most ``max_rows + 1`` marker rows to a single
+    grouped count, so checking four dimensions costs one job, not four.
+    """
+    markers = [df.limit(max_rows + 1).select(F.lit(name).alias("__frame")) for name, df in frames.items()]
+    counts = {r["__frame"]: r["count"] for r in reduce(DataFrame.unionByName, markers)
+              .groupBy("__frame").count().collect()}
+    return {name: F.broadcast(df) if counts.get(name, 0) <= max_rows else df for name, df in frames.items()}

@@ -28,7 +28,7 @@ from ledgerworks.functions.timestamps import lit_like, micros_between
 from ledgerworks.operators import quality
 from ledgerworks.operators.dedup import keep_latest
 from ledgerworks.operators.incremental import EPOCH, high_water_mark, replace_keys, upsert
-from ledgerworks.operators.joins import broadcast_if_small
+from ledgerworks.operators.joins import broadcast_all_small
 from ledgerworks.operators.staging import lower_case_spec, stage
 from ledgerworks.operators.store import publish_view
 from ledgerworks.sources.tables import read_table
@@ -164,12 +164,12 @@ def load_dims(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     Each is hinted for broadcast only after a bounded row count confirms it
     is small; the two code tables have a fixed handful of rows.
     """
-    return {
-        "atms": broadcast_if_small(stage_atms(read_table(spark, base, "atms"))),
-        "branches": broadcast_if_small(stage_branches(read_table(spark, base, "branches"))),
-        "types": broadcast_if_small(stage_ref_transaction_types(read_table(spark, base, "ref_transaction_types"))),
-        "channels": broadcast_if_small(stage_ref_channels(read_table(spark, base, "ref_channels"))),
-    }
+    return broadcast_all_small({
+        "atms": stage_atms(read_table(spark, base, "atms")),
+        "branches": stage_branches(read_table(spark, base, "branches")),
+        "types": stage_ref_transaction_types(read_table(spark, base, "ref_transaction_types")),
+        "channels": stage_ref_channels(read_table(spark, base, "ref_channels")),
+    })
 
 
 # ---------------------------------------------------------------- silver
