@@ -14,6 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HDFS_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def build_session(
@@ -25,8 +29,11 @@ def build_session(
     """Return a session with the settings every job here relies on.
 
     UTC session time (wall-clock timestamps round-trip unchanged), adaptive
-    query execution with partition coalescing and skew-join splitting, and
-    the web UI off for batch runs.
+    query execution with partition coalescing and skew-join splitting, the
+    web UI off for batch runs, and streaming state kept in RocksDB with
+    changelog checkpoints (join state lives off the JVM heap and each
+    micro-batch uploads only its changes) unless a state store is already
+    configured.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -45,6 +52,10 @@ def build_session(
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    chosen = spark.sparkContext.getConf().contains(STATE_STORE_CONF)
+    if not chosen and spark.conf.get(STATE_STORE_CONF, HDFS_PROVIDER) == HDFS_PROVIDER:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+        spark.conf.set(CHANGELOG_CONF, "true")
     ensure_checkpoint_dir(spark)
     return spark
 

@@ -177,8 +177,17 @@ def monitor_batch(batch: DataFrame, batch_id: int, summary_path: str | None = No
 
     When ``summary_path`` is given the one-row summary is also written under
     ``batch_id=<id>`` (overwritten on replay, so a restarted batch is not
-    counted twice).
+    counted twice).  The batch is persisted for the three actions, so the
+    stream join behind it runs once per micro-batch.
     """
+    batch = batch.persist()
+    try:
+        _show_batch(batch, batch_id, summary_path, show_rows)
+    finally:
+        batch.unpersist()
+
+
+def _show_batch(batch: DataFrame, batch_id: int, summary_path: str | None, show_rows: int) -> None:
     summary = batch.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("withdrawal_amount").alias("withdrawal_total"),
