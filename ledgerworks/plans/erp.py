@@ -17,6 +17,7 @@ Reports
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,8 +104,12 @@ def run_window_load(spark: SparkSession, target: DataFrame, source: DataFrame, a
     new_target, window = window_upsert(target, source, as_of, load)
     new_target.write.mode("errorifexists").parquet(target_path)
     written = spark.read.parquet(target_path)
-    processed = window.count()
-    last_day = yesterday_rows(written, as_of, load).count() if processed else 0
+    # Both counts in one job: one marker row per window row and per row created yesterday.
+    marks = window.select(F.lit("processed").alias("count_of")).unionByName(
+        yesterday_rows(written, as_of, load).select(F.lit("last_day").alias("count_of")))
+    counts = {r["count_of"]: r["count"] for r in marks.groupBy("count_of").count().collect()}
+    processed = counts.get("processed", 0)
+    last_day = counts.get("last_day", 0) if processed else 0
     return audit_row(spark, load.target, start, dt.datetime.now(), processed, last_day)
 
 
@@ -127,25 +132,31 @@ def run_full_refresh(spark: SparkSession, target: DataFrame, source: DataFrame,
 
 
 def replicate(spark: SparkSession, source_base: str, warehouse: dict[str, DataFrame], out_base: str,
-              as_of: dt.date, loads: list[ErpLoad] = ERP_LOADS, version: str = "v1") -> DataFrame:
+              as_of: dt.date, loads: list[ErpLoad] = ERP_LOADS, version: str = "v1",
+              parallel_loads: int = 4) -> DataFrame:
     """Run the configured load of every ERP table given in ``warehouse``.
 
     ``warehouse`` maps a source table name to its current warehouse copy
     (an empty frame with the source columns for a first load).  Each new
     copy is written to ``<out_base>/<target>/<version>``; the result is the
     audit rows of all loads, to be appended to the tracking table.
+
+    The loads touch disjoint tables, so up to ``parallel_loads`` of them are
+    submitted at once from driver threads; the scheduler interleaves their
+    jobs, and many small tables no longer leave the cluster idle between
+    jobs.  A failed load fails the call.
     """
-    audits = []
-    for load in loads:
-        if load.source not in warehouse:
-            continue
+    def run(load: ErpLoad) -> DataFrame:
         source = read_table(spark, source_base, load.source)
         target = warehouse[load.source]
         path = f"{out_base.rstrip('/')}/{load.target}/{version}"
         if load.kind == "window":
-            audits.append(run_window_load(spark, target, source, as_of, load, path))
-        else:
-            audits.append(run_full_refresh(spark, target, source, load, path)[1])
+            return run_window_load(spark, target, source, as_of, load, path)
+        return run_full_refresh(spark, target, source, load, path)[1]
+
+    todo = [load for load in loads if load.source in warehouse]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        audits = list(pool.map(run, todo))
     out = audits[0]
     for a in audits[1:]:
         out = out.unionByName(a)

@@ -79,3 +79,17 @@ def test_replicate_runs_each_configured_load(spark, small, tmp_path):
         assert r.status == ("success" if r.row_processed > 0 else "failure")
     assert spark.read.parquet(str(tmp_path / "sales_invoice_table" / "v1")).count() == \
         erp.rolling_window(inv, dt.date(2024, 3, 15), 7, "creation", "modified").select("name").distinct().count()
+
+
+def test_replicate_concurrent_loads_equal_serial_loads(spark, small, tmp_path):
+    inv = read_table(spark, small, "sales_invoice")
+    lines = read_table(spark, small, "sales_invoice_item")
+    prices = read_table(spark, small, "item_price")
+    warehouse = {"sales_invoice": inv.limit(0), "sales_invoice_item": lines.limit(0), "item_price": prices.limit(0)}
+
+    def counts(parallel, folder):
+        audit = erp.replicate(spark, small, warehouse, str(tmp_path / folder), dt.date(2024, 3, 15),
+                              parallel_loads=parallel)
+        return [(r.table_name, r.row_processed, r.last_day_row_number, r.status) for r in audit.collect()]
+
+    assert counts(1, "serial") == counts(3, "concurrent")
