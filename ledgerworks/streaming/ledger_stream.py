@@ -36,14 +36,25 @@ STREAM_MART_COLUMNS = [
 ]
 
 
-def broker_stream(spark: SparkSession, servers: str, topics: list[str], extra: dict | None = None) -> DataFrame:
+# Records read per micro-batch from a broker: a backlog (the first run starts
+# from the earliest offsets) is worked off in bounded batches instead of one
+# batch holding the whole topic and its join state.
+MAX_OFFSETS_PER_TRIGGER = 10_000_000
+
+
+def broker_stream(spark: SparkSession, servers: str, topics: list[str], extra: dict | None = None,
+                  max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
     """Change-topic stream from a broker, from the earliest offsets.
 
-    Data loss on the broker (expired offsets) does not stop the job.
-    Requires the broker connector on the classpath.
+    Data loss on the broker (expired offsets) does not stop the job.  Each
+    micro-batch reads at most ``max_offsets_per_trigger`` records (also under
+    an available-now trigger, which then runs several batches).  Requires the
+    broker connector on the classpath.
     """
     opts = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics),
             "startingOffsets": "earliest", "failOnDataLoss": "false"}
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     opts.update(extra or {})
     raw = spark.readStream.format("kafka").options(**opts).load()
     return raw.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
