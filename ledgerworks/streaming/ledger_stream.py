@@ -292,7 +292,7 @@ def current_version(spark: SparkSession, table_root: str, before_batch: int):
 
 
 def start_change_apply(raw: DataFrame, changes, key: str, columns: list[str], table_root: str,
-                       checkpoint: str, trigger: dict | None = None):
+                       checkpoint: str, trigger: dict | None = None, keep_versions: int = 2):
     """Keep a current-state table up to date from a change stream.
 
     The stored state holds the winning event of every key, deletes included,
@@ -302,11 +302,18 @@ def start_change_apply(raw: DataFrame, changes, key: str, columns: list[str], ta
     outcome does not depend on how records are cut into batches, a replayed
     batch rebuilds its version from the same base (exactly-once), and an old
     event arriving late cannot resurrect a deleted key.
+
+    Only the newest ``keep_versions`` versions written by this run are kept
+    (older ones it wrote are removed), so storage does not grow with the
+    number of batches.  Two suffice: only the last, uncommitted batch is ever
+    replayed, and it rebuilds from the version before it.
     """
     from ledgerworks.operators.cdc import DELETED, latest_events
+    from ledgerworks.operators.store import remove_own_output
 
     order = ["broker_timestamp", "partition", "offset"]
     state_cols = [*columns, DELETED, *order]
+    written: list[int] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -314,6 +321,10 @@ def start_change_apply(raw: DataFrame, changes, key: str, columns: list[str], ta
         base = current_version(spark, table_root, batch_id)
         merged = events if base is None else base.select(*state_cols).unionByName(events)
         latest_events(merged, [key], order).write.mode("overwrite").parquet(f"{table_root}/v={batch_id}")
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > max(2, keep_versions):
+            remove_own_output(spark, f"{table_root}/v={written.pop(0)}")
 
     w = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
          .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})))

@@ -115,3 +115,5 @@ def test_streamed_change_apply_equals_batch_apply(spark, small, tmp_path, newest
                                                  cdc.LEDGER_CURRENT_COLUMNS, root, chk, {"availableNow": True}))
     current = ls.read_current(spark, root, cdc.LEDGER_CURRENT_COLUMNS)
     assert rows_of(current) == rows_of(cdc.current_ledger(raw))
+    # Three one-file batches; only the two newest state versions remain.
+    assert sorted(p.name for p in (tmp_path / "ledger_current").iterdir() if p.name.startswith("v=")) == ["v=1", "v=2"]
