@@ -48,14 +48,18 @@ def range_predicates(column: str, boundaries: list) -> list[str]:
 
     For ``spark.read.jdbc(url, table, predicates=...)`` when the split
     column is a string or the strides must follow known skew.  Nulls get
-    their own clause.
+    their own clause; quotes inside boundary values are escaped.
     """
+    def quoted(v) -> str:
+        return "'" + str(v).replace("'", "''") + "'"
+
     preds = []
     lo = None
     for b in boundaries:
-        preds.append(f"{column} < '{b}'" if lo is None else f"{column} >= '{lo}' AND {column} < '{b}'")
+        preds.append(f"{column} < {quoted(b)}" if lo is None
+                     else f"{column} >= {quoted(lo)} AND {column} < {quoted(b)}")
         lo = b
-    preds.append(f"{column} >= '{lo}'" if lo is not None else f"{column} IS NOT NULL")
+    preds.append(f"{column} >= {quoted(lo)}" if lo is not None else f"{column} IS NOT NULL")
     preds.append(f"{column} IS NULL")
     return preds
 
