@@ -117,3 +117,24 @@ def test_streamed_change_apply_equals_batch_apply(spark, small, tmp_path, newest
     assert rows_of(current) == rows_of(cdc.current_ledger(raw))
     # Three one-file batches; only the two newest state versions remain.
     assert sorted(p.name for p in (tmp_path / "ledger_current").iterdir() if p.name.startswith("v=")) == ["v=1", "v=2"]
+
+
+def test_change_apply_restart_continues_from_kept_versions(spark, small, tmp_path):
+    from ledgerworks.plans import cdc
+
+    landing = str(tmp_path / "landing")
+    raw = _land_in_files(spark, small, landing, 4)
+    root, chk = str(tmp_path / "ledger_current"), str(tmp_path / "chk")
+
+    def start(trigger):
+        src = ls.file_stream(spark, f"{landing}/part*/*.parquet", max_files_per_trigger=1)
+        return ls.start_change_apply(src, cdc.ledger_changes, "ledger_entry_id", cdc.LEDGER_CURRENT_COLUMNS,
+                                     root, chk, trigger)
+
+    q = start({"processingTime": "0 seconds"})
+    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
+        q.awaitTermination(0.5)
+    q.stop()
+    ls.run_until_caught_up(start({"availableNow": True}))
+    current = ls.read_current(spark, root, cdc.LEDGER_CURRENT_COLUMNS)
+    assert rows_of(current) == rows_of(cdc.current_ledger(raw))
