@@ -76,7 +76,7 @@ class Passages:
             ids = [self.numbers[w] for w in words]
             for i in range(max(1, len(ids) - width + 1)):
                 windows.setdefault(tuple(ids[i : i + width]), set()).add(item)
-        self.windows, self.items = list(windows), [sorted(s, key=str) for s in windows.values()]
+        self.windows, self.items = list(windows), [sorted(s) for s in windows.values()]
         self.padded = np.array([w + (-1,) * (width - len(w)) for w in self.windows], np.int64).reshape(-1, width)
 
 
@@ -121,9 +121,9 @@ def search_segment(segment: dict, passages: Passages, gap: int, slop: int) -> li
         for start, off in zip(*occurrences(window, lists, slop)):
             doc = int(np.searchsorted(firsts, start, side="right")) - 1
             if doc >= 0 and start + len(window) <= firsts[doc] + segment["n_words"][doc]:
-                rows += [(doc, item, int(start - firsts[doc]), int(start - firsts[doc]) + len(window), off == 0) for item in passages.items[w]]
+                rows += [(doc, item, int(start - firsts[doc]), int(start - firsts[doc]) + len(window), bool(off == 0)) for item in passages.items[w]]
     merged: list[list] = []
-    for doc, item, start, stop, exact in sorted(rows, key=lambda r: (r[0], str(r[1]), r[4], r[2])):
+    for doc, item, start, stop, exact in sorted(rows, key=lambda r: (r[0], r[1], r[4], r[2])):
         last = merged[-1] if merged else None
         if last and (last[0], last[1], last[4]) == (doc, item, exact) and start <= last[3]:
             last[3] = max(last[3], stop)
@@ -135,7 +135,7 @@ def search_segment(segment: dict, passages: Passages, gap: int, slop: int) -> li
 def blocks_of(items: DataFrame, item_key: str, text: str):
     """The passages, some at a time."""
     block, size = [], 0
-    for row in items.select(item_key, text).toLocalIterator():
+    for row in items.select(F.col(item_key).cast("string"), text).toLocalIterator():
         words = plain_words(row[1].encode()) if row[1] else []
         if words:
             block.append((row[0], words))
@@ -151,7 +151,7 @@ def find_passages(
 ) -> DataFrame:
     """Where windows of ``width`` words of ``items`` stand in an indexed corpus.
 
-    Returns ``key``, ``item``, ``start`` and ``stop`` (words of the document)
+    Returns ``key``, ``item`` (its key as text), ``start`` and ``stop`` (words of the document)
     and ``exact``: false where words are up to ``slop`` places off.  Adjoining
     windows of an item are merged.  An item with fewer words is one window; one
     without words or text has none.
@@ -159,7 +159,7 @@ def find_passages(
     gap = WINDOW + SLOP
     if width + slop > gap:
         raise ValueError(f"the index has gaps of {gap} words")
-    kinds = index.schema["keys"].dataType.elementType.simpleString(), items.schema[item_key].dataType.simpleString()
+    kind = index.schema["keys"].dataType.elementType.simpleString()
 
     def search(passages):
         def run(batches):
@@ -169,11 +169,12 @@ def find_passages(
                     segment["n_words"] = np.array(segment["n_words"], np.int64)
                     rows = search_segment(segment, passages, gap, slop)
                     if rows:
-                        yield pa.RecordBatch.from_pylist([dict(zip(("key", "item", "start", "stop", "exact"), (*r[:4], bool(r[4])))) for r in rows])
+                        kinds = batch.column("keys").type.value_type, pa.string(), pa.int64(), pa.int64(), pa.bool_()
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["key", "item", "start", "stop", "exact"])
 
         return run
 
-    schema = f"key {kinds[0]}, item {kinds[1]}, start long, stop long, exact boolean"
+    schema = f"key {kind}, item string, start long, stop long, exact boolean"
     found = [index.mapInArrow(search(Passages(block, width)), schema) for block in blocks_of(items, item_key, text)]
     return reduce(DataFrame.unionByName, found)
 
@@ -195,8 +196,8 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
             F.greatest(seen["upto"], span["stop"]).alias("upto"),
         ),
     )["n"]
-    hit_items = F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item").cast("string"))))
-    near = F.size(F.array_except(F.collect_set(F.col("item").cast("string")), hit_items))
+    hit_items = F.array_sort(F.collect_set(F.when(F.col("exact"), F.col("item"))))
+    near = F.size(F.array_except(F.collect_set(F.col("item")), hit_items))
     hits = found.groupBy("key").agg(merged.alias("n_hit"), hit_items.alias("items"), near.cast("long").alias("n_near_items"))
     words = index.select(F.explode(F.arrays_zip("keys", "n_words")).alias("d")).select(F.col("d.keys").alias("key"), F.col("d.n_words").alias("n_words"))
     items_found = F.coalesce("items", F.array().cast("array<string>"))
