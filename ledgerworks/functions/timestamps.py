@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # Accepted wire formats, tried in order: 'yyyy-MM-dd HH:mm:ss', then ISO-8601
 # with milliseconds and a literal 'Z' (the wall-clock time is kept, no zone shift).
 WIRE_TIME_FORMATS = {
-    "plain": r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})()$",
-    "iso_millis": r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})Z$",
+    "plain": r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)()\z",
+    "iso_millis": r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)\.(\d{3})Z\z",
 }
 DEFAULT_FORMATS = ["plain", "iso_millis"]
 

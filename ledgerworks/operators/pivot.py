@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerworks.functions.calendar import unique_names
 
-# Most distinct values a data-driven pivot turns into columns.
-MAX_PIVOT_VALUES = 10_000
-
 
 def pivot_sum(
     df: DataFrame,
@@ -41,21 +38,10 @@ def date_buckets(date_col: str, bins: list[tuple[str, dt.date, dt.date]], suffix
     return [(f"{label}{suffix}", (c >= F.lit(lo)) & (c < F.lit(hi))) for label, lo, hi in bins]
 
 
-def value_domain(df: DataFrame, col: str, max_values: int = MAX_PIVOT_VALUES) -> list:
-    """Sorted distinct non-null values of ``col`` (the pivot's column set).
+def value_map(df: DataFrame, group_keys: list[str], name: str, value: str, result: str) -> DataFrame:
+    """One row per group with a map from ``name`` to ``value``, for any number of names.
 
-    Only the distinct values reach the driver, and never more than
-    ``max_values``: a larger domain raises instead of building an unbounded
-    column list.
+    ``name`` must be unique in its group and not null.
     """
-    vals = (
-        df.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col).limit(max_values + 1).collect()
-    )
-    if len(vals) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; refusing to pivot")
-    return [r[0] for r in vals]
-
-
-def value_buckets(col: str, values: list) -> list[tuple[str, Column]]:
-    """One bucket per value, named by the value (exact comparison)."""
-    return [(str(v), F.col(col) == F.lit(v)) for v in values]
+    entries = F.collect_list(F.struct(name, value))
+    return df.groupBy(*group_keys).agg(F.map_from_entries(F.array_sort(entries)).alias(result))

@@ -75,30 +75,17 @@ def scd2_merge(
     in_h = F.col(f"h.{keys[0]}").isNotNull()
     in_s = F.col(f"s.{keys[0]}").isNotNull()
     differs = reduce(lambda a, b: a | b, [~F.col(f"h.{c}").eqNullSafe(F.col(f"s.{c}")) for c in tracked])
-    status = (
-        F.when(in_h & in_s & differs, "changed")
-        .when(in_h & in_s, "same")
-        .when(in_h, "gone")
-        .otherwise("new")
-    )
-    tagged = joined.withColumn("__status", status)
-
-    old_rows = tagged.filter(F.col("__status") != "new").select(
-        *[F.col(f"h.{c}").alias(c) for c in cols],
-        F.col(f"h.{VALID_FROM}").alias(VALID_FROM),
-        F.when(
-            (F.col("__status") == "changed") | ((F.col("__status") == "gone") & F.lit(close_deleted)), ts
-        ).alias(VALID_TO),
-    )
-    new_rows = tagged.filter(F.col("__status").isin("changed", "new")).select(
-        *[F.col(f"s.{c}").alias(c) for c in cols],
-        ts.alias(VALID_FROM),
-        F.lit(None).cast("timestamp_ntz").alias(VALID_TO),
-    )
+    # One row of the join gives the old version, the new one, or both.
+    closes = (in_h & in_s & differs) | (in_h & ~in_s & F.lit(close_deleted))
+    old = F.struct(*[F.col(f"h.{c}").alias(c) for c in cols], F.col(f"h.{VALID_FROM}").alias(VALID_FROM),
+                   F.when(closes, ts).alias(VALID_TO))
+    new = F.struct(*[F.col(f"s.{c}").alias(c) for c in cols], ts.alias(VALID_FROM),
+                   F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
+    versions = F.array_compact(F.array(F.when(in_h, old), F.when(in_s & (~in_h | differs), new)))
+    compared = joined.select(F.explode(versions).alias("v")).select("v.*")
     return (
         closed.select(*cols, VALID_FROM, VALID_TO)
-        .unionByName(old_rows)
-        .unionByName(new_rows)
+        .unionByName(compared)
         .unionByName(h_unkeyed)
         .unionByName(s_unkeyed)
     )

@@ -49,14 +49,3 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
-
-
-def remove_own_output(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job wrote earlier in the same run.
-
-    Goes through the Hadoop file system of the session, so it works on any
-    storage Spark writes to.  Callers pass only paths they created themselves.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

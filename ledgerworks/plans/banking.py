@@ -21,16 +21,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerworks.functions.timestamps import lit_like, micros_between
 from ledgerworks.operators import quality
 from ledgerworks.operators.dedup import keep_latest
 from ledgerworks.operators.incremental import EPOCH, high_water_mark, replace_keys, upsert
-from ledgerworks.operators.joins import broadcast_all_small
 from ledgerworks.operators.staging import lower_case_spec, stage
-from ledgerworks.operators.store import publish_view
+from ledgerworks.operators.store import materialize, publish_view
 from ledgerworks.sources.tables import read_table
 
 TS = "timestamp_ntz"
@@ -159,17 +159,13 @@ def stage_ref_transaction_types(raw: DataFrame) -> DataFrame:
 
 
 def load_dims(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Staged ATM, branch, transaction-type and channel dimensions.
-
-    Each is hinted for broadcast only after a bounded row count confirms it
-    is small; the two code tables have a fixed handful of rows.
-    """
-    return broadcast_all_small({
+    """Staged ATM, branch, transaction-type and channel dimensions."""
+    return {
         "atms": stage_atms(read_table(spark, base, "atms")),
         "branches": stage_branches(read_table(spark, base, "branches")),
         "types": stage_ref_transaction_types(read_table(spark, base, "ref_transaction_types")),
         "channels": stage_ref_channels(read_table(spark, base, "ref_channels")),
-    })
+    }
 
 
 # ---------------------------------------------------------------- silver
@@ -287,27 +283,35 @@ def atm_withdrawal_mart_draft(silver: DataFrame, dims: dict[str, DataFrame]) ->
 
 
 def changed_transactions(staged: DataFrame, since: dt.datetime) -> DataFrame:
-    """Distinct transaction ids having any ledger row updated at or after ``since``."""
-    return (
-        staged.filter(F.col("last_updated_date") >= lit_like(staged, "last_updated_date", since))
-        .select("transaction_id")
-        .distinct()
-    )
+    """Transactions that ledger rows updated at or after ``since`` may have changed.
+
+    An entry can move from one transaction to another, so every transaction
+    that any version of an updated entry ever named counts, besides those of
+    the updated rows themselves.
+    """
+    new = staged.filter(F.col("last_updated_date") >= lit_like(staged, "last_updated_date", since))
+    versions = staged.join(new.select("ledger_entry_id").distinct(), "ledger_entry_id", "left_semi")
+    return new.select("transaction_id").union(versions.select("transaction_id")).distinct()
+
+
+def silver_of_transactions(staged: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Current ledger entries of some transactions; only entries that ever belonged to one are deduplicated."""
+    named = staged.join(transactions, "transaction_id", "left_semi").select("ledger_entry_id").distinct()
+    versions = staged.join(named, "ledger_entry_id", "left_semi")
+    return silver_ledger(versions, MART_LEDGER_COLUMNS).join(transactions, "transaction_id", "left_semi")
 
 
 def refresh_atm_mart(
-    target: DataFrame, silver: DataFrame, changed: DataFrame, dims: dict[str, DataFrame]
+    target: DataFrame, staged: DataFrame, changed: DataFrame, dims: dict[str, DataFrame]
 ) -> DataFrame:
     """Incremental mart that never loses a late leg.
 
-    Every transaction in ``changed`` is recomputed from the current silver
-    ledger (a semi join ahead of the leg joins, so only those transactions'
-    rows are paired) and its mart rows replace the old ones; a transaction
+    Every transaction in ``changed`` is recomputed from the versions in
+    ``staged`` and its mart rows replace the old ones; a transaction
     that no longer yields a row loses its old rows.  Target columns are
     synced to the mart's.
     """
-    affected = silver.join(changed, "transaction_id", "left_semi")
-    recomputed = atm_withdrawal_mart(affected, dims)
+    recomputed = atm_withdrawal_mart(silver_of_transactions(staged, changed), dims)
     aligned = target.select(*[F.col(c) if c in target.columns else F.lit(None).alias(c) for c in MART_COLUMNS])
     aligned = aligned.select(*[F.col(c).cast(recomputed.schema[c].dataType) for c in MART_COLUMNS])
     return replace_keys(aligned, changed, recomputed, ["transaction_id"])
@@ -375,8 +379,8 @@ def atm_mart_checks(mart: DataFrame) -> DataFrame:
 
 
 def run_atm_mart_quality_gate(spark: SparkSession, base: str) -> DataFrame:
-    """Build the mart, then evaluate its checks (see :func:`gate_atm_mart`)."""
-    return atm_mart_checks(run_atm_withdrawal_mart(spark, base))
+    """Write the mart, then evaluate its checks on what was written (see :func:`gate_atm_mart`)."""
+    return atm_mart_checks(materialize(run_atm_withdrawal_mart(spark, base), "atm-mart"))
 
 
 def gate_atm_mart(spark: SparkSession, base: str, mart_path: str, results_path: str) -> None:
@@ -390,6 +394,78 @@ def gate_atm_mart(spark: SparkSession, base: str, mart_path: str, results_path:
 
 # ---------------------------------------------------------------- reports
 
+def account_statement(silver: DataFrame) -> DataFrame:
+    """Entries of every account in time order with the running balance after each.
+
+    Days are summed first and lines then numbered within a day, so an account
+    with a large share of the ledger is spread over as many tasks as it has days.
+    """
+    day = F.to_date("transaction_timestamp")
+    signed = F.coalesce(F.when(F.col("entry_type") == "CR", F.col("amount")).otherwise(-F.col("amount")), F.lit(0))
+    lines = silver.filter(F.col("entry_type").isin("DR", "CR")).select(
+        "account_id", "ledger_entry_id", "transaction_id", "transaction_timestamp", "entry_type", "amount",
+        day.alias("__day"), signed.cast("decimal(28,2)").alias("__signed"),
+    )
+    days = lines.groupBy("account_id", "__day").agg(F.count(F.lit(1)).alias("n"), F.sum("__signed").alias("net"))
+    earlier = Window.partitionBy("account_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.select(
+        "account_id", "__day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__lines"),
+        F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("__balance"),
+    )
+    order = Window.partitionBy("account_id", "__day").orderBy("transaction_timestamp", "ledger_entry_id")
+    numbered = lines.withColumns({
+        "__line": F.row_number().over(order),
+        "__sum": F.sum("__signed").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    return numbered.join(opening, ["account_id", "__day"]).select(
+        "account_id", (F.col("__lines") + F.col("__line")).cast("bigint").alias("line_no"), "ledger_entry_id", "transaction_id",
+        "transaction_timestamp", "entry_type", "amount", (F.col("__balance") + F.col("__sum")).cast("decimal(28,2)").alias("running_balance"),
+    )
+
+
+def run_account_statement(spark: SparkSession, base: str) -> DataFrame:
+    cols = ["account_id", "transaction_id", "transaction_timestamp", "entry_type", "amount"]
+    return account_statement(run_silver_ledger(spark, base, cols))
+
+
+def accounts_above(chart: DataFrame) -> DataFrame:
+    """Pairs of every account and each account reached by following the parents, itself included."""
+    parents = chart.select(F.col("gl_code").alias("above"), F.col("parent_gl_code").alias("next")).filter("next is not null")
+    reached = last = materialize(chart.select("gl_code", F.col("gl_code").alias("above")).distinct(), "gl-parents")
+    while not last.isEmpty():
+        further = last.join(parents, "above").select("gl_code", F.col("next").alias("above"))
+        last = materialize(further.distinct().join(reached, ["gl_code", "above"], "left_anti"), "gl-parents")
+        reached = reached.union(last)
+    return reached
+
+
+def gl_trial_balance(silver: DataFrame, chart: DataFrame) -> DataFrame:
+    """Own and rolled-up debits and credits per general-ledger account, along the stored parents.
+
+    Codes that the chart lacks have a row without a name.  Amounts are summed
+    per code first, so only code totals are rolled up; an account counts once
+    for each account above it, also where parents form a cycle.
+    """
+    def total(kind: str) -> Column:
+        amount = F.when(F.col("entry_type") == kind, F.col("equivalent_base_amount"))
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
+
+    own = silver.filter(F.col("gl_account_code").isNotNull()).groupBy(F.col("gl_account_code").alias("gl_code")).agg(
+        total("DR").alias("own_debit"), total("CR").alias("own_credit"))
+    zero = F.lit(0).cast("decimal(28,2)")
+    rows = chart.select("gl_code", "gl_name", "account_type", "parent_gl_code").join(own, "gl_code", "full_outer").withColumns(
+        {c: F.coalesce(c, zero) for c in ("own_debit", "own_credit")})
+    rows = materialize(rows, "gl-own-totals")
+    rolled = rows.join(accounts_above(rows), "gl_code").groupBy(F.col("above").alias("gl_code")).agg(
+        F.sum("own_debit").cast("decimal(28,2)").alias("total_debit"), F.sum("own_credit").cast("decimal(28,2)").alias("total_credit"))
+    return rows.join(rolled, "gl_code").withColumn("balance", (F.col("total_debit") - F.col("total_credit")).cast("decimal(28,2)"))
+
+
+def run_gl_trial_balance(spark: SparkSession, base: str) -> DataFrame:
+    silver = run_silver_ledger(spark, base, ["gl_account_code", "entry_type", "equivalent_base_amount"])
+    return gl_trial_balance(silver, read_table(spark, base, "ref_gl_accounts"))
+
+
 def unbalanced_transactions(silver: DataFrame) -> DataFrame:
     """Transactions whose DR and CR totals differ (a partial aggregation)."""
     amt = F.col("amount").cast("decimal(28,2)")
@@ -686,6 +762,29 @@ FROM ({SILVER_LEDGER_SQL}) WHERE entry_type IN ('DR', 'CR')
 GROUP BY 1, 2, 3
 """
 
+ACCOUNT_STATEMENT_SQL = f"""
+WITH s AS (SELECT *, CASE WHEN entry_type = 'CR' THEN coalesce(amount, 0) ELSE -coalesce(amount, 0) END AS signed
+           FROM ({SILVER_LEDGER_SQL}) WHERE entry_type IN ('DR', 'CR'))
+SELECT account_id, row_number() OVER w AS line_no, ledger_entry_id, transaction_id, transaction_timestamp, entry_type, amount,
+       CAST(sum(signed) OVER (w ROWS UNBOUNDED PRECEDING) AS DECIMAL(28,2)) AS running_balance
+FROM s WINDOW w AS (PARTITION BY account_id ORDER BY transaction_timestamp, ledger_entry_id)
+"""
+
+GL_TRIAL_BALANCE_SQL = f"""
+WITH RECURSIVE s AS (SELECT gl_account_code AS gl_code,
+    coalesce(sum(equivalent_base_amount) FILTER (WHERE entry_type = 'DR'), 0) AS own_debit,
+    coalesce(sum(equivalent_base_amount) FILTER (WHERE entry_type = 'CR'), 0) AS own_credit
+  FROM ({SILVER_LEDGER_SQL}) GROUP BY 1),
+r AS (SELECT coalesce(c.gl_code, s.gl_code) AS gl_code, c.gl_name, c.account_type, c.parent_gl_code,
+             coalesce(own_debit, 0) AS own_debit, coalesce(own_credit, 0) AS own_credit
+      FROM ref_gl_accounts c FULL JOIN s ON c.gl_code = s.gl_code),
+up AS (SELECT gl_code, gl_code AS above FROM r
+       UNION SELECT up.gl_code, r.parent_gl_code FROM up JOIN r ON up.above = r.gl_code WHERE r.parent_gl_code IS NOT NULL),
+t AS (SELECT above AS gl_code, sum(own_debit) AS total_debit, sum(own_credit) AS total_credit
+      FROM up JOIN r USING (gl_code) GROUP BY 1)
+SELECT r.*, total_debit, total_credit, total_debit - total_credit AS balance FROM r JOIN t USING (gl_code)
+"""
+
 ATM_DAILY_CASH_DEMAND_SQL = f"""
 SELECT atm_id, CAST(transaction_timestamp AS DATE) AS txn_date, COUNT(*) AS withdrawal_count,
        CAST(SUM(withdrawal_amount) AS DECIMAL(28,2)) AS withdrawal_total,

@@ -27,7 +27,7 @@ from ledgerworks.functions.calendar import calendar_month_bins, stepped30_month_
 from ledgerworks.operators.audit import audit_row
 from ledgerworks.operators.dedup import keep_first, keep_latest, validity_priority
 from ledgerworks.operators.incremental import full_refresh, rolling_window, upsert
-from ledgerworks.operators.pivot import date_buckets, pivot_sum, value_buckets, value_domain
+from ledgerworks.operators.pivot import date_buckets, pivot_sum, value_map
 from ledgerworks.operators.store import publish_view
 from ledgerworks.sources.tables import read_table
 
@@ -284,8 +284,8 @@ def item_master(lines: DataFrame) -> DataFrame:
 
 
 def item_details_report(items: DataFrame, last_receive: DataFrame, last_sale: DataFrame,
-                        selling: DataFrame, cost: DataFrame, standard: DataFrame) -> DataFrame:
-    """Item master with last receive/sale dates, rates and a receive/sale class.
+                        selling: DataFrame, cost: DataFrame, standard: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Item master with suppliers, last receive/sale dates, rates and a receive/sale class.
 
     The class is 'No Receive, No Sale' when neither date exists, 'have sale'
     when a sale exists, and null when the item was received but never sold.
@@ -296,6 +296,7 @@ def item_details_report(items: DataFrame, last_receive: DataFrame, last_sale: Da
         .join(selling.select("item_code", "selling_rate"), "item_code", "left")
         .join(cost.select("item_code", "item_cost"), "item_code", "left")
         .join(standard.select("item_code", "standard_selling_rate"), "item_code", "left")
+        .join(suppliers.select("item_code", "supplier", "supplier_part_no", "default_supplier"), "item_code", "left")
     )
     cls = (
         F.when(F.col("last_receive_date").isNull() & F.col("last_sales_date").isNull(), "No Receive, No Sale")
@@ -304,6 +305,7 @@ def item_details_report(items: DataFrame, last_receive: DataFrame, last_sale: Da
     return out.select(
         "item_code", cls.alias("receive_sale_class"), "created_date", "last_receive_date", "last_sales_date",
         "item_name", "item_group", "item_cost", "selling_rate", "standard_selling_rate",
+        "supplier", "supplier_part_no", "default_supplier",
     )
 
 
@@ -315,10 +317,16 @@ def stock_by_warehouse(lines: DataFrame) -> DataFrame:
 
 
 def stock_pivot(stock: DataFrame) -> DataFrame:
-    """One column per warehouse (domain read from the data), 0 for no stock."""
-    warehouses = value_domain(stock, "warehouse")
-    return pivot_sum(stock, ["item_code"], F.col("actual_qty"), value_buckets("warehouse", warehouses),
-                     "decimal(18,6)")
+    """One row per item with its stock in every warehouse as a map."""
+    return value_map(stock, ["item_code"], "warehouse", "actual_qty", "stock_by_warehouse")
+
+
+def item_suppliers(items: DataFrame, links: DataFrame) -> DataFrame:
+    """Per item the first listed supplier, its part number, and the item's default supplier."""
+    listed = keep_first(links, ["parent"], [F.col("idx").asc_nulls_last(), F.col("name").asc()]).select(
+        F.col("parent").alias("item_code"), "supplier", "supplier_part_no")
+    defaults = items.select("item_code", "default_supplier").filter(F.col("item_code").isNotNull())
+    return defaults.join(listed, "item_code", "full_outer")
 
 
 def discover_columns(df: DataFrame, exclude: list[str]) -> list[str]:

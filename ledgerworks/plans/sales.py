@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerworks.functions.aggregates import first_n, guarded_ratio, sum_columns
 from ledgerworks.functions.calendar import date_parts
@@ -18,7 +19,6 @@ from ledgerworks.functions.timestamps import lit_like
 from ledgerworks.operators import quality
 from ledgerworks.operators.dedup import keep_first
 from ledgerworks.operators.incremental import append_new, high_water_mark, insert_only_new, upsert
-from ledgerworks.operators.joins import broadcast_if_small
 from ledgerworks.operators.staging import stage
 from ledgerworks.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def stage_product_catalog(raw: DataFrame) -> DataFrame:
 
 def sales_mart_rows(staged_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Staged sales left-joined to the catalog (name and category as stored)."""
-    products = broadcast_if_small(catalog.select("product_id", "product_name", "category"))
+    products = catalog.select("product_id", "product_name", "category")
     return staged_sales.join(products, "product_id", "left").select(*MART_COLUMNS)
 
 
@@ -247,6 +247,60 @@ def run_sales_source_quality(spark: SparkSession, base: str) -> DataFrame:
     })
 
 
+def last_touch_revenue(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """Monthly purchases and revenue per channel of the buyer's latest event before each purchase.
+
+    A purchase without an earlier event has no channel.  Each user's timeline is
+    read day by day, with the last event of all earlier days carried over, so
+    a heavy buyer is spread over as many tasks as there are days.
+    """
+    bought = keep_first(
+        transactions.select("transaction_id", "user_id", "transaction_timestamp", "revenue", "updated_at"), ["transaction_id"],
+        [F.col(c).desc_nulls_last() for c in ("updated_at", "revenue", "transaction_timestamp", "user_id")])
+    touched = keep_first(
+        events.select("event_id", "user_id", "event_timestamp", "channel", "updated_at"), ["event_id"],
+        [F.col(c).desc_nulls_last() for c in ("updated_at", "event_timestamp", "channel", "user_id")])
+    touch = F.struct("event_timestamp", "event_id", "channel")
+    timeline = touched.select(
+        "user_id", F.col("event_timestamp").alias("time"), F.lit(0).alias("kind"), "event_id", touch.alias("touch"),
+        F.lit(None).cast("decimal(18,2)").alias("revenue"),
+    ).union(bought.select(
+        "user_id", "transaction_timestamp", F.lit(1), F.lit(None), F.lit(None), F.col("revenue").cast("decimal(18,2)"),
+    )).withColumn("day", F.to_date("time"))
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = timeline.groupBy("user_id", "day").agg(F.max("touch").alias("last")).select(
+        F.col("user_id").alias("u"), F.col("day").alias("d"), F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("user_id", "day").orderBy("time", "kind", "event_id").rowsBetween(Window.unboundedPreceding, 0)
+    credited = (
+        timeline.withColumn("own", F.last("touch", ignorenulls=True).over(so_far)).where("kind = 1")
+        .join(days, F.col("user_id").eqNullSafe(F.col("u")) & F.col("day").eqNullSafe(F.col("d")), "left")
+    )
+    return credited.groupBy(
+        F.year("time").alias("transaction_year"), F.month("time").alias("transaction_month"),
+        F.coalesce("own", "carried")["channel"].alias("channel"),
+    ).agg(F.count(F.lit(1)).alias("purchases"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+
+
+def run_last_touch_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return last_touch_revenue(read_table(spark, base, "sales_transactions"), read_table(spark, base, "marketing_events"))
+
+
+LAST_TOUCH_REVENUE_SQL = """
+WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC NULLS LAST,
+             revenue DESC NULLS LAST, transaction_timestamp DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+           FROM sales_transactions) WHERE rn = 1),
+e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY updated_at DESC NULLS LAST,
+        event_timestamp DESC NULLS LAST, channel DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+      FROM marketing_events) WHERE rn = 1),
+c AS (SELECT t.transaction_id, max(t.transaction_timestamp) AS bought_at, max(CAST(t.revenue AS DECIMAL(18,2))) AS revenue,
+             arg_max(e.channel, (e.event_timestamp, e.event_id)) AS channel
+      FROM t LEFT JOIN e ON t.user_id = e.user_id AND e.event_timestamp <= t.transaction_timestamp GROUP BY 1)
+SELECT CAST(year(bought_at) AS INTEGER) AS transaction_year, CAST(month(bought_at) AS INTEGER) AS transaction_month, channel,
+       count(*) AS purchases, CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS revenue
+FROM c GROUP BY 1, 2, 3
+"""
+
+
 # ---------------------------------------------------------------- reference SQL
 
 STAGE_SALES_TRANSACTIONS_SQL = """

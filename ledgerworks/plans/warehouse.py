@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.operators.joins import broadcast_if_small
 from ledgerworks.operators.surrogate import dense_key
 from ledgerworks.sources.tables import read_table
 
 
 def dim_customer(customers: DataFrame, nations: DataFrame) -> DataFrame:
     """Customers with their nation (inner join) and a dense surrogate key."""
-    nat = broadcast_if_small(nations.select(F.col("n_nationkey").alias("c_nationkey"), "n_name", "n_regionkey"))
+    nat = nations.select(F.col("n_nationkey").alias("c_nationkey"), "n_name", "n_regionkey")
     rows = customers.join(nat, "c_nationkey").select(
         F.col("c_custkey").alias("customer_id"),
         F.coalesce(F.col("c_name"), F.lit(" ")).alias("full_name"),

@@ -92,6 +92,18 @@ def row_change_schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField("payload", payload)])
 
 
+def only_object(text: Column, schema: T.StructType) -> Column:
+    """The one JSON object that ``text`` consists of; null for anything else.
+
+    A JSON parser stops at the end of the first value.  As the element of an
+    array the text has to end there, so trailing text, a second object and
+    truncated text all fail, and single quotes are not accepted.
+    """
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+
+
 def unwrap_row_change(raw: DataFrame, fields: list[tuple[str, T.DataType]]) -> DataFrame:
     """Turn unflattened row changes into new-row-state records.
 
@@ -101,7 +113,7 @@ def unwrap_row_change(raw: DataFrame, fields: list[tuple[str, T.DataType]]) -> D
     downstream function applies unchanged.
     """
     text = F.col("value").cast("string")
-    env = F.from_json(text, row_change_schema(fields), {"mode": "PERMISSIVE"})["payload"]
+    env = only_object(text, row_change_schema(fields))["payload"]
     names = [n for n, _ in fields if n != "__deleted"]
     state = F.coalesce(env["after"], env["before"])
     flag = F.when(env["op"] == "d", F.lit("true")).otherwise(F.lit("false"))
@@ -118,12 +130,11 @@ def select_topics(raw: DataFrame, topics: list[str]) -> DataFrame:
 def with_envelope(raw: DataFrame, fields: list[tuple[str, T.DataType]]) -> DataFrame:
     """Add ``raw_value`` (value as text) and ``payload`` (parsed struct).
 
-    Parsing is permissive: a value that is not a JSON object holding a
-    ``payload`` object yields a null ``payload`` instead of failing the job.
+    A value that is not exactly one JSON object holding a ``payload`` object
+    yields a null ``payload`` instead of failing the job.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, envelope_schema(fields), {"mode": "PERMISSIVE"})
-    return raw.withColumn("raw_value", text).withColumn("payload", parsed["payload"])
+    return raw.withColumn("raw_value", text).withColumn("payload", only_object(text, envelope_schema(fields))["payload"])
 
 
 def is_tombstone() -> Column:

@@ -16,11 +16,11 @@ landed topic files in tests; both carry the same columns.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.timestamps import parse_time, parse_wall_clock
+from ledgerworks.operators.cdc import DELETED, latest_events, live
 from ledgerworks.plans.banking import load_dims
 from ledgerworks.sources import change_topic as ct
 from ledgerworks.session import fresh_path
@@ -36,20 +36,16 @@ STREAM_MART_COLUMNS = [
 ]
 
 
-# Records read per micro-batch from a broker: a backlog (the first run starts
-# from the earliest offsets) is worked off in bounded batches instead of one
-# batch holding the whole topic and its join state.
-MAX_OFFSETS_PER_TRIGGER = 10_000_000
-
-
 def broker_stream(spark: SparkSession, servers: str, topics: list[str], extra: dict | None = None,
-                  max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
+                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Change-topic stream from a broker, from the earliest offsets.
 
-    Data loss on the broker (expired offsets) does not stop the job.  Each
-    micro-batch reads at most ``max_offsets_per_trigger`` records (also under
-    an available-now trigger, which then runs several batches).  Requires the
-    broker connector on the classpath.
+    Data loss on the broker (expired offsets) does not stop the job.  A
+    micro-batch reads all that has arrived unless ``max_offsets_per_trigger``
+    bounds it.  Such a bound cuts a backlog into several batches, and since the
+    watermark moves between them, a leg that one batch would have matched can
+    then count as late and be dropped.  Requires the broker connector on the
+    classpath.
     """
     opts = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics),
             "startingOffsets": "earliest", "failOnDataLoss": "false"}
@@ -183,16 +179,19 @@ def start_atm_mart(mart: DataFrame, table_path: str, checkpoint: str, trigger: d
     return w.start(table_path)
 
 
-def monitor_batch(batch: DataFrame, batch_id: int, summary_path: str | None = None, show_rows: int = 20) -> None:
+def monitor_batch(batch: DataFrame, batch_id: int, summary_path: str | None = None, show_rows: int = 20,
+                  table_path: str | None = None) -> None:
     """Console output for operators: batch summary plus the first rows.
 
     When ``summary_path`` is given the one-row summary is also written under
     ``batch_id=<id>`` (overwritten on replay, so a restarted batch is not
-    counted twice).  The batch is persisted for the three actions, so the
-    stream join behind it runs once per micro-batch.
+    counted twice), and so are its rows with ``table_path``.  The batch is
+    persisted for all actions, so the stream join behind it runs once.
     """
     batch = batch.persist()
     try:
+        if table_path:
+            batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
         _show_batch(batch, batch_id, summary_path, show_rows)
     finally:
         batch.unpersist()
@@ -213,17 +212,22 @@ def _show_batch(batch: DataFrame, batch_id: int, summary_path: str | None, show_
 
 
 def start_console_monitor(mart: DataFrame, checkpoint: str, summary_path: str | None = None,
-                          trigger: dict | None = None):
-    """Second live query on the same mart stream, printing each micro-batch."""
+                          trigger: dict | None = None, table_path: str | None = None):
+    """Print each micro-batch of the mart stream and write it to the table at ``table_path``.
+
+    Both outputs come from one query, so the stream join runs and keeps its state once.
+    """
     w = (mart.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: monitor_batch(df, bid, summary_path))
+         .foreachBatch(lambda df, bid: monitor_batch(df, bid, summary_path, table_path=table_path))
          .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})))
     return w.start()
 
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
     """Per (ATM, hour) count and total of one micro-batch of matched rows."""
-    hour = F.date_trunc("hour", F.col("transaction_timestamp").cast("timestamp_ntz"))
+    time = F.col("transaction_timestamp").cast("timestamp_ntz")
+    zero = F.lit(0)
+    hour = F.try_make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), zero, zero.cast("decimal(8,6)"))
     return batch.groupBy("atm_id", hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("withdrawal_count"), F.sum("withdrawal_amount").alias("withdrawal_total")
     )
@@ -279,63 +283,37 @@ def dropped_pairs(all_pairs: DataFrame, streamed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- change apply
 
-def current_version(spark: SparkSession, table_root: str, before_batch: int):
-    """Newest version below ``before_batch`` of a versioned table, or None."""
-    try:
-        versions = spark.read.parquet(table_root)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None  # no version written yet
-        raise
-    newest = versions.filter(F.col("v") < before_batch).agg(F.max("v")).first()[0]
-    return None if newest is None else versions.filter(F.col("v") == newest).drop("v")
-
-
-def start_change_apply(raw: DataFrame, changes, key: str, columns: list[str], table_root: str,
-                       checkpoint: str, trigger: dict | None = None, keep_versions: int = 2):
-    """Keep a current-state table up to date from a change stream.
-
-    The stored state holds the winning event of every key, deletes included,
-    with its broker coordinates.  Each micro-batch (``changes`` turns raw
-    records into typed events) competes with that state for the last event
-    per key and the result is written as version ``v=<batch id>``.  So the
-    outcome does not depend on how records are cut into batches, a replayed
-    batch rebuilds its version from the same base (exactly-once), and an old
-    event arriving late cannot resurrect a deleted key.
-
-    Only the newest ``keep_versions`` versions written by this run are kept
-    (older ones it wrote are removed), so storage does not grow with the
-    number of batches.  Two suffice: only the last, uncommitted batch is ever
-    replayed, and it rebuilds from the version before it.
+EVENT_ORDER = ["broker_timestamp", "partition", "offset"]
+
+
+def start_change_apply(raw: DataFrame, changes, key: str, columns: list[str], events_path: str,
+                       checkpoint: str, trigger: dict | None = None):
+    """Append typed change events to the table behind a current-state view.
+
+    ``changes`` turns raw records into typed events.  The checkpointed file
+    sink appends each event once, so a batch costs its own size and readers
+    see whole batches only.  :func:`read_current` picks the last event of each
+    key, so the outcome does not depend on how records are cut into batches,
+    and an old event that arrives late cannot bring back a deleted key.
     """
-    from ledgerworks.operators.cdc import DELETED, latest_events
-    from ledgerworks.operators.store import remove_own_output
-
-    order = ["broker_timestamp", "partition", "offset"]
-    state_cols = [*columns, DELETED, *order]
-    written: list[int] = []
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = changes(batch).filter(F.col(key).isNotNull()).select(*state_cols)
-        base = current_version(spark, table_root, batch_id)
-        merged = events if base is None else base.select(*state_cols).unionByName(events)
-        latest_events(merged, [key], order).write.mode("overwrite").parquet(f"{table_root}/v={batch_id}")
-        if batch_id not in written:
-            written.append(batch_id)
-        while len(written) > max(2, keep_versions):
-            remove_own_output(spark, f"{table_root}/v={written.pop(0)}")
-
-    w = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    events = changes(raw).filter(F.col(key).isNotNull()).select(*columns, DELETED, *EVENT_ORDER)
+    w = (events.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
          .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})))
-    return w.start()
+    return w.start(events_path)
 
 
-def read_current(spark: SparkSession, table_root: str, columns: list[str]) -> DataFrame:
-    """Live rows of the newest version kept by :func:`start_change_apply`."""
-    from ledgerworks.operators.cdc import live
+def read_current(events: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Live rows of the events that :func:`start_change_apply` has stored."""
+    return live(latest_events(events, [key], EVENT_ORDER)).select(*columns)
 
-    return live(current_version(spark, table_root, 2**62)).select(*columns)
+
+def compact_changes(events: DataFrame, key: str, out_path: str) -> None:
+    """Write only the last event of each key, deletes included, as a new event table.
+
+    Run on a schedule so that reads need not go through every event ever
+    stored; later events can be read together with the compacted ones.
+    """
+    latest_events(events, [key], EVENT_ORDER).write.mode("errorifexists").parquet(out_path)
 
 
 # ---------------------------------------------------------------- runs to completion
@@ -376,12 +354,8 @@ def run_atm_stream_console_monitor(spark: SparkSession, base: str) -> DataFrame:
     dims = load_dims(spark, base)
     raw = file_stream(spark, _topic_glob(base))
     mart = atm_withdrawal_stream(raw, dims)
-    out, chk1 = fresh_path(spark, "atm-stream"), fresh_path(spark, "atm-stream-chk")
-    summaries, chk2 = fresh_path(spark, "atm-monitor"), fresh_path(spark, "atm-monitor-chk")
-    q1 = start_atm_mart(mart, out, chk1, {"availableNow": True})
-    q2 = start_console_monitor(mart, chk2, summaries, {"availableNow": True})
-    run_until_caught_up(q1)
-    run_until_caught_up(q2)
+    out, summaries, chk = (fresh_path(spark, name) for name in ("atm-stream", "atm-monitor", "atm-monitor-chk"))
+    run_until_caught_up(start_console_monitor(mart, chk, summaries, {"availableNow": True}, out))
     return spark.read.parquet(summaries)
 
 

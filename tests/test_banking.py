@@ -21,6 +21,8 @@ CASES = [
     (b.run_ledger_balance_check, b.LEDGER_BALANCE_CHECK_SQL),
     (b.run_account_monthly_turnover, b.ACCOUNT_MONTHLY_TURNOVER_SQL),
     (b.run_atm_daily_cash_demand, b.ATM_DAILY_CASH_DEMAND_SQL),
+    (b.run_account_statement, b.ACCOUNT_STATEMENT_SQL),
+    (b.run_gl_trial_balance, b.GL_TRIAL_BALANCE_SQL),
     (b.run_atm_unmatched_withdrawals, b.ATM_UNMATCHED_WITHDRAWALS_SQL),
 ]
 
@@ -82,7 +84,7 @@ def test_incremental_mart_equals_full_mart(spark, small):
     cut = dt.datetime(2024, 1, 1)
     early = staged.filter(F.col("last_updated_date") < F.lit(cut).cast("timestamp_ntz"))
     target = b.atm_withdrawal_mart(b.silver_ledger(early), dims)
-    refreshed = b.refresh_atm_mart(target, b.silver_ledger(staged), b.changed_transactions(staged, cut), dims)
+    refreshed = b.refresh_atm_mart(target, staged, b.changed_transactions(staged, cut), dims)
     assert rows_of(refreshed) == rows_of(b.atm_withdrawal_mart(b.silver_ledger(staged), dims))
 
 
@@ -107,3 +109,45 @@ def test_gate_fails_run_after_writing(spark, small, tmp_path):
         with pytest.raises(QualityGateFailed):
             b.gate_atm_mart(spark, small, str(tmp_path / "m"), str(tmp_path / "r"))
         assert spark.read.parquet(str(tmp_path / "r")).count() == len(checks)
+
+
+def test_entry_that_moves_to_another_transaction_leaves_the_first(spark, small):
+    # Made-up versions: the cash leg C first belongs to transaction A, later to B.
+    staged = b.run_stage_financial_ledger(spark, small)
+    old, new = dt.datetime(2023, 12, 1), dt.datetime(2024, 2, 1)
+
+    def leg(entry, txn, kind, system, account, when):
+        values = {"ledger_entry_id": entry, "transaction_id": txn, "entry_type": kind, "processing_system_code": system,
+                  "account_id": account, "transaction_timestamp": when, "last_updated_date": when, "processing_timestamp": when,
+                  "transaction_type_code": "001", "channel_code": "100", "amount": Decimal("5.00")}
+        return tuple(values.get(c) for c in staged.columns)
+
+    rows = [leg("DA", "A", "DR", "200", 1, old), leg("DB", "B", "DR", "200", 2, old),
+            leg("C", "A", "CR", "201", 900, old), leg("C", "B", "CR", "201", 900, new)]
+    ledger = spark.createDataFrame(rows, staged.schema)
+    dims, cut = b.load_dims(spark, small), dt.datetime(2024, 1, 1)
+    before = b.atm_withdrawal_mart(b.silver_ledger(ledger.filter(F.col("last_updated_date") < F.lit("2024-01-01").cast("timestamp_ntz"))), dims)
+    refreshed = b.refresh_atm_mart(before, ledger, b.changed_transactions(ledger, cut), dims)
+    assert rows_of(refreshed) == rows_of(b.atm_withdrawal_mart(b.silver_ledger(ledger), dims))
+    assert {r.transaction_id: r.atm_account_id for r in refreshed.collect()} == {"A": None, "B": 900}
+
+
+def test_statements_and_withdrawals_add_up(spark, small):
+    silver = b.run_silver_ledger(spark, small)
+    debits = silver.filter("entry_type = 'DR'").count()
+    assert b.account_monthly_turnover(silver).agg(F.sum("debit_count")).first()[0] == debits
+    last = b.account_statement(silver).groupBy("account_id").agg(F.max_by("running_balance", "line_no").alias("balance"))
+    net = b.account_monthly_turnover(silver).groupBy("account_id").agg(F.sum("net_change").cast("decimal(28,2)"))
+    assert rows_of(last) == rows_of(net)
+    mart = b.run_atm_withdrawal_mart(spark, small)
+    assert b.atm_daily_cash_demand(mart).agg(F.sum("withdrawal_count")).first()[0] == mart.count()
+
+
+def test_trial_balance_counts_accounts_in_a_cycle_once(spark):
+    # Made-up chart: 1 and 2 are each other's parents, 3 lies below 2; 9 is unknown to the chart.
+    chart = spark.createDataFrame([("1", "one", "asset", "2"), ("2", "two", "asset", "1"), ("3", "three", "asset", "2")],
+                                  "gl_code string, gl_name string, account_type string, parent_gl_code string")
+    silver = spark.createDataFrame([("1", "DR", Decimal(1)), ("3", "DR", Decimal(4)), ("3", "CR", Decimal(1)), ("9", "CR", Decimal(7))],
+                                   "gl_account_code string, entry_type string, equivalent_base_amount decimal(18,2)")
+    rows = {r.gl_code: (r.total_debit, r.total_credit, r.balance) for r in b.gl_trial_balance(silver, chart).collect()}
+    assert rows == {"1": (5, 1, 4), "2": (5, 1, 4), "3": (4, 1, 3), "9": (0, 7, -7)}

@@ -66,3 +66,22 @@ def test_unwrap_row_change(spark):
         "offset", F.col("payload.account_status").alias("s"), F.col("payload.__deleted").alias("d")
     ).orderBy("offset").collect()
     assert [(r.s, r.d) for r in out] == [("NEW", "false"), ("ACTIVE", "false"), ("ACTIVE", "true")]
+
+
+def test_only_one_whole_object_with_a_payload_is_decoded(spark):
+    # Made-up values; only the first is a valid envelope.
+    good = '{"schema": {}, "payload": {"LEDGER_ENTRY_ID": "E1"}}'
+    bad = [good + " tail", good + good, good + "," + good, good[:-5], good.replace('"', "'"), "[]", "7", "", '{"payload": 3}']
+    rows = [(None, v.encode(), ct.LEDGER_TOPIC, 0, i, None, 0) for i, v in enumerate([good, *bad])]
+    raw = spark.createDataFrame(rows, ct.RAW_TOPIC_SCHEMA)
+    decoded = ct.with_envelope(raw, ct.LEDGER_WIRE_FIELDS)
+    assert [r.offset for r in decoded.filter(ct.is_parsed()).collect()] == [0]
+    assert sorted(r.offset for r in ct.quarantine(decoded).collect()) == list(range(1, len(rows)))
+
+
+def test_times_end_where_the_text_ends_and_have_sixty_seconds(spark):
+    from ledgerworks.functions.timestamps import parse_wall_clock
+
+    texts = ["2024-01-01 10:00:59", "2024-01-01 10:00:60", "2024-01-01 10:00:59\n", "2024-01-01T10:00:00.000Z\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_wall_clock("t").isNotNull().alias("ok"))
+    assert [r.ok for r in df.collect()] == [True, False, False, False]

@@ -54,12 +54,25 @@ def test_full_refresh_keeps_target_on_empty_source(spark, small, tmp_path):
     assert rows_of(new) == rows_of(prices) and audit.first().row_processed == prices.count()
 
 
+def test_stock_map_holds_any_number_of_warehouses(spark):
+    stock = spark.range(12_000).selectExpr("'A' AS item_code", "concat('W', id) AS warehouse", "id AS actual_qty")
+    row = erp.stock_pivot(stock).first()
+    assert len(row.stock_by_warehouse) == 12_000 and row.stock_by_warehouse["W11999"] == 11_999
+
+
+def test_first_listed_supplier_and_items_without_one(spark):
+    items = spark.createDataFrame([("A", "S9"), ("B", None)], "item_code string, default_supplier string")
+    links = spark.createDataFrame([("n2", "A", 2, "S2", "p2"), ("n1", "A", 1, "S1", "p1")],
+                                  "name string, parent string, idx int, supplier string, supplier_part_no string")
+    rows = {r.item_code: (r.supplier, r.supplier_part_no, r.default_supplier)
+            for r in erp.item_suppliers(items, links).collect()}
+    assert rows == {"A": ("S1", "p1", "S9"), "B": (None, None, None)}
+
+
 def test_dead_stock_columns_follow_inputs(spark, small):
     lines = read_table(spark, small, "sales_invoice_item")
     stock = erp.stock_pivot(erp.stock_by_warehouse(lines))
-    warehouses = sorted(r.warehouse for r in lines.select("warehouse").where("warehouse is not null")
-                        .distinct().collect())
-    assert stock.columns == ["item_code", *warehouses]
+    assert stock.columns == ["item_code", "stock_by_warehouse"]
     sold = erp.run_months_sold_pivot(spark, small)
     details = stock.select("item_code").withColumn("receive_sale_class", F.lit(None).cast("string"))
     for c in ["last_receive_date", "last_sales_date", "item_name", "item_group", "item_cost", "selling_rate",

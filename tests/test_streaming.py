@@ -113,13 +113,14 @@ def test_streamed_change_apply_equals_batch_apply(spark, small, tmp_path, newest
     src = ls.file_stream(spark, f"{landing}/part*/*.parquet", max_files_per_trigger=1)
     ls.run_until_caught_up(ls.start_change_apply(src, cdc.ledger_changes, "ledger_entry_id",
                                                  cdc.LEDGER_CURRENT_COLUMNS, root, chk, {"availableNow": True}))
-    current = ls.read_current(spark, root, cdc.LEDGER_CURRENT_COLUMNS)
+    current = ls.read_current(spark.read.parquet(root), "ledger_entry_id", cdc.LEDGER_CURRENT_COLUMNS)
     assert rows_of(current) == rows_of(cdc.current_ledger(raw))
-    # Three one-file batches; only the two newest state versions remain.
-    assert sorted(p.name for p in (tmp_path / "ledger_current").iterdir() if p.name.startswith("v=")) == ["v=1", "v=2"]
+    ls.compact_changes(spark.read.parquet(root), "ledger_entry_id", str(tmp_path / "compact"))
+    compact = spark.read.parquet(str(tmp_path / "compact"))
+    assert rows_of(ls.read_current(compact, "ledger_entry_id", cdc.LEDGER_CURRENT_COLUMNS)) == rows_of(current)
 
 
-def test_change_apply_restart_continues_from_kept_versions(spark, small, tmp_path):
+def test_change_apply_restart_continues_from_its_checkpoint(spark, small, tmp_path):
     from ledgerworks.plans import cdc
 
     landing = str(tmp_path / "landing")
@@ -136,5 +137,5 @@ def test_change_apply_restart_continues_from_kept_versions(spark, small, tmp_pat
         q.awaitTermination(0.5)
     q.stop()
     ls.run_until_caught_up(start({"availableNow": True}))
-    current = ls.read_current(spark, root, cdc.LEDGER_CURRENT_COLUMNS)
+    current = ls.read_current(spark.read.parquet(root), "ledger_entry_id", cdc.LEDGER_CURRENT_COLUMNS)
     assert rows_of(current) == rows_of(cdc.current_ledger(raw))
