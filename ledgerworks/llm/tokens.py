@@ -70,7 +70,7 @@ class PrefixCounter(dict):
     Maps each piece of text met so far to the steps of its token count.
     """
 
-    remembered = 400_000
+    remembered, remembered_prefixes = 400_000, 1_200_000
 
     def __init__(self, vocabulary: str):
         parsed = json.loads(vocabulary)
@@ -117,7 +117,7 @@ class PrefixCounter(dict):
         Prefixes shared with earlier pieces are not worked out again.
         """
         states, known = [(-1, 0)], self.prefixes
-        if len(known) >= self.remembered:
+        if len(known) >= self.remembered_prefixes:
             known.clear()
         for end in range(1, len(piece) + 1):
             prefix = piece[:end]
