@@ -42,8 +42,11 @@ def test_item_details_classes(spark):
     empty = spark.createDataFrame([], "item_code string, selling_rate decimal(18,6)")
     cost = spark.createDataFrame([], "item_code string, item_cost decimal(18,6)")
     std = spark.createDataFrame([], "item_code string, standard_selling_rate decimal(18,6)")
-    out = {r.item_code: r.receive_sale_class
-           for r in erp.item_details_report(items, recv, sold, empty, cost, std).collect()}
+    suppliers = spark.createDataFrame([("A", "S1", "p1", None)], "item_code string, supplier string, "
+                                      "supplier_part_no string, default_supplier string")
+    report = erp.item_details_report(items, recv, sold, empty, cost, std, suppliers).collect()
+    assert {r.item_code: r.supplier for r in report} == {"A": "S1", "B": None, "C": None}
+    out = {r.item_code: r.receive_sale_class for r in report}
     # received but never sold has no class
     assert out == {"A": "No Receive, No Sale", "B": None, "C": "have sale"}
 
