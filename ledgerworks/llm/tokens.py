@@ -78,7 +78,9 @@ class PrefixCounter(dict):
         self.ranks = token_ranks(parsed)
         self.fast = tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=self.ranks, special_tokens={})
         self.bytes_of = {i: t for t, i in self.ranks.items()}
-        self.longest = max(map(len, self.ranks))
+        self.reach: dict[bytes, int] = {}  # length of the longest token that ends with some three bytes
+        for token in self.ranks:
+            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
         self.special = [t["content"] for t in parsed["added_tokens"]]
         self.any_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.pieces = regex.compile(PIECES)
@@ -129,7 +131,8 @@ class PrefixCounter(dict):
 
     def last_token(self, prefix: bytes, states: list[tuple[int, int]]) -> tuple[int, int]:
         """Last token of a prefix and its token count, given those of all shorter prefixes."""
-        for start in range(max(0, len(prefix) - self.longest), len(prefix)):
+        reach = self.reach.get(prefix[-3:], 2) if len(prefix) > 2 else 2
+        for start in range(max(0, len(prefix) - reach), len(prefix)):
             token = self.ranks.get(prefix[start:])
             if token is not None and (start == 0 or self.may_follow((states[start][0], token))):
                 return token, states[start][1] + 1
