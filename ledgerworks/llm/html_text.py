@@ -78,6 +78,7 @@ class Table:
     def __init__(self):
         self.rows: list[list[str]] = []
         self.cell: Flow | None = None
+        self.loose = Flow()  # captions and text outside cells; a browser shows it above the rows
         self.span = 1
 
     def end_cell(self) -> None:
@@ -143,7 +144,7 @@ class Page:
         elif name == "table":
             self.tables.append(Table())
             self.outer.append(self.flow)
-            self.flow = Flow()
+            self.flow = self.tables[-1].loose
         elif name == "tr" and self.tables:
             self.tables[-1].rows.append([])
         elif name in ("td", "th") and self.tables:
@@ -167,11 +168,11 @@ class Page:
                 continue
             if name in ("td", "th") and self.tables:
                 self.tables[-1].end_cell()
-                self.flow = Flow()  # text between cells is shown before the table; it is rare and kept apart
+                self.flow = self.tables[-1].loose
             elif name == "table":
-                lines = self.tables.pop().lines()
+                table = self.tables.pop()
                 self.flow = self.outer.pop()
-                for line in lines:
+                for line in [*filter(None, [table.loose.text()]), *table.lines()]:
                     self.flow.write(line)
                     self.flow.new_line()
             elif name == "pre":

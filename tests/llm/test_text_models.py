@@ -86,6 +86,11 @@ def test_visible_text_of_a_page():
         "A & b\n\none two\n\nthree\nfour\n\n- x\n- y\n  3. z\n\nname       n\nlong name  1\n\na  b\n\nend")
 
 
+def test_text_outside_cells_is_shown_above_the_table():
+    page = "a<table><caption>title</caption><tr>stray<td>1<td>2</tr></table>b"
+    assert visible_text(page) == "a\n\ntitle\nstray\n1  2\n\nb"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "<", "<p", "</p>", "<a href='x>y", "<div>" * 20_000 + "deep", "a<!-- b", "<table><td>1</table></table>2", "<li>x"]
     frame = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
