@@ -1,14 +1,15 @@
 """Incremental load operators.
 
-All are pure functions of DataFrames: the caller reads the current target,
-calls one of these, and writes the result to a new location (a table must
-never be overwritten while it is being read).
+All are pure functions of DataFrames.  ``newer_rows`` and ``absent_rows``
+return just what is to be appended (see ``store.append_difference``); the
+others return a whole new target, which is written to a new location (a table
+must never be overwritten while it is being read).
 
 * :func:`high_water_mark` / :func:`above_mark` - high-water filtering with a
   literal mark, so the comparison is pushed into the Parquet scan.
-* :func:`append_new` - high-water append without a key.
-* :func:`insert_only_new` - add rows whose key is ``NOT IN`` the target,
-  with SQL's null-aware semantics.
+* :func:`newer_rows` / :func:`append_new` - high-water append without a key.
+* :func:`absent_rows` / :func:`insert_only_new` - rows whose key is ``NOT IN``
+  the target, with SQL's null-aware semantics.
 * :func:`upsert` - keyed merge, batch rows replace target rows.
 * :func:`full_refresh` - replace the whole target unless the source is empty.
 * :func:`rolling_window` - rows created or modified in the last N days.
@@ -42,8 +43,8 @@ def above_mark(source: DataFrame, col: str, mark, inclusive: bool = False) -> Da
     return source.filter(c >= m if inclusive else c > m)
 
 
-def append_new(target: DataFrame, source: DataFrame, col: str, default=None) -> DataFrame:
-    """High-water append: target plus source rows with ``col`` above the mark.
+def newer_rows(target: DataFrame, source: DataFrame, col: str, default=None) -> DataFrame:
+    """Source rows with ``col`` above the greatest one of the target.
 
     No key: a changed row is appended again as its own row.  On an empty
     target every source row is loaded (``default`` None means "before all
@@ -52,12 +53,16 @@ def append_new(target: DataFrame, source: DataFrame, col: str, default=None) ->
     row = target.agg(F.max(col).alias("m")).first()
     mark = row["m"] if row is not None else None
     mark = mark if mark is not None else default
-    new = source if mark is None else above_mark(source, col, mark)
-    return target.unionByName(new)
+    return source if mark is None else above_mark(source, col, mark)
 
 
-def insert_only_new(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Target plus source rows whose ``key`` is NOT IN the target's keys.
+def append_new(target: DataFrame, source: DataFrame, col: str, default=None) -> DataFrame:
+    """Target plus its :func:`newer_rows`."""
+    return target.unionByName(newer_rows(target, source, col, default))
+
+
+def absent_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Source rows whose ``key`` is NOT IN the target's keys.
 
     SQL ``NOT IN`` is null-aware: if any target key is null nothing is new,
     and a null source key is new only when the target is empty.  Two counts
@@ -66,14 +71,17 @@ def insert_only_new(target: DataFrame, source: DataFrame, key: str) -> DataFrame
     """
     flags = target.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("nulls")).first()
     if flags["n"] == 0:
-        new = source
-    elif flags["nulls"] > 0:
-        new = source.limit(0)
-    else:
-        new = source.filter(F.col(key).isNotNull()).join(
-            target.select(key).filter(F.col(key).isNotNull()), key, "left_anti"
-        )
-    return target.unionByName(new)
+        return source
+    if flags["nulls"] > 0:
+        return source.limit(0)
+    return source.filter(F.col(key).isNotNull()).join(
+        target.select(key).filter(F.col(key).isNotNull()), key, "left_anti"
+    )
+
+
+def insert_only_new(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Target plus its :func:`absent_rows`."""
+    return target.unionByName(absent_rows(target, source, key))
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str], sync_columns: bool = False) -> DataFrame:

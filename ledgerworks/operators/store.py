@@ -8,7 +8,11 @@ running job).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerworks.session import fresh_path
 
@@ -41,6 +45,41 @@ def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
+def stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows of ``schema`` where there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def append_difference(source: DataFrame, path: str, find_new: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Append ``find_new(stored, source)`` to the table at ``path`` and return that table.
+
+    The first call makes the table.  Stored rows are only read, so a load
+    writes no more than what is new.
+    """
+    spark = source.sparkSession
+    append(find_new(stored_or_empty(spark, path, source.schema), source), path)
+    return spark.read.parquet(path)
+
+
+def switch_table(spark: SparkSession, name: str, path: str) -> None:
+    """Point the catalog table ``name`` at the complete copy in ``path``.
+
+    Readers see the old copy or the new one, never a mixture.  The table is
+    made when it doesn't exist; ``name`` may include its database.
+    """
+    if spark.catalog.tableExists(name):
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path, "parquet")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view ``name`` and return it."""
     df.createOrReplaceTempView(name)

@@ -20,7 +20,7 @@ _BUCKET = "__key_bucket"
 _OFFSET = "__bucket_offset"
 
 
-def _bucket_expr(col: Column, bounds: list, lo: int, hi: int) -> Column:
+def key_bucket(col: Column, bounds: list, lo: int, hi: int) -> Column:
     """Index of the bucket of ``col``: number of bounds strictly below it.
 
     A balanced CASE tree over ``bounds[lo:hi]``, so each row does about
@@ -29,8 +29,8 @@ def _bucket_expr(col: Column, bounds: list, lo: int, hi: int) -> Column:
     if lo >= hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(col > F.lit(bounds[mid]), _bucket_expr(col, bounds, mid + 1, hi)).otherwise(
-        _bucket_expr(col, bounds, lo, mid)
+    return F.when(col > F.lit(bounds[mid]), key_bucket(col, bounds, mid + 1, hi)).otherwise(
+        key_bucket(col, bounds, lo, mid)
     )
 
 
@@ -52,7 +52,7 @@ def dense_key(
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(b for b in df.approxQuantile(order_col, probs, relative_error) if b is not None))
     col = F.col(order_col)
-    bucket = F.when(col.isNull(), F.lit(-1)).otherwise(_bucket_expr(col, bounds, 0, len(bounds)))
+    bucket = F.when(col.isNull(), F.lit(-1)).otherwise(key_bucket(col, bounds, 0, len(bounds)))
 
     tagged = df.withColumn(_BUCKET, bucket)
     # One row per bucket: the offset is the count of all rows in earlier buckets.

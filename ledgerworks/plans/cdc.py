@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerworks.functions.timestamps import parse_wall_clock
 from ledgerworks.operators.cdc import apply_changes, latest_events, live
 from ledgerworks.plans.banking import run_silver_ledger
+from ledgerworks.session import fresh_path
 from ledgerworks.sources import change_topic as ct
 from ledgerworks.sources.tables import read_table
 
@@ -150,8 +151,9 @@ def run_accounts_cdc_apply(spark: SparkSession, base: str) -> DataFrame:
     return current_accounts(read_topic(spark, base))
 
 
-def run_cdc_topic_routing(spark: SparkSession, base: str) -> DataFrame:
-    return routing_report(read_topic(spark, base))
+def run_cdc_topic_routing(spark: SparkSession, base: str, write_to: str | None = None) -> DataFrame:
+    """Write each mapped table under ``write_to`` (by default a new folder) and report its rows."""
+    return routing_report(read_topic(spark, base), write_to or fresh_path(spark, "routed"))
 
 
 def run_ledger_initial_snapshot_plus_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -17,8 +17,10 @@ Reports
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ from ledgerworks.operators.audit import audit_row
 from ledgerworks.operators.dedup import keep_first, keep_latest, validity_priority
 from ledgerworks.operators.incremental import full_refresh, rolling_window, upsert
 from ledgerworks.operators.pivot import date_buckets, pivot_sum, value_map
-from ledgerworks.operators.store import publish_view
+from ledgerworks.operators.store import append, publish_view, switch_table
+from ledgerworks.operators.surrogate import key_bucket
 from ledgerworks.sources.tables import read_table
 
 # Line warehouse left out of the sales and receipt reports (exact compare).
@@ -114,17 +117,21 @@ def run_window_load(spark: SparkSession, target: DataFrame, source: DataFrame, a
 
 
 def run_full_refresh(spark: SparkSession, target: DataFrame, source: DataFrame, load: ErpLoad,
-                     target_path: str, audit_name: str | None = None) -> tuple[DataFrame, DataFrame]:
+                     target_path: str, audit_name: str | None = None,
+                     table_name: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Replace the target with the source unless the source is empty.
 
     The new copy is written to ``target_path`` (a new location, never the
-    one being read).  Returns ``(current_copy, audit_row)``.
+    one being read); the catalog table ``table_name``, if given, is switched
+    to it once it is complete.  Returns ``(current_copy, audit_row)``.
     """
     start = dt.datetime.now()
     result, replaced = full_refresh(target, source)
     if replaced:
         result.write.mode("errorifexists").parquet(target_path)
         result = spark.read.parquet(target_path)
+        if table_name:
+            switch_table(spark, table_name, target_path)
         processed = result.count()
     else:
         processed = 0
@@ -133,13 +140,14 @@ def run_full_refresh(spark: SparkSession, target: DataFrame, source: DataFrame,
 
 def replicate(spark: SparkSession, source_base: str, warehouse: dict[str, DataFrame], out_base: str,
               as_of: dt.date, loads: list[ErpLoad] = ERP_LOADS, version: str = "v1",
-              parallel_loads: int = 4) -> DataFrame:
+              parallel_loads: int = 4, tracking_path: str | None = None) -> DataFrame:
     """Run the configured load of every ERP table given in ``warehouse``.
 
     ``warehouse`` maps a source table name to its current warehouse copy
     (an empty frame with the source columns for a first load).  Each new
     copy is written to ``<out_base>/<target>/<version>``; the result is the
-    audit rows of all loads, to be appended to the tracking table.
+    audit rows of all loads, which are also appended to the table at
+    ``tracking_path`` if that is given.
 
     The loads touch disjoint tables, so up to ``parallel_loads`` of them are
     submitted at once from driver threads; the scheduler interleaves their
@@ -160,6 +168,8 @@ def replicate(spark: SparkSession, source_base: str, warehouse: dict[str, DataFr
     out = audits[0]
     for a in audits[1:]:
         out = out.unionByName(a)
+    if tracking_path:
+        append(out, tracking_path)
     return out
 
 
@@ -369,14 +379,37 @@ def run_invoice_customer_monthly_sales(spark: SparkSession, base: str) -> DataFr
     return customer_monthly_sales(read_table(spark, base, "sales_invoice"))
 
 
+#: Key ranges that a page is looked for in at a time.
+PAGE_RANGES = 200
+
+
 def page(df: DataFrame, order_col: str, size: int, number: int) -> DataFrame:
     """Rows ``number*size+1 .. number*size+size`` in ascending ``order_col``.
 
-    ``order_col`` must be unique so the order is total and consecutive pages
-    partition the table.  Planned as a per-task top-(number+1)*size followed
-    by a final merge, so each task keeps only that many rows.
+    ``order_col`` must be unique and not null, so the order is total and
+    consecutive pages partition the table.  Keys are counted between about
+    ``PAGE_RANGES`` of them, and only the ranges that the page touches are
+    looked at again, until few rows are left to sort.  That makes a late page
+    as cheap as an early one.
     """
-    return df.orderBy(F.col(order_col).asc()).offset(number * size).limit(size)
+    key, skip, rows = F.col(order_col), number * size, df
+    left = df.count()
+    while left > max(4 * size, PAGE_RANGES):
+        every = max(1, left // PAGE_RANGES)
+        drawn = rows.filter(F.pmod(F.xxhash64(key, F.lit(left)), F.lit(every)) == 0).select(order_col)
+        bounds = sorted(r[0] for r in drawn.collect())
+        counts = dict(rows.groupBy(key_bucket(key, bounds, 0, len(bounds)).alias("range")).count().collect())
+        ends = list(accumulate(counts.get(i, 0) for i in range(len(bounds) + 1)))
+        first, last = bisect_right(ends, skip), min(bisect_left(ends, skip + size), len(bounds))
+        if first > last:
+            return df.limit(0)
+        before = ends[first - 1] if first else 0
+        if ends[last] - before == left:
+            break
+        rows = rows.filter(key > bounds[first - 1]) if first else rows
+        rows = rows.filter(key <= bounds[last]) if last < len(bounds) else rows
+        left, skip = ends[last] - before, skip - before
+    return rows.orderBy(key.asc()).offset(skip).limit(size)
 
 
 def run_sales_invoice_page(spark: SparkSession, base: str, size: int = 10000, number: int = 1) -> DataFrame:

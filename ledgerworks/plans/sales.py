@@ -18,8 +18,9 @@ from ledgerworks.functions.calendar import date_parts
 from ledgerworks.functions.timestamps import lit_like
 from ledgerworks.operators import quality
 from ledgerworks.operators.dedup import keep_first
-from ledgerworks.operators.incremental import append_new, high_water_mark, insert_only_new, upsert
+from ledgerworks.operators.incremental import absent_rows, high_water_mark, newer_rows, upsert
 from ledgerworks.operators.staging import stage
+from ledgerworks.operators.store import append_difference
 from ledgerworks.sources.tables import read_table
 
 TS = "timestamp_ntz"
@@ -77,9 +78,9 @@ def sales_mart_rows(staged_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return staged_sales.join(products, "product_id", "left").select(*MART_COLUMNS)
 
 
-def append_sales(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """High-water append on ``updated_at``: strictly newer rows, no key."""
-    return append_new(target, rows, "updated_at")
+def append_sales(rows: DataFrame, path: str) -> DataFrame:
+    """Append rows with a later ``updated_at`` than any in the table at ``path``; no key."""
+    return append_difference(rows, path, lambda stored, new: newer_rows(stored, new, "updated_at"))
 
 
 def latest_sales(rows: DataFrame) -> DataFrame:
@@ -95,14 +96,14 @@ def upsert_sales(target: DataFrame, rows: DataFrame, sync_columns: bool = False)
     return upsert(target, batch, ["transaction_id"], sync_columns=sync_columns)
 
 
-def append_events(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """High-water append of marketing events; an empty target loads everything."""
-    return append_new(target, rows, "updated_at")
+def append_events(rows: DataFrame, path: str) -> DataFrame:
+    """The same for marketing events; a table without rows takes all of them."""
+    return append_difference(rows, path, lambda stored, new: newer_rows(stored, new, "updated_at"))
 
 
-def insert_new_products(target: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add catalog rows whose ``product_id`` is NOT IN the target (null-aware)."""
-    return insert_only_new(target, catalog, "product_id")
+def insert_new_products(catalog: DataFrame, path: str) -> DataFrame:
+    """Append catalog rows whose ``product_id`` is NOT IN the table at ``path`` (null-aware)."""
+    return append_difference(catalog, path, lambda stored, new: absent_rows(stored, new, "product_id"))
 
 
 def run_stage_sales_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -143,6 +144,8 @@ def monthly_event_report(events: DataFrame) -> DataFrame:
 def kpi_report(sales_report: DataFrame, event_report: DataFrame) -> DataFrame:
     """Monthly KPIs: buyers, money totals, marketing totals, revenue/cost ratio.
 
+    ``sales_report`` may have any number of rows for a user and month.
+
     Sales are first summed per (year, month, user) and then joined to that
     user's marketing totals of the same month, so marketing of users without
     purchases that month is not counted.
@@ -184,7 +187,11 @@ def run_monthly_event_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_kpi_report(spark: SparkSession, base: str) -> DataFrame:
-    return kpi_report(run_monthly_sales_report(spark, base), run_monthly_event_report(spark, base))
+    # Totals per buyer need no product category, so the catalog isn't read.
+    sales = run_stage_sales_transactions(spark, base).select(
+        *date_parts("transaction_time", "transaction"), "user_id",
+        *[F.col(c).alias(f"total_{c}") for c in ("revenue", "cost", "profit")])
+    return kpi_report(sales, run_monthly_event_report(spark, base))
 
 
 def monthly_buyers_approx(raw_sales: DataFrame, relative_sd: float = 0.01) -> DataFrame:

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from ledgerworks.operators.store import append, stored_or_empty
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None):
@@ -74,5 +77,24 @@ def poll_incrementing(df: DataFrame, column: str, last_value) -> tuple[DataFrame
     """
     newest = df.agg(F.max(column).alias("m")).first()["m"]
     mark = newest if newest is not None and (last_value is None or newest > last_value) else last_value
-    new = df if last_value is None else df.filter(F.col(column) > F.lit(last_value))
+    # Rows that arrive while this runs lie above the mark and are left to the next poll.
+    c = F.col(column)
+    new = df if mark is None else df.filter(c.isNull() | (c <= F.lit(mark)))
+    new = new if last_value is None else new.filter(c > F.lit(last_value))
     return new.withColumn("new_last_value", F.lit(mark).cast(df.schema[column].dataType)), mark
+
+
+def poll_into(df: DataFrame, column: str, rows_path: str, marks_path: str) -> None:
+    """Append the rows above the last stored mark to a table, then store the new mark.
+
+    The mark follows the rows, so a poll that fails in between is repeated:
+    its rows may come twice but are never lost.  Without a stored mark all
+    rows are read.
+    """
+    spark = df.sparkSession
+    schema = StructType([StructField("last_value", df.schema[column].dataType)])
+    last = stored_or_empty(spark, marks_path, schema).agg(F.max("last_value").alias("m")).first()["m"]
+    rows, mark = poll_incrementing(df, column, last)
+    append(rows, rows_path)
+    if mark != last:
+        append(spark.createDataFrame([(mark,)], schema), marks_path)

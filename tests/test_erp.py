@@ -44,6 +44,22 @@ def test_pages_cover_every_row_once(spark, small):
     assert len(names) == n
 
 
+def test_late_pages_narrow_the_key_range(spark):
+    rows = spark.range(5_000).selectExpr("format_string('N%05d', id * 7919 % 5000) as name", "id")
+    for number in (0, 1, 250, 499, 500):
+        names = [r.name for r in erp.page(rows, "name", 10, number).collect()]
+        assert names == [f"N{i:05d}" for i in range(number * 10, min(number * 10 + 10, 5_000))]
+
+
+def test_full_refresh_switches_the_table(spark, tmp_path):
+    load = erp.LOADS_BY_SOURCE["item_price"]
+    old, new = spark.range(3), spark.range(5)
+    for n, source in enumerate((old, new, new.limit(0))):
+        erp.run_full_refresh(spark, old, source, load, str(tmp_path / f"it's v{n}"), table_name="refreshed_prices")
+        assert spark.table("refreshed_prices").count() == (3, 5, 5)[n]
+    spark.sql("DROP TABLE refreshed_prices")
+
+
 def test_full_refresh_keeps_target_on_empty_source(spark, small, tmp_path):
     prices = read_table(spark, small, "item_price")
     target = prices.filter("selling = 1")
@@ -86,7 +102,8 @@ def test_replicate_runs_each_configured_load(spark, small, tmp_path):
     inv = read_table(spark, small, "sales_invoice")
     prices = read_table(spark, small, "item_price")
     audit = erp.replicate(spark, small, {"sales_invoice": inv.limit(0), "item_price": prices.limit(0)},
-                          str(tmp_path), dt.date(2024, 3, 15)).collect()
+                          str(tmp_path), dt.date(2024, 3, 15), tracking_path=str(tmp_path / "tracking")).collect()
+    assert rows_of(spark.read.parquet(str(tmp_path / "tracking"))) == rows_of(spark.createDataFrame(audit))
     assert sorted(r.table_name for r in audit) == ["item_price_table", "sales_invoice_table"]
     for r in audit:
         assert r.status == ("success" if r.row_processed > 0 else "failure")

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ledgerworks.sources.relational import poll_incrementing, range_predicates
+from ledgerworks.sources.relational import poll_incrementing, poll_into, range_predicates
 
 
 def test_range_predicates_cover_every_value_once(spark):
@@ -26,3 +26,11 @@ def test_poll_incrementing_returns_rows_above_mark_and_new_mark(spark):
     assert mark == 9 and rows.count() == 0
     rows, mark = poll_incrementing(df, "pk_id", None)
     assert mark == 5 and rows.count() == 4
+
+
+def test_each_poll_goes_on_from_the_stored_mark(spark, tmp_path):
+    rows, marks = str(tmp_path / "rows"), str(tmp_path / "marks")
+    for last in (3, 3, 5):
+        poll_into(spark.range(1, last + 1), "id", rows, marks)
+    assert sorted(r.id for r in spark.read.parquet(rows).collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.last_value for r in spark.read.parquet(marks).collect()) == [3, 5]

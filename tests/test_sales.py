@@ -30,12 +30,42 @@ def test_upsert_law_equals_latest_over_all(spark, small):
     assert rows_of(merged) == rows_of(s.latest_sales(rows))
 
 
-def test_append_keeps_versions(spark, small):
+def test_append_keeps_versions(spark, small, tmp_path):
     rows = s.run_sales_transactions_mart(spark, small)
-    out = s.append_sales(rows.limit(0), rows)
+    out = s.append_sales(rows, str(tmp_path / "mart"))
     assert out.count() == rows.count()
 
 
+def test_appends_write_only_what_is_new(spark, tmp_path):
+    path = str(tmp_path / "events")
+    rows = spark.createDataFrame([(1, 10), (2, 20), (1, 30)], "event_id int, updated_at int")
+    s.append_events(rows.where("updated_at <= 20"), path)
+    files = set((tmp_path / "events").glob("*.parquet"))
+    assert rows_of(s.append_events(rows, path)) == rows_of(rows)
+    added = [str(f) for f in (tmp_path / "events").glob("*.parquet") if f not in files]
+    assert [tuple(r) for r in spark.read.parquet(*added).collect()] == [(1, 30)]
+    assert s.append_events(rows, path).count() == 3
+
+
+def test_only_unknown_products_are_inserted(spark, tmp_path):
+    path = str(tmp_path / "catalog")
+    schema = "product_id int, product_name string"
+    s.insert_new_products(spark.createDataFrame([(1, "old")], schema), path)
+    out = s.insert_new_products(spark.createDataFrame([(1, "new"), (2, "two"), (None, "none")], schema), path)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "old"), (2, "two")]
+
+
+def test_kpis_of_hand_made_sales(spark):
+    sales = spark.createDataFrame(
+        [(2024, 1, 7, 10.0, 4.0, 6.0), (2024, 1, 7, 5.0, 1.0, 4.0), (2024, 1, 8, 1.0, 0.0, 1.0), (2024, 2, 7, 0.0, 3.0, -3.0)],
+        "transaction_year int, transaction_month int, user_id int, total_revenue double, total_cost double, total_profit double")
+    events = spark.createDataFrame(
+        [(2024, 1, 7, 3, 2.5), (2024, 1, 9, 100, 100.0)],
+        "event_year int, event_month int, user_id int, total_marketing_events long, total_marketing_cost double")
+    row, = s.kpi_report(sales, events).collect()  # February has no revenue; user 9 bought nothing
+    assert [float(v) for v in row] == [2024, 1, 2, 16, 5, 11, 3, 2.5, 3.2]
+
+
 def test_approx_buyers_within_tolerance(spark, data_root):
     base = f"{data_root}/sf0.01"
     got = {(r.transaction_year, r.transaction_month): r.approx_buyers for r in s.run_monthly_buyers_approx(spark, base).collect()}
