@@ -111,7 +111,8 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     share = usable.groupBy(lang).agg((F.lit(float(DOCS_PER_LANGUAGE)) / F.count(F.lit(1))).alias("__share"))
     drawn = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) / 1e6
-    sample = usable.join(share, lang).where(drawn < F.col("__share")).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    # One row for each language, of which the model itself holds all.
+    sample = usable.join(F.broadcast(share), lang).where(drawn < F.col("__share")).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
     def split(batches):
         for batch in slices(batches):
