@@ -155,7 +155,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .join(docs.select(F.col(key).alias("node"), F.col(text).alias("text")), "node")
         .select(F.col("node").alias("key"), "root", "block", "copies", "text", F.explode(others).alias("pair"))
     )
-    n_bins = max(1, -(-clusters.count() // BLOCK))
+    # A text is sent once for each block of its cluster, so bins are as many as those rows need.
+    sent = sizes.agg(F.sum(F.col("size") * blocks)).first()[0] or 0
+    n_bins = max(1, -(-sent // BLOCK))
     bin_of = F.when(F.col("pair.i") == F.col("pair.j"), F.pmod(F.xxhash64("root", "pair.i"), F.lit(n_bins))).otherwise(
         F.pmod(F.xxhash64("root", "pair.i", "pair.j"), F.lit(n_bins))
     )
