@@ -3,12 +3,13 @@
 Each word is tagged plain or toxic.  The score of a tag depends on the word,
 the word before it and the tag before it; the forward-backward algorithm gives
 each word's probability of being toxic.  Words above one half are the offending
-spans, and their probabilities add up to a document's score.
+spans; a document's score weighs the sum of their probabilities against its length.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from ledgerworks.sources.tables import read_table
 #: Labelled documents of either class that a model is fitted on, and the longest text among them.
 DOCS_PER_CLASS = 1_000
 LONGEST_FITTED = 20_000
-#: Words are labelled toxic in toxic documents if a clue of theirs stands in this share of them, and hardly in others.
+#: Words are labelled toxic in toxic documents if a clue of theirs stands in this share of them, and if
+#: this share of its places there is more than the clue's rate per word in other documents explains.
 LEAST_SUPPORT, LEAST_SHARE = 0.03, 0.9
 #: Bytes of a word's beginnings that are looked at, for words that were never seen whole.
 SHORTEST_STEM, LONGEST_STEM = 4, 8
@@ -110,21 +112,30 @@ class ToxicityModel:
         # Near copies would make all their words look telling: of texts that begin alike, one counts.
         openings = {tuple(plain_words(t[:400])[:8]): i for i, t in enumerate(texts)}
         docs, toxic = [plain_words(texts[i]) for i in openings.values()], toxic[list(openings.values())]
-        seen: dict[bytes, list[int]] = {}
-        for words, label in zip(docs, toxic):
-            for clue in {c for w in set(words) for c in clues(w)}:
-                seen.setdefault(clue, [0, 0])[int(label)] += 1
-        n_toxic = toxic.sum()
-        least, rate = max(4, LEAST_SUPPORT * n_toxic), n_toxic / max(1, len(docs))
+        seen: dict[bytes, list[int]] = {}  # documents and places of each clue, plain and toxic
+        sizes = [0, 0]
+        for words, label in zip(docs, toxic.astype(int).tolist()):
+            sizes[label] += len(words)
+            places = Counter()
+            for word, n in Counter(words).items():
+                for clue in clues(word):
+                    places[clue] += n
+            for clue, n in places.items():
+                counts = seen.setdefault(clue, [0, 0, 0, 0])
+                counts[label] += 1
+                counts[2 + label] += n
+        least, rate = max(4, LEAST_SUPPORT * toxic.sum()), sizes[1] / max(1, sum(sizes))
         strengths = {
             clue: (bad - rate * (plain + bad)) / np.sqrt((plain + bad) * max(rate * (1 - rate), 1e-9))
-            for clue, (plain, bad) in seen.items() if plain + bad >= least
+            for clue, (*held, plain, bad) in seen.items() if sum(held) >= least
         }
         self.strengths = strengths
-        marked = {c for c in strengths if seen[c][1] >= least and seen[c][1] >= LEAST_SHARE * sum(seen[c])}
+        # Half a place more, since a clue that no plain document holds may still stand in one.
+        by_chance = sizes[1] / max(1, sizes[0])
+        marked = {c for c in strengths if seen[c][1] >= least and (seen[c][2] + 0.5) * by_chance <= (1 - LEAST_SHARE) * seen[c][3]}
         self.own, self.before = np.zeros(len(strengths) + 1), np.zeros(len(strengths) + 1)
         self.change, self.bias = np.zeros((2, 2)), 0.0
-        self.slope, self.base = 1.0, 0.0
+        self.weights = np.array([1.0, 0.0, 0.0])
         if docs:
             self.fit(docs, toxic, np.array([False, *(c in marked for c in strengths)]), rounds)
 
@@ -159,11 +170,12 @@ class ToxicityModel:
                 square += slope**2
                 weight += 1.0 * slope / np.sqrt(square)
         self.bias = float(weights[3][0])
-        evidence = summed(*self.word_chances(docs, WordClues(self.strengths)))
-        for _ in range(500):
-            miss = toxic - 1 / (1 + np.exp(-(self.slope * evidence + self.base)))
-            self.slope += 0.1 * (miss * evidence).mean()
-            self.base += 0.3 * miss.mean()
+        facts = evidence(*self.word_chances(docs, WordClues(self.strengths)))
+        # A quarter of the squares bounds the curvature, so that no step goes too far.
+        step = np.linalg.inv(facts.T @ facts / 4 + 0.01 * np.eye(3))
+        for _ in range(2_000):
+            miss = toxic - 1 / (1 + np.exp(-(facts @ self.weights)))
+            self.weights += step @ (facts.T @ miss - 0.01 * self.weights)
 
     def word_chances(self, docs: list[list[bytes]], known: WordClues) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each word to be toxic, and the length of each document."""
@@ -173,14 +185,19 @@ class ToxicityModel:
         return Chains(lengths).marginals(self.own[words] + self.before[before] + self.bias, self.change)[0], lengths
 
     def scores(self, chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.slope * summed(chances, lengths) + self.base)))
+        return 1 / (1 + np.exp(-(evidence(chances, lengths) @ self.weights)))
 
 
-def summed(chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Log of the expected number of toxic words among the offending ones of each document, from one hundredth on."""
+def evidence(chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What the score of each document weighs: the expected number of toxic words among the offending ones, its length, and one.
+
+    Both are logs, so that their weights can stand for a share of toxic words;
+    a few words are added to the length, since a short text says little about shares.
+    """
     chances = np.where(chances > 0.5, chances, 0)
     running, ends = np.concatenate([[0.0], np.cumsum(chances)]), np.cumsum(lengths)
-    return np.log(np.maximum(running[ends] - running[ends - lengths], 0) + 0.01)
+    toxic = np.maximum(running[ends] - running[ends - lengths], 0)
+    return np.column_stack([np.log(toxic + 0.5), np.log(lengths + 20), np.ones(len(lengths))])
 
 
 def fit_toxicity(
@@ -215,7 +232,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
     """Key, ``score``, ``n_toxic`` words and their byte ``spans`` for every row.
 
     A null or empty text has no toxic words and the score of a text without
-    any.  Rows are independent, so repeated ones give repeated results.
+    words.  Rows are independent, so repeated ones give repeated results.
     """
 
     def score(batches):

@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerworks.llm import language, toxicity
 from ledgerworks.llm.decontamination import contamination, find_passages, index_positions
@@ -65,6 +66,32 @@ def test_toxicity_of_held_out_documents(spark, documents):
             assert r.score < 0.5
 
 
+def test_toxic_words_that_also_stand_in_long_plain_texts():
+    # Made-up documents: every plain one holds a word of the toxic kind by chance, but is far longer.
+    rng = random.Random(3)
+
+    def made(toxic):
+        words = [f"w{rng.randrange(300)}" for _ in range(60 if toxic else 600)]
+        for at in rng.sample(range(len(words)), 5 if toxic else 1):
+            words[at] = "badstem%d" % rng.randrange(99)
+        return " ".join(words).encode()
+
+    labels = np.arange(300) % 3 == 0
+    model = toxicity.ToxicityModel([made(t) for t in labels], labels.astype(float))
+    chances, lengths = model.word_chances([toxicity.plain_words(made(t)) for t in labels], toxicity.WordClues(model.strengths))
+    assert ((model.scores(chances, lengths) >= 0.5) == labels).mean() >= 0.98
+
+
+def test_toxicity_recall_in_every_language(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    known = read_table(spark, base, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    langs = read_table(spark, base, "documents").select("doc_id", "lang")
+    held = toxicity.run_toxicity(spark, base).where("held_out").join(known, "doc_id").join(langs, "doc_id")
+    rows = held.groupBy("lang", "toxic").agg(F.count("*").alias("n"), F.sum("predicted").alias("found")).collect()
+    share = {(r.lang, r.toxic): r.found / r.n for r in rows if r.toxic is not None}
+    assert all(share[lang, 1] >= 0.75 and share[lang, 0] <= 0.03 for lang in ("de", "en", "es", "fr")), share
+
+
 def test_contamination_of_small_documents(spark, documents):
     item = " ".join(f"q{i}" for i in range(12))
     texts = ["x Q0, q1-" + " ".join(f"q{i}" for i in range(2, 10)) + " q11", item + " and " + item, "short One", "short two one", " ".join(f"q{i}" for i in range(9)), *ODD]
