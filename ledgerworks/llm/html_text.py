@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerworks.llm.styles import declared, on_screen, screen_rules
 from ledgerworks.llm.text import slices
 from ledgerworks.sources.tables import read_table
 
@@ -23,8 +24,6 @@ TAG = re.compile(
     re.S,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
-RULE = re.compile(r"([^{}]++)\{([^{}]*+)\}")
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -102,13 +101,33 @@ class Page:
         self.flow, self.tables, self.outer = Flow(), [], []
         self.lists: list[int | None] = []  # next number, or none for bullets
         self.hidden = self.preformatted = 0
-        self.hiding: set[str] = set()
+        self.rules: dict[str, dict[str, tuple]] = {}  # by selector and property: rank, and whether it hides
+        self.n_rules = 0
+
+    def add_styles(self, sheet: str) -> None:
+        for selector, (what, important, hides) in screen_rules(sheet):
+            self.n_rules += 1
+            rank = (important, {"#": 2, ".": 1}.get(selector[:1], 0), self.n_rules, hides)
+            known = self.rules.setdefault(selector, {})
+            known[what] = max(known.get(what, rank), rank)
+
+    def styled_away(self, name: str, attributes: dict[str, str]) -> bool:
+        """Whether the strongest declaration for an element hides it: important ones, its own, by id, by class, by name, the last."""
+        strongest: dict[str, tuple] = {}
+        if self.rules:
+            for selector in (name, "#" + attributes.get("id", ""), *("." + c for c in attributes.get("class", "").split())):
+                for what, rank in self.rules.get(selector, {}).items():
+                    strongest[what] = max(strongest.get(what, rank), rank)
+        if "style" in attributes:
+            for at, (what, important, hides) in enumerate(filter(None, map(declared, attributes["style"].split(";")))):
+                rank = (important, 3, at, hides)
+                strongest[what] = max(strongest.get(what, rank), rank)
+        return any(rank[-1] for rank in strongest.values())
 
     def hides(self, name: str, attributes: dict[str, str]) -> bool:
-        names = {name, "#" + attributes.get("id", ""), *("." + c for c in attributes.get("class", "").split())}
         return (
-            name in NEVER_SHOWN or "hidden" in attributes or bool(HIDING.search(attributes.get("style", "")))
-            or name == "dialog" and "open" not in attributes or bool(names & self.hiding)
+            name in NEVER_SHOWN or "hidden" in attributes or name == "dialog" and "open" not in attributes
+            or self.styled_away(name, attributes)
         )
 
     def start(self, name: str, attributes: dict[str, str]) -> None:
@@ -212,8 +231,8 @@ def visible_text(source: str) -> str:
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.I).search(source, at)
             inside = source[at : end.start() if end else len(source)]
-            if name == "style":
-                page.hiding |= {s.strip() for selectors, body in RULE.findall(inside) if HIDING.search(body) for s in selectors.split(",")}
+            if name == "style" and on_screen(attributes.get("media", "")):
+                page.add_styles(inside)
             page.show(inside)
             at = end.start() if end else len(source)
     page.show(source[at:])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerworks.llm import language, toxicity
 from ledgerworks.llm.decontamination import contamination, find_passages, index_positions
 from ledgerworks.llm.html_text import extract_text, visible_text
+from ledgerworks.llm.styles import on_screen
 from ledgerworks.sources.tables import read_table
 
 ODD = [None, "", " \n", "123 !!", "x", "word " * 5000, "same", "same"]
@@ -113,6 +114,24 @@ def test_visible_text_of_a_page():
         "A & b\n\none two\n\nthree\nfour\n\n- x\n- y\n  3. z\n\nname       n\nlong name  1\n\na  b\n\nend")
 
 
+def test_styles_hide_only_what_an_ordinary_screen_hides():
+    page = """<style>@media print { nav, .menu {display:none} } @media (max-width: 600px) {.wide {display: none}}
+      .ad {display: none} @media screen and (min-width: 600px) {.gone {visibility: hidden} .back {display: block}}</style>
+      <style media="print">p {display: none}</style><style>.back {color: red}</style>
+      <nav>a</nav><div class=menu>b</div><div class=wide>c</div><div class=ad>d</div><div class=gone>e</div><p>f"""
+    assert visible_text(page) == "a\nb\nc\n\nf"
+    shown_again = "<style>.m {display: none} @media (min-width: 40em) {.m {display: block}}</style><div class=m>menu</div>"
+    assert visible_text(shown_again) == "menu"
+
+
+def test_media_conditions():
+    for media in ("", "screen, print", "not print", "only screen and (min-width:600px)", "(400px < width)", "screen and (not (hover: none))"):
+        assert on_screen(media), media
+    odd = ["(" * 5_000, "not " * 5_000 + "screen", "(=1..2)", "(" * 20_000 + ")" * 20_000]
+    for media in ("print", "not screen", "(max-width: 37.5em)", "(400px <= width <= 700px)", "(prefers-color-scheme: dark)", "not (unheard-of)", *odd):
+        assert not on_screen(media), media[:50]
+
+
 def test_text_outside_cells_is_shown_above_the_table():
     page = "a<table><caption>title</caption><tr>stray<td>1<td>2</tr></table>b"
     assert visible_text(page) == "a\n\ntitle\nstray\n1  2\n\nb"
