@@ -38,8 +38,9 @@ IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}), "thead": ({"thead", "tbody", "tfoot"}, {"table"}),
-    "body": ({"head"}, {"html"}),
 } | {tag: ({"p"}, {"td", "th", "table", "button", "caption"}) for tag in BLOCKS - {"li", "dt", "dd", "body", "html"}}
+#: Start tags that leave an open head open; any other one, and text, belongs to the body.
+IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template".split())
 WIDEST_SPAN = 100
 
 
@@ -130,7 +131,13 @@ class Page:
             or self.styled_away(name, attributes)
         )
 
+    def end_head(self) -> None:
+        if self.hidden and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+
     def start(self, name: str, attributes: dict[str, str]) -> None:
+        if name not in IN_HEAD:
+            self.end_head()
         ended, limits = IMPLIED_END.get(name, ((), ()))
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] in ended:
@@ -202,6 +209,8 @@ class Page:
                 self.flow.new_line(2 if name in PARAGRAPHS and not self.lists else 1)
 
     def show(self, text: str) -> None:
+        if self.hidden and text.strip(" \t\n\r\f"):
+            self.end_head()
         if self.hidden or not text:
             return
         text = html.unescape(text) if "&" in text else text

@@ -132,6 +132,13 @@ def test_media_conditions():
         assert not on_screen(media), media[:50]
 
 
+def test_head_ends_where_the_body_begins():
+    for start in ("<head><title>t</title>", "<html><head>\n<meta charset=utf-8><title>t</title> <style>p {color: red}</style>\n"):
+        for body in ("<p>text", "text", "<br>text", "<body>text", "</head>text", "<head><b>text", "<img src=x></head><body><p>text"):
+            assert visible_text(start + body) == "text", start + body
+    assert visible_text("<head><template><p>never</template><script>x</script></head>") == ""
+
+
 def test_text_outside_cells_is_shown_above_the_table():
     page = "a<table><caption>title</caption><tr>stray<td>1<td>2</tr></table>b"
     assert visible_text(page) == "a\n\ntitle\nstray\n1  2\n\nb"
