@@ -21,7 +21,7 @@ from ledgerworks.operators.store import materialize
 from ledgerworks.sources.tables import read_table
 
 WINDOW = 10
-#: Words by which each word of a near match may be off its place.
+#: Words by which each word of a near match may be off its place, as seen from one of its words.
 SLOP = 2
 #: Words of passages searched for at a time; further passages take further passes over the index.
 WORDS_PER_BLOCK = 500_000
@@ -88,17 +88,22 @@ def nearest(positions: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def occurrences(window: tuple[int, ...], lists: dict[int, np.ndarray], slop: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of a window and how far its words are off their places in all, from the rarest word on."""
+    """Starts of a window and how far its words are off their places in all.
+
+    From a start, one word at least is in its place and none is more than
+    ``slop`` off.  The rarest word only tells where to look: both it and any
+    other may be off, so they are up to twice as far from each other.
+    """
     order = sorted(range(len(window)), key=lambda i: len(lists[window[i]]))
     starts = lists[window[order[0]]] - order[0]
-    off = np.zeros(len(starts), np.int64)
     for i in order[1:]:
-        away = nearest(lists[window[i]], starts + i)
-        near = away <= slop
-        starts, off = starts[near], (off + away)[near]
+        starts = starts[nearest(lists[window[i]], starts + i) <= 2 * slop]
         if not len(starts):
-            break
-    return starts, off
+            return starts, starts
+    starts = np.unique(starts[:, None] + np.arange(-slop, slop + 1))
+    away = np.array([nearest(lists[word], starts + i) for i, word in enumerate(window)])
+    found = (away.max(axis=0) <= slop) & (away.min(axis=0) == 0)
+    return starts[found], away.sum(axis=0)[found]
 
 
 def search_segment(segment: dict, passages: Passages, gap: int, slop: int) -> list[tuple]:

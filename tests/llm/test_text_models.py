@@ -114,6 +114,15 @@ def test_visible_text_of_a_page():
         "A & b\n\none two\n\nthree\nfour\n\n- x\n- y\n  3. z\n\nname       n\nlong name  1\n\na  b\n\nend")
 
 
+def test_near_passages_do_not_depend_on_other_documents(spark, documents):
+    item = "a b c d e f g h i j"
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    for rarest in item.split():  # c is two words early and a two words late
+        others = [w for w in item.split() if w != rarest]
+        index = index_positions(documents(["c b a d e f g h i j", *others]).coalesce(1))
+        assert [tuple(r) for r in find_passages(index, items).collect()] == [(0, "1", 0, 10, False)], rarest
+
+
 def test_styles_hide_only_what_an_ordinary_screen_hides():
     page = """<style>@media print { nav, .menu {display:none} } @media (max-width: 600px) {.wide {display: none}}
       .ad {display: none} @media screen and (min-width: 600px) {.gone {visibility: hidden} .back {display: block}}</style>
