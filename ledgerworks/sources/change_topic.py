@@ -92,16 +92,24 @@ def row_change_schema(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField("payload", payload)])
 
 
+#: Field of the object that follows a text in :func:`only_object`.
+_MARK = "__end"
+
+
 def only_object(text: Column, schema: T.StructType) -> Column:
     """The one JSON object that ``text`` consists of; null for anything else.
 
-    A JSON parser stops at the end of the first value.  As the element of an
-    array the text has to end there, so trailing text, a second object and
-    truncated text all fail, and single quotes are not accepted.
+    A JSON parser stops at the end of the first value.  So the text is read as
+    the first element of an array whose second one holds a hash of the text.
+    Only a text that is one whole value leads to just these two: one that closes
+    the array early, or goes on with values of its own, can't end in its own
+    hash.  Single quotes and NaN are no JSON and not accepted either.
     """
-    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = T.ArrayType(T.StructType([*schema.fields, T.StructField(_MARK, T.LongType())]))
+    mark = F.xxhash64(text)
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(f', {{"{_MARK}": '), mark.cast("string"), F.lit("}]")), elements, options)
+    return F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[_MARK] == mark), F.get(found, F.lit(0)))
 
 
 def unwrap_row_change(raw: DataFrame, fields: list[tuple[str, T.DataType]]) -> DataFrame:

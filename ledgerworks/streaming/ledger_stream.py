@@ -16,11 +16,12 @@ landed topic files in tests; both carry the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.timestamps import parse_time, parse_wall_clock
 from ledgerworks.operators.cdc import DELETED, latest_events, live
+from ledgerworks.operators.keyed_table import merge_keyed, read_keyed
 from ledgerworks.plans.banking import load_dims
 from ledgerworks.sources import change_topic as ct
 from ledgerworks.session import fresh_path
@@ -131,6 +132,14 @@ def withdrawal_legs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return debit, credit
 
 
+def _same_withdrawal() -> Column:
+    return (
+        (F.col("dr_transaction_id") == F.col("cr_transaction_id"))
+        & (F.col("dr_time") >= F.col("cr_time") - F.expr(f"INTERVAL {MATCH_WINDOW_MINUTES} MINUTES"))
+        & (F.col("dr_time") <= F.col("cr_time") + F.expr(f"INTERVAL {MATCH_WINDOW_MINUTES} MINUTES"))
+    )
+
+
 def matched_withdrawals(raw: DataFrame) -> DataFrame:
     """Debit/credit pairs of one transaction within +/- 10 minutes (inclusive).
 
@@ -138,12 +147,44 @@ def matched_withdrawals(raw: DataFrame) -> DataFrame:
     state once a leg can no longer match.
     """
     debit, credit = withdrawal_legs(raw)
-    cond = (
-        (F.col("dr_transaction_id") == F.col("cr_transaction_id"))
-        & (F.col("dr_time") >= F.col("cr_time") - F.expr(f"INTERVAL {MATCH_WINDOW_MINUTES} MINUTES"))
-        & (F.col("dr_time") <= F.col("cr_time") + F.expr(f"INTERVAL {MATCH_WINDOW_MINUTES} MINUTES"))
+    return debit.join(credit, _same_withdrawal(), "inner")
+
+
+def unpaired_withdrawals(raw: DataFrame) -> DataFrame:
+    """Customer debits that found no cash credit, each reported once the watermark rules a partner out.
+
+    The outer join keeps a debit in its state until no credit within ten
+    minutes of it can be on time any more.
+    """
+    debit, credit = withdrawal_legs(raw)
+    return debit.join(credit, _same_withdrawal(), "left_outer").filter(F.col("cr_transaction_id").isNull()).select(
+        F.col("dr_transaction_id").alias("transaction_id"), F.col("dr_wall").cast("timestamp_ntz").alias("transaction_timestamp"),
+        "customer_account_id", "withdrawal_amount",
+    )
+
+
+def start_unpaired(raw: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None):
+    """Checkpointed append of :func:`unpaired_withdrawals`."""
+    w = (unpaired_withdrawals(raw).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+         .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})))
+    return w.start(table_path)
+
+
+def closed_hours(raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Cash totals per ATM and hour, each given out once, when the watermark has passed the hour."""
+    atms = dims["atms"].filter(F.col("cash_gl_account_id").isNotNull()).select(F.col("cash_gl_account_id").alias("atm_account_id"), "atm_id")
+    hours = matched_withdrawals(raw).join(atms, "atm_account_id", "left").groupBy(F.window("dr_time", "1 hour"), "atm_id").agg(
+        F.count(F.lit(1)).alias("withdrawal_count"), F.sum("withdrawal_amount").alias("withdrawal_total")
     )
-    return debit.join(credit, cond, "inner")
+    ends = [F.col(f"window.{end}").cast("timestamp_ntz").alias(f"window_{end}") for end in ("start", "end")]
+    return hours.select("atm_id", *ends, "withdrawal_count", "withdrawal_total")
+
+
+def start_closed_hours(raw: DataFrame, dims: dict[str, DataFrame], table_path: str, checkpoint: str, trigger: dict | None = None):
+    """Checkpointed append of :func:`closed_hours`; a restart neither repeats nor changes an hour."""
+    w = (closed_hours(raw, dims).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+         .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})))
+    return w.start(table_path)
 
 
 def enrich_withdrawals(pairs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -286,34 +327,32 @@ def dropped_pairs(all_pairs: DataFrame, streamed: DataFrame) -> DataFrame:
 EVENT_ORDER = ["broker_timestamp", "partition", "offset"]
 
 
-def start_change_apply(raw: DataFrame, changes, key: str, columns: list[str], events_path: str,
+def start_change_apply(raw: DataFrame, changes, key: str, columns: list[str], table_path: str,
                        checkpoint: str, trigger: dict | None = None):
-    """Append typed change events to the table behind a current-state view.
+    """Keep the current state of every key in the keyed table at ``table_path``.
 
-    ``changes`` turns raw records into typed events.  The checkpointed file
-    sink appends each event once, so a batch costs its own size and readers
-    see whole batches only.  :func:`read_current` picks the last event of each
-    key, so the outcome does not depend on how records are cut into batches,
-    and an old event that arrives late cannot bring back a deleted key.
+    ``changes`` turns raw records into typed events.  A batch leaves one event
+    for each of its keys and rewrites only the buckets that hold them.  The last
+    event by broker time, partition and offset stays, deletes included, so a
+    batch that is replayed changes nothing, and an old event that arrives late
+    can't bring back a deleted key.
     """
-    events = changes(raw).filter(F.col(key).isNotNull()).select(*columns, DELETED, *EVENT_ORDER)
-    w = (events.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-         .trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL})))
-    return w.start(events_path)
-
 
-def read_current(events: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Live rows of the events that :func:`start_change_apply` has stored."""
-    return live(latest_events(events, [key], EVENT_ORDER)).select(*columns)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        last = latest_events(changes(batch).filter(F.col(key).isNotNull()).select(*columns, DELETED, *EVENT_ORDER), [key], EVENT_ORDER)
+        last.persist()
+        try:
+            merge_keyed(batch.sparkSession, table_path, last, [key], EVENT_ORDER)
+        finally:
+            last.unpersist()
 
+    w = raw.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": TRIGGER_INTERVAL}))
+    return w.start()
 
-def compact_changes(events: DataFrame, key: str, out_path: str) -> None:
-    """Write only the last event of each key, deletes included, as a new event table.
 
-    Run on a schedule so that reads need not go through every event ever
-    stored; later events can be read together with the compacted ones.
-    """
-    latest_events(events, [key], EVENT_ORDER).write.mode("errorifexists").parquet(out_path)
+def read_current(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
+    """Live rows of the table that :func:`start_change_apply` keeps."""
+    return live(read_keyed(spark, table_path)).select(*columns)
 
 
 # ---------------------------------------------------------------- runs to completion
@@ -359,6 +398,20 @@ def run_atm_stream_console_monitor(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(summaries)
 
 
+def run_atm_unpaired_withdrawal_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Withdrawal debits of the landed topic that no cash credit came for in time."""
+    out, chk = fresh_path(spark, "atm-unpaired"), fresh_path(spark, "atm-unpaired-chk")
+    run_until_caught_up(start_unpaired(file_stream(spark, _topic_glob(base)), out, chk, {"availableNow": True}))
+    return spark.read.parquet(out)
+
+
+def run_atm_closed_hours_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly cash totals of the landed topic for the hours that are over."""
+    out, chk = fresh_path(spark, "atm-hours"), fresh_path(spark, "atm-hours-chk")
+    run_until_caught_up(start_closed_hours(file_stream(spark, _topic_glob(base)), load_dims(spark, base), out, chk, {"availableNow": True}))
+    return spark.read.parquet(out)
+
+
 def run_atm_hourly_stream_totals(spark: SparkSession, base: str) -> DataFrame:
     mart = atm_withdrawal_stream(file_stream(spark, _topic_glob(base)), load_dims(spark, base))
     partials, chk = fresh_path(spark, "atm-hourly"), fresh_path(spark, "atm-hourly-chk")

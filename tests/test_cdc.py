@@ -71,7 +71,8 @@ def test_unwrap_row_change(spark):
 def test_only_one_whole_object_with_a_payload_is_decoded(spark):
     # Made-up values; only the first is a valid envelope.
     good = '{"schema": {}, "payload": {"LEDGER_ENTRY_ID": "E1"}}'
-    bad = [good + " tail", good + good, good + "," + good, good[:-5], good.replace('"', "'"), "[]", "7", "", '{"payload": 3}']
+    bad = [good + " tail", good + good, good + "," + good, good[:-5], good.replace('"', "'"), "[]", "7", "", '{"payload": 3}',
+           good + "]", good + "] tail", good + "}", good[:-2] + ', "AMOUNT": NaN}}', good[:-1] + ', "__end": 1}]', "null", good + ", null"]
     rows = [(None, v.encode(), ct.LEDGER_TOPIC, 0, i, None, 0) for i, v in enumerate([good, *bad])]
     raw = spark.createDataFrame(rows, ct.RAW_TOPIC_SCHEMA)
     decoded = ct.with_envelope(raw, ct.LEDGER_WIRE_FIELDS)

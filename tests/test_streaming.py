@@ -113,11 +113,7 @@ def test_streamed_change_apply_equals_batch_apply(spark, small, tmp_path, newest
     src = ls.file_stream(spark, f"{landing}/part*/*.parquet", max_files_per_trigger=1)
     ls.run_until_caught_up(ls.start_change_apply(src, cdc.ledger_changes, "ledger_entry_id",
                                                  cdc.LEDGER_CURRENT_COLUMNS, root, chk, {"availableNow": True}))
-    current = ls.read_current(spark.read.parquet(root), "ledger_entry_id", cdc.LEDGER_CURRENT_COLUMNS)
-    assert rows_of(current) == rows_of(cdc.current_ledger(raw))
-    ls.compact_changes(spark.read.parquet(root), "ledger_entry_id", str(tmp_path / "compact"))
-    compact = spark.read.parquet(str(tmp_path / "compact"))
-    assert rows_of(ls.read_current(compact, "ledger_entry_id", cdc.LEDGER_CURRENT_COLUMNS)) == rows_of(current)
+    assert rows_of(ls.read_current(spark, root, cdc.LEDGER_CURRENT_COLUMNS)) == rows_of(cdc.current_ledger(raw))
 
 
 def test_change_apply_restart_continues_from_its_checkpoint(spark, small, tmp_path):
@@ -137,5 +133,27 @@ def test_change_apply_restart_continues_from_its_checkpoint(spark, small, tmp_pa
         q.awaitTermination(0.5)
     q.stop()
     ls.run_until_caught_up(start({"availableNow": True}))
-    current = ls.read_current(spark.read.parquet(root), "ledger_entry_id", cdc.LEDGER_CURRENT_COLUMNS)
+    current = ls.read_current(spark, root, cdc.LEDGER_CURRENT_COLUMNS)
     assert rows_of(current) == rows_of(cdc.current_ledger(raw))
+
+
+def test_unpaired_debits_equal_a_batch_check(spark, small):
+    found = ls.run_atm_unpaired_withdrawal_stream(spark, small)
+    raw = read_table(spark, small, "ledger_topic")
+    debit, credit = ls.withdrawal_legs(raw)
+    alone = debit.join(credit, ls._same_withdrawal(), "left_anti")
+    newest = min(leg.agg(F.max(time)).first()[0] for leg, time in ((debit, "dr_time"), (credit, "cr_time")))
+    # A debit is over when the watermark, ten minutes behind the slower leg, has left its match window.
+    over = alone.filter(F.col("dr_time") < F.lit(newest) - F.expr("INTERVAL 21 MINUTES"))
+    ids = lambda df, c: sorted(r[0] for r in df.select(c).collect())
+    reported = ids(found, "transaction_id")
+    assert set(ids(over, "dr_transaction_id")) <= set(reported) and len(reported) > 0
+    assert not set(reported) - set(ids(alone, "dr_transaction_id"))
+
+
+def test_closed_hours_are_final(spark, small):
+    closed = {(r.atm_id, r.window_start): (r.window_end, r.withdrawal_count, round(r.withdrawal_total, 2)) for r in ls.run_atm_closed_hours_stream(spark, small).collect()}
+    totals = {(r.atm_id, r.window_start): (r.window_end, r.withdrawal_count, round(r.withdrawal_total, 2)) for r in ls.run_atm_hourly_stream_totals(spark, small).collect()}
+    assert closed and closed.items() <= totals.items()
+    last = max(start for _, start in closed)
+    assert all(key in closed for key in totals if key[1] <= last)
