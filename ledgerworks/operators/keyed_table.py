@@ -13,37 +13,62 @@ what a row never had is null.
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerworks.operators.dedup import keep_latest
-from ledgerworks.operators.store import append, stored_or_empty
+from ledgerworks.operators.store import append, exists
 
-BUCKETS = 64
 BUCKET = "__bucket"
-LOADS = T.StructType([T.StructField("load", T.LongType()), T.StructField("bucket", T.IntegerType()), T.StructField("buckets", T.IntegerType()), T.StructField("folder", T.StringType())])
+#: A table is dealt over so many buckets that its first load puts about this many rows in each.
+ROWS_PER_BUCKET = 2_000_000
+LEAST_BUCKETS = 16
+
+LOADS = T.StructType([
+    T.StructField("load", T.LongType()), T.StructField("bucket", T.IntegerType()), T.StructField("buckets", T.IntegerType()),
+    T.StructField("folder", T.StringType()), T.StructField("columns", T.StringType()),
+])
 
 _WIDER = {("bigint", "double"): "double", ("int", "bigint"): "bigint", ("int", "double"): "double", ("float", "double"): "double"}
 
 
-def _newest(spark: SparkSession, path: str) -> tuple[int, int | None, dict[int, str]]:
-    """Number of the last load, of the table's buckets, and the folder of each bucket's newest load."""
-    newest = F.max_by(F.struct("load", "buckets", "folder"), "load").alias("newest")
-    loads = stored_or_empty(spark, f"{path}/loads", LOADS).groupBy("bucket").agg(newest).select("bucket", "newest.*").collect()
-    return max((r["load"] for r in loads), default=0), (loads[0]["buckets"] if loads else None), {r["bucket"]: r["folder"] for r in loads}
+@dataclass
+class _State:
+    """What the recorded loads of a table add up to."""
+
+    last: int = 0
+    buckets: int | None = None
+    schema: T.StructType = field(default_factory=T.StructType)
+    folders: dict[int, str] = field(default_factory=dict)
+
+
+def _state(spark: SparkSession, path: str) -> _State:
+    if not exists(spark, f"{path}/loads"):
+        return _State()
+    newest = F.max_by(F.struct(*LOADS.names), "load").alias("newest")
+    rows = spark.read.schema(LOADS).parquet(f"{path}/loads").groupBy("bucket").agg(newest).select("newest.*").collect()
+    last = max(rows, key=lambda r: r["load"])
+    return _State(last["load"], last["buckets"], T.StructType.fromJson(json.loads(last["columns"])), {r["bucket"]: r["folder"] for r in rows})
+
+
+def _read(spark: SparkSession, path: str, state: _State, buckets: list[int] | None = None) -> DataFrame:
+    chosen = sorted(state.folders if buckets is None else buckets)
+    return spark.read.schema(state.schema).parquet(*[f"{path}/{state.folders[b]}/{BUCKET}={b}" for b in chosen])
 
 
-def _read(spark: SparkSession, path: str, newest: dict[int, str]) -> DataFrame:
-    folders = [f"{path}/{folder}/{BUCKET}={bucket}" for bucket, folder in sorted(newest.items())]
-    return spark.read.option("mergeSchema", "true").parquet(*folders)
+def is_keyed(spark: SparkSession, path: str) -> bool:
+    """Whether a keyed table was loaded at ``path``."""
+    return exists(spark, f"{path}/loads")
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the keyed table at ``path``, which must have been loaded before."""
-    return _read(spark, path, _newest(spark, path)[2])
+    return _read(spark, path, _state(spark, path))
 
 
 def _common_type(one: str, other: str) -> str:
@@ -56,7 +81,7 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
 
 
 def merge_keyed(
-    spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order: list[str] | None = None, buckets: int = BUCKETS
+    spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order: list[str] | None = None, buckets: int | None = None
 ) -> list[int]:
     """Replace or add the rows of ``batch`` in the keyed table at ``path``; returns the buckets that were rewritten.
 
@@ -65,35 +90,37 @@ def merge_keyed(
 
     ``batch`` holds at most one row per key and is read twice; keys are compared
     null-safe and keep their type.  The first load makes the table, with
-    ``buckets`` buckets.  A column whose values no longer fit its type gets a
-    wider one, for which the whole table is rewritten once.  An empty batch
-    changes nothing.
+    ``buckets`` buckets if given.  A column whose values no longer fit its type
+    gets a wider one, for which the whole table is rewritten once.  An empty
+    batch changes nothing.  One load at a time may write to a table.
     """
-    last, made_with, newest = _newest(spark, path)
-    batch = batch.withColumn(BUCKET, bucket_of(keys, made_with or buckets))
+    state = _state(spark, path)
+    buckets = state.buckets or buckets or max(LEAST_BUCKETS, -(-batch.count() // ROWS_PER_BUCKET))
+    batch = batch.withColumn(BUCKET, bucket_of(keys, buckets))
     touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
     if not touched:
         return []
-    merged = batch
-    if newest:
-        stored = dict(_read(spark, path, newest).dtypes)
-        new = dict(batch.dtypes)
-        types = {c: _common_type(stored[c], new[c]) for c in stored if c in new}
-        if any(types[c] != stored[c] for c in types):
-            touched = sorted({*touched, *newest})
-        old = {b: newest[b] for b in touched if b in newest}
-        batch = merged = batch.withColumns({c: F.col(c).cast(t) for c, t in types.items() if t != new[c]})
-        if old:
-            rows = _read(spark, path, old)
-            rows = rows.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in rows.columns and t != stored[c]}).withColumn(BUCKET, bucket_of(keys, made_with))
-            if order:
-                merged = keep_latest(rows.unionByName(batch, allowMissingColumns=True), [BUCKET, *keys], order)
-            else:
-                same = [rows[k].eqNullSafe(batch[k]) for k in keys]
-                kept = rows.join(batch.select(BUCKET, *keys), [rows[BUCKET] == batch[BUCKET], *same], "left_anti")
-                merged = kept.unionByName(batch, allowMissingColumns=True)
-    folder = f"rows/{last + 1}-{uuid.uuid4().hex[:12]}"
-    merged.repartition(BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(f"{path}/{folder}")
-    loaded = [(last + 1, b, made_with or buckets, folder) for b in touched]
+    stored, new = {f.name: f.dataType.simpleString() for f in state.schema}, dict(batch.dtypes)
+    types = {c: _common_type(t, new[c]) for c, t in stored.items() if c in new}
+    wider = {c: t for c, t in types.items() if t != stored[c]}
+    if wider:
+        touched = sorted({*touched, *state.folders})
+    merged = batch = batch.withColumns({c: F.col(c).cast(t) for c, t in types.items() if t != new[c]})
+    old = [b for b in touched if b in state.folders]
+    if old:
+        rows = _read(spark, path, state, old)
+        rows = rows.withColumns({c: F.col(c).cast(t) for c, t in wider.items()}).withColumn(BUCKET, bucket_of(keys, buckets))
+        if order:
+            merged = keep_latest(rows.unionByName(batch, allowMissingColumns=True), [BUCKET, *keys], order)
+        else:
+            same = [rows[k].eqNullSafe(batch[k]) for k in keys]
+            kept = rows.join(batch.select(BUCKET, *keys), [rows[BUCKET] == batch[BUCKET], *same], "left_anti")
+            merged = kept.unionByName(batch, allowMissingColumns=True)
+    folder = f"rows/{state.last + 1}-{uuid.uuid4().hex[:12]}"
+    # Rebalancing gathers small buckets in one task and splits large ones.
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(f"{path}/{folder}")
+    columns = {f.name: f.dataType for f in [*state.schema, *merged.schema] if f.name != BUCKET}
+    schema = T.StructType([T.StructField(name, kind) for name, kind in columns.items()]).json()
+    loaded = [(state.last + 1, b, buckets, folder, schema) for b in touched]
     append(spark.createDataFrame(loaded, LOADS).coalesce(1), f"{path}/loads")
     return touched

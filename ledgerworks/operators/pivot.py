@@ -37,11 +37,3 @@ def date_buckets(date_col: str, bins: list[tuple[str, dt.date, dt.date]], suffix
     c = F.col(date_col)
     return [(f"{label}{suffix}", (c >= F.lit(lo)) & (c < F.lit(hi))) for label, lo, hi in bins]
 
-
-def value_map(df: DataFrame, group_keys: list[str], name: str, value: str, result: str) -> DataFrame:
-    """One row per group with a map from ``name`` to ``value``, for any number of names.
-
-    ``name`` must be unique in its group and not null.
-    """
-    entries = F.collect_list(F.struct(name, value))
-    return df.groupBy(*group_keys).agg(F.map_from_entries(F.array_sort(entries)).alias(result))

@@ -15,6 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerworks.operators.store import append, stored_or_empty
 
 _BUCKET = "__key_bucket"
 _OFFSET = "__bucket_offset"
@@ -72,3 +75,22 @@ def dense_key(
         .withColumn(key_name, (F.col(_OFFSET) + F.row_number().over(w)).cast("bigint"))
         .drop(_BUCKET, _OFFSET)
     )
+
+
+def extend_key_map(source: DataFrame, path: str, key: str, surrogate: str, load: int) -> DataFrame:
+    """Number the keys of ``source`` that the stored map at ``path`` lacks, and return the map.
+
+    Numbers once given stay, also those of keys that ``source`` no longer has.
+    New keys go on from the greatest number in ascending order, without gaps;
+    ``first_load`` tells which load brought them.  Only new keys are written, so
+    loading the same source again changes nothing.  ``key`` must be numeric; null
+    keys get no number.
+    """
+    spark = source.sparkSession
+    schema = T.StructType([source.schema[key], T.StructField(surrogate, T.LongType()), T.StructField("first_load", T.IntegerType())])
+    known = stored_or_empty(spark, path, schema)
+    last = known.agg(F.max(surrogate)).first()[0] or 0
+    new = source.select(key).filter(F.col(key).isNotNull()).distinct().join(known, key, "left_anti")
+    numbered = dense_key(new, key, surrogate).select(key, (F.col(surrogate) + last).alias(surrogate), F.lit(load).alias("first_load"))
+    append(numbered, path)
+    return spark.read.parquet(path)

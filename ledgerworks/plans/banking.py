@@ -28,7 +28,8 @@ from pyspark.sql.window import Window
 from ledgerworks.functions.timestamps import lit_like, micros_between
 from ledgerworks.operators import quality
 from ledgerworks.operators.dedup import keep_latest
-from ledgerworks.operators.incremental import EPOCH, high_water_mark, replace_keys, upsert
+from ledgerworks.operators.incremental import EPOCH, high_water_mark, replace_keys
+from ledgerworks.operators.keyed_table import is_keyed, merge_keyed, read_keyed
 from ledgerworks.operators.staging import lower_case_spec, stage
 from ledgerworks.operators.store import materialize, publish_view
 from ledgerworks.sources.tables import read_table
@@ -116,6 +117,16 @@ TRANSACTION_TYPE_SPEC = [
     ("last_updated_date", "last_updated_date", TS),
 ]
 
+GL_ACCOUNT_SPEC = [
+    ("gl_code", "gl_code", "string"),
+    ("gl_name", "gl_name", "string"),
+    ("account_type", "account_type", "string"),
+    ("parent_gl_code", "parent_gl_code", "string"),
+    ("is_active", "is_active", "boolean"),
+    ("created_date", "created_date", TS),
+    ("last_updated_date", "last_updated_date", TS),
+]
+
 # Leg selectors of an ATM withdrawal: (entry type, transaction type, system).
 ATM_CHANNEL = "100"
 WITHDRAWAL_DEBIT = ("DR", "001", "200")
@@ -193,17 +204,21 @@ def silver_ledger(staged: DataFrame, columns: list[str] | None = None) -> DataFr
     return keep_latest(keyed, ["ledger_entry_id"], SILVER_ORDER)
 
 
-def merge_silver(target: DataFrame, staged: DataFrame) -> DataFrame:
-    """Incremental silver: rows at or above the target's high-water mark.
+def merge_silver(staged: DataFrame, path: str) -> DataFrame:
+    """Merge new staged rows into the silver ledger at ``path``, a keyed table, and return it.
 
-    The mark is the target's greatest ``transaction_timestamp`` (1900-01-01
-    when empty).  Inclusive, so rows equal to the mark are not lost; the
-    batch is deduplicated and merged by ``ledger_entry_id``.  Versions whose
-    time moved below the mark are not seen, exactly like the scheduled job.
+    New are rows at or above the stored table's greatest ``transaction_timestamp``;
+    inclusive, so rows equal to the mark are not lost.  The batch is deduplicated
+    and merged by ``ledger_entry_id``, which rewrites only the buckets it touches.
+    Versions whose time moved below the mark are not seen, exactly like the
+    scheduled job.  The first call loads everything.
     """
-    mark = high_water_mark(target, "transaction_timestamp", EPOCH)
-    batch = staged.filter(F.col("transaction_timestamp") >= lit_like(staged, "transaction_timestamp", mark))
-    return upsert(target, silver_ledger(batch), ["ledger_entry_id"])
+    spark = staged.sparkSession
+    if is_keyed(spark, path):
+        mark = high_water_mark(read_keyed(spark, path), "transaction_timestamp", EPOCH)
+        staged = staged.filter(F.col("transaction_timestamp") >= lit_like(staged, "transaction_timestamp", mark))
+    merge_keyed(spark, path, silver_ledger(staged), ["ledger_entry_id"])
+    return read_keyed(spark, path)
 
 
 def run_stage_financial_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -529,50 +544,53 @@ def write_atm_daily_cash_demand(spark: SparkSession, base: str, path: str) -> No
     run_atm_daily_cash_demand(spark, base).write.mode("errorifexists").partitionBy("txn_date").parquet(path)
 
 
-def gl_ancestors(code) -> F.Column:
-    """The GL code itself and every ancestor under the positional scheme.
+def gl_hierarchy_rollup(silver: DataFrame, chart: DataFrame) -> DataFrame:
+    """Debit, credit and net balance of every GL code with everything below it, along the stored parents.
 
-    In a positional chart of accounts a parent code zeroes the last
-    significant digit: ``101100 -> 101000 -> 100000``.  Returned as an
-    array (self first, root last) of distinct codes.
+    Ledger rows are summed per own code first, so only code totals are rolled
+    up.  ``level`` counts the accounts from the top of the hierarchy down to the
+    code.  Codes that the chart lacks stand alone at level 1.
     """
-    c = F.col(code) if isinstance(code, str) else code
-    n = F.length(c)
-    prefixes = F.sequence(F.lit(1), n)
-    # prefix k keeps the first k digits and pads with zeros back to full width.
-    padded = F.transform(prefixes, lambda k: F.rpad(F.substring(c, 1, k), n, F.lit("0")))
-    return F.array_distinct(F.reverse(padded))
-
-
-def gl_hierarchy_rollup(silver: DataFrame) -> DataFrame:
-    """Debit, credit and net balance of every GL code and all its ancestors.
+    def total(kind: str) -> Column:
+        amount = F.when(F.col("entry_type") == kind, F.col("amount").cast("decimal(28,2)"))
+        return F.coalesce(F.sum(amount), F.lit(0))
 
-    Each ledger row is first summed per own GL code (partial aggregation),
-    then every per-code total is fanned out to its ancestors (at most one
-    row per digit of the code) and summed again.  ``level`` is the number of
-    significant leading digits of the rolled-up code.
-    """
-    et = F.col("entry_type")
-    amt = F.col("amount").cast("decimal(28,2)")
-    own = silver.filter(F.col("gl_account_code").isNotNull()).groupBy("gl_account_code").agg(
-        F.count(F.lit(1)).alias("entry_count"),
-        F.coalesce(F.sum(F.when(et == "DR", amt)), F.lit(0)).alias("debit_total"),
-        F.coalesce(F.sum(F.when(et == "CR", amt)), F.lit(0)).alias("credit_total"),
-    )
-    fanned = own.select(F.explode(gl_ancestors("gl_account_code")).alias("gl_code"), "entry_count",
-                        "debit_total", "credit_total")
-    rolled = fanned.groupBy("gl_code").agg(
+    own = silver.filter(F.col("gl_account_code").isNotNull()).groupBy(F.col("gl_account_code").alias("gl_code")).agg(
+        F.count(F.lit(1)).alias("entry_count"), total("DR").alias("debit_total"), total("CR").alias("credit_total"))
+    own = materialize(own, "gl-code-totals")
+    codes = chart.select("gl_code", "parent_gl_code").join(own.select("gl_code"), "gl_code", "full_outer")
+    above = accounts_above(materialize(codes, "gl-codes"))
+    levels = above.groupBy("gl_code").agg(F.count(F.lit(1)).cast("int").alias("level"))
+    rolled = own.join(above, "gl_code").groupBy(F.col("above").alias("gl_code")).agg(
         F.sum("entry_count").cast("bigint").alias("entry_count"),
         F.sum("debit_total").cast("decimal(28,2)").alias("debit_total"),
         F.sum("credit_total").cast("decimal(28,2)").alias("credit_total"),
     )
-    level = F.length(F.regexp_replace(F.col("gl_code"), "0+$", ""))
-    return rolled.select(
-        "gl_code", level.alias("level"), "entry_count", "debit_total", "credit_total",
+    return rolled.join(levels, "gl_code", "left").select(
+        "gl_code", F.coalesce("level", F.lit(1)).alias("level"), "entry_count", "debit_total", "credit_total",
         (F.col("debit_total") - F.col("credit_total")).cast("decimal(28,2)").alias("net_balance"),
     )
 
 
+def account_master(accounts: DataFrame, silver: DataFrame, chart: DataFrame) -> DataFrame:
+    """Every account known to the account table or the ledger, with its owner, currency and general-ledger account.
+
+    Currency and general-ledger account are those of most of its entries (ties:
+    the smallest).  The bank owes what stands on liability accounts, so those
+    belong to customers; all others are the bank's own.
+    """
+    booked = silver.groupBy("account_id").agg(
+        F.mode("currency_code", True).alias("currency_code"), F.mode("gl_account_code", True).alias("gl_code"),
+        F.min("transaction_timestamp").alias("first_entry"), F.max("transaction_timestamp").alias("last_entry"),
+    )
+    codes = stage(chart, GL_ACCOUNT_SPEC).select("gl_code", "gl_name", F.col("account_type").alias("gl_account_type"))
+    owner = F.when(F.col("gl_account_type") == "Liability", "customer").when(F.col("gl_account_type").isNotNull(), "bank")
+    return booked.join(accounts, "account_id", "full_outer").join(codes, "gl_code", "left").select(
+        "account_id", "account_number", "account_status", owner.alias("owner_type"), "currency_code", F.col("gl_code").alias("gl_account_code"),
+        "gl_name", "gl_account_type", "current_balance", "first_entry", "last_entry",
+    )
+
+
 MATCH_WINDOW_MINUTES = 10
 
 
@@ -612,7 +630,8 @@ def run_atm_unmatched_withdrawals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_gl_hierarchy_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return gl_hierarchy_rollup(run_silver_ledger(spark, base, ["gl_account_code", "entry_type", "amount"]))
+    silver = run_silver_ledger(spark, base, ["gl_account_code", "entry_type", "amount"])
+    return gl_hierarchy_rollup(silver, read_table(spark, base, "ref_gl_accounts"))
 
 
 # ---------------------------------------------------------------- reference SQL

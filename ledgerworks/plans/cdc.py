@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerworks.functions.timestamps import parse_wall_clock
 from ledgerworks.operators.cdc import apply_changes, latest_events, live
-from ledgerworks.plans.banking import run_silver_ledger
+from ledgerworks.operators.sequences import missing_ranges
+from ledgerworks.plans.banking import account_master, run_silver_ledger
 from ledgerworks.session import fresh_path
 from ledgerworks.sources import change_topic as ct
 from ledgerworks.sources.tables import read_table
@@ -143,6 +144,11 @@ def read_topic(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ledger_topic")
 
 
+def run_topic_offset_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Offset ranges of each topic and partition that never arrived; every record counts, whatever its value."""
+    return missing_ranges(read_topic(spark, base), ["topic", "partition"], "offset", "timestamp")
+
+
 def run_ledger_cdc_apply(spark: SparkSession, base: str) -> DataFrame:
     return current_ledger(read_topic(spark, base))
 
@@ -151,6 +157,12 @@ def run_accounts_cdc_apply(spark: SparkSession, base: str) -> DataFrame:
     return current_accounts(read_topic(spark, base))
 
 
+def run_account_master(spark: SparkSession, base: str) -> DataFrame:
+    """Account master from the accounts topic, the silver ledger and the chart of accounts."""
+    silver = run_silver_ledger(spark, base, ["account_id", "currency_code", "gl_account_code", "transaction_timestamp"])
+    return account_master(current_accounts(read_topic(spark, base)), silver, read_table(spark, base, "ref_gl_accounts"))
+
+
 def run_cdc_topic_routing(spark: SparkSession, base: str, write_to: str | None = None) -> DataFrame:
     """Write each mapped table under ``write_to`` (by default a new folder) and report its rows."""
     return routing_report(read_topic(spark, base), write_to or fresh_path(spark, "routed"))
@@ -243,3 +255,10 @@ FROM ledger_topic
 WHERE value IS NOT NULL AND NOT COALESCE(
       CASE WHEN json_valid(decode(value)) THEN json_type(decode(value), '$.payload') = 'OBJECT' END, false)
 """
+
+TOPIC_OFFSET_GAPS_SQL = """
+SELECT topic, "partition", before + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - before - 1 AS missing, seen_before, seen_after
+FROM (SELECT topic, "partition", "offset", "timestamp" AS seen_after, lag("offset") OVER w AS before, lag("timestamp") OVER w AS seen_before
+      FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM ledger_topic) WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+WHERE "offset" - before > 1
+"""

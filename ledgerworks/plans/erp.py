@@ -9,9 +9,9 @@ Loads
 
 Reports
     Month pivots of quantities sold/received, per-item price picks (current
-    selling rate, buying cost, standard retail rate), last sale dates, the
-    item details report and the dead-stock report, plus customer sales per
-    month and a total-order page export.
+    selling rate, buying cost, standard retail rate), the price valid at each
+    sale, last sale dates, customer sales per month and a total-order page
+    export.  Reports on the item master are in :mod:`ledgerworks.plans.items`.
 """
 
 from __future__ import annotations
@@ -22,16 +22,18 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerworks.functions.calendar import calendar_month_bins, stepped30_month_bins, unique_names
 from ledgerworks.operators.audit import audit_row
 from ledgerworks.operators.dedup import keep_first, keep_latest, validity_priority
-from ledgerworks.operators.incremental import full_refresh, rolling_window, upsert
-from ledgerworks.operators.pivot import date_buckets, pivot_sum, value_map
+from ledgerworks.operators.incremental import full_refresh, rolling_window
+from ledgerworks.operators.keyed_table import merge_keyed, read_keyed
+from ledgerworks.operators.pivot import date_buckets, pivot_sum
 from ledgerworks.operators.store import append, publish_view, switch_table
 from ledgerworks.operators.surrogate import key_bucket
+from ledgerworks.operators.validity import valid_on_each_day
 from ledgerworks.sources.tables import read_table
 
 # Line warehouse left out of the sales and receipt reports (exact compare).
@@ -78,41 +80,24 @@ LOADS_BY_SOURCE = {load.source: load for load in ERP_LOADS}
 
 # ---------------------------------------------------------------- loads
 
-def window_upsert(target: DataFrame, source: DataFrame, as_of: dt.date, load: ErpLoad,
-                  days: int = LOOKBACK_DAYS) -> tuple[DataFrame, DataFrame]:
-    """Rolling-window extract merged into the target by key.
-
-    Returns ``(new_target, window_rows)``.  A name repeated in the window
-    keeps its latest ``modified`` row.  Idempotent: loading the same window
-    again yields the same target.
-    """
-    window = rolling_window(source, as_of, days, load.created, load.modified)
-    batch = keep_latest(window, [load.key], [load.modified])
-    return upsert(target, batch.select(*target.columns), [load.key]), window
-
-
 def yesterday_rows(target: DataFrame, as_of: dt.date, load: ErpLoad) -> DataFrame:
     """Target rows created on the day before ``as_of``."""
     return target.filter(F.to_date(load.created) == F.lit(as_of - dt.timedelta(days=1)))
 
 
-def run_window_load(spark: SparkSession, target: DataFrame, source: DataFrame, as_of: dt.date,
-                    load: ErpLoad, target_path: str) -> DataFrame:
-    """Load one window, write the new target version, return its audit row.
+def run_window_load(spark: SparkSession, source: DataFrame, as_of: dt.date, load: ErpLoad, table_path: str,
+                    days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Merge the rows created or modified in the window into the keyed table at ``table_path``; return the audit row.
 
-    Rows processed is the window's row count; rows created yesterday are
-    counted on the written target.
+    A key repeated in the window keeps its latest ``modified`` row.  Loading the
+    same window again changes nothing.  Rows processed are counted while the
+    window is read; rows created yesterday are counted in the loaded table.
     """
-    start = dt.datetime.now()
-    new_target, window = window_upsert(target, source, as_of, load)
-    new_target.write.mode("errorifexists").parquet(target_path)
-    written = spark.read.parquet(target_path)
-    # Both counts in one job: one marker row per window row and per row created yesterday.
-    marks = window.select(F.lit("processed").alias("count_of")).unionByName(
-        yesterday_rows(written, as_of, load).select(F.lit("last_day").alias("count_of")))
-    counts = {r["count_of"]: r["count"] for r in marks.groupBy("count_of").count().collect()}
-    processed = counts.get("processed", 0)
-    last_day = counts.get("last_day", 0) if processed else 0
+    start, seen = dt.datetime.now(), Observation()
+    window = rolling_window(source, as_of, days, load.created, load.modified).observe(seen, F.count(F.lit(1)).alias("rows"))
+    merge_keyed(spark, table_path, keep_latest(window, [load.key], [load.modified]), [load.key])
+    processed = seen.get["rows"]
+    last_day = yesterday_rows(read_keyed(spark, table_path), as_of, load).count() if processed else 0
     return audit_row(spark, load.target, start, dt.datetime.now(), processed, last_day)
 
 
@@ -138,16 +123,16 @@ def run_full_refresh(spark: SparkSession, target: DataFrame, source: DataFrame,
     return result, audit_row(spark, audit_name or load.target, start, dt.datetime.now(), processed, processed)
 
 
-def replicate(spark: SparkSession, source_base: str, warehouse: dict[str, DataFrame], out_base: str,
-              as_of: dt.date, loads: list[ErpLoad] = ERP_LOADS, version: str = "v1",
+def replicate(spark: SparkSession, source_base: str, previous: dict[str, DataFrame], out_base: str,
+              as_of: dt.date, loads: list[ErpLoad], version: str = "v1",
               parallel_loads: int = 4, tracking_path: str | None = None) -> DataFrame:
-    """Run the configured load of every ERP table given in ``warehouse``.
+    """Run each of ``loads``: configured copies of ERP tables into the warehouse at ``out_base``.
 
-    ``warehouse`` maps a source table name to its current warehouse copy
-    (an empty frame with the source columns for a first load).  Each new
-    copy is written to ``<out_base>/<target>/<version>``; the result is the
-    audit rows of all loads, which are also appended to the table at
-    ``tracking_path`` if that is given.
+    Windows are merged into the keyed table ``<out_base>/<target>``.  A full
+    refresh writes a new copy to ``<out_base>/<target>/<version>``; ``previous``
+    maps its source name to the copy that stays if the source is empty.  The
+    result is the audit rows of all loads, which are also appended to the table
+    at ``tracking_path`` if that is given.
 
     The loads touch disjoint tables, so up to ``parallel_loads`` of them are
     submitted at once from driver threads; the scheduler interleaves their
@@ -156,15 +141,13 @@ def replicate(spark: SparkSession, source_base: str, warehouse: dict[str, DataFr
     """
     def run(load: ErpLoad) -> DataFrame:
         source = read_table(spark, source_base, load.source)
-        target = warehouse[load.source]
-        path = f"{out_base.rstrip('/')}/{load.target}/{version}"
+        path = f"{out_base.rstrip('/')}/{load.target}"
         if load.kind == "window":
-            return run_window_load(spark, target, source, as_of, load, path)
-        return run_full_refresh(spark, target, source, load, path)[1]
+            return run_window_load(spark, source, as_of, load, path)
+        return run_full_refresh(spark, previous[load.source], source, load, f"{path}/{version}")[1]
 
-    todo = [load for load in loads if load.source in warehouse]
     with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
-        audits = list(pool.map(run, todo))
+        audits = list(pool.map(run, loads))
     out = audits[0]
     for a in audits[1:]:
         out = out.unionByName(a)
@@ -283,81 +266,21 @@ def run_standard_selling_rate(spark: SparkSession, base: str) -> DataFrame:
     return standard_selling_rates(read_table(spark, base, "item_price"))
 
 
-# ---------------------------------------------------------------- item reports
-
-def item_master(lines: DataFrame) -> DataFrame:
-    """Item attributes from invoice lines: latest name and group, first seen date."""
-    latest = keep_latest(lines.select("item_code", "item_name", "item_group", "modified", "name"),
-                         ["item_code"], ["modified", "name"])
-    first_seen = lines.groupBy("item_code").agg(F.to_date(F.min("creation")).alias("created_date"))
-    return latest.select("item_code", "item_name", "item_group").join(first_seen, "item_code")
+def priced_lines(lines: DataFrame, headers: DataFrame, prices: DataFrame) -> DataFrame:
+    """Lines of submitted invoices beside the selling price valid on the day they were posted.
 
-
-def item_details_report(items: DataFrame, last_receive: DataFrame, last_sale: DataFrame,
-                        selling: DataFrame, cost: DataFrame, standard: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Item master with suppliers, last receive/sale dates, rates and a receive/sale class.
-
-    The class is 'No Receive, No Sale' when neither date exists, 'have sale'
-    when a sale exists, and null when the item was received but never sold.
+    The price is chosen as in :func:`selling_rates`, for the posting date of each
+    line; lines of an item without selling price have none.
     """
-    out = (
-        items.join(last_receive.select("item_code", "last_receive_date"), "item_code", "left")
-        .join(last_sale.select("item_code", "last_sales_date"), "item_code", "left")
-        .join(selling.select("item_code", "selling_rate"), "item_code", "left")
-        .join(cost.select("item_code", "item_cost"), "item_code", "left")
-        .join(standard.select("item_code", "standard_selling_rate"), "item_code", "left")
-        .join(suppliers.select("item_code", "supplier", "supplier_part_no", "default_supplier"), "item_code", "left")
-    )
-    cls = (
-        F.when(F.col("last_receive_date").isNull() & F.col("last_sales_date").isNull(), "No Receive, No Sale")
-        .when(F.col("last_sales_date").isNotNull(), "have sale")
-    )
-    return out.select(
-        "item_code", cls.alias("receive_sale_class"), "created_date", "last_receive_date", "last_sales_date",
-        "item_name", "item_group", "item_cost", "selling_rate", "standard_selling_rate",
-        "supplier", "supplier_part_no", "default_supplier",
-    )
-
+    posted = headers.filter(F.col("docstatus") == 1).select(F.col("name").alias("parent"), "posting_date")
+    sold = lines.select("name", "parent", "item_code", "rate").join(posted, "parent").select("name", "parent", "item_code", "posting_date", "rate")
+    taken = {"price_list_rate": "selling_rate", "name": "price_name"}
+    out = valid_on_each_day(prices.filter(F.col("selling") == 1), sold, "item_code", "posting_date", ["modified", "name"], taken)
+    return out.withColumn("rate_difference", F.col("rate") - F.col("selling_rate"))
 
-def stock_by_warehouse(lines: DataFrame) -> DataFrame:
-    """Latest reported stock (``actual_qty``) per item and warehouse."""
-    snap = lines.filter(F.col("warehouse").isNotNull() & F.col("actual_qty").isNotNull())
-    return keep_latest(snap.select("item_code", "warehouse", "actual_qty", "modified", "name"),
-                       ["item_code", "warehouse"], ["modified", "name"])
 
-
-def stock_pivot(stock: DataFrame) -> DataFrame:
-    """One row per item with its stock in every warehouse as a map."""
-    return value_map(stock, ["item_code"], "warehouse", "actual_qty", "stock_by_warehouse")
-
-
-def item_suppliers(items: DataFrame, links: DataFrame) -> DataFrame:
-    """Per item the first listed supplier, its part number, and the item's default supplier."""
-    listed = keep_first(links, ["parent"], [F.col("idx").asc_nulls_last(), F.col("name").asc()]).select(
-        F.col("parent").alias("item_code"), "supplier", "supplier_part_no")
-    defaults = items.select("item_code", "default_supplier").filter(F.col("item_code").isNotNull())
-    return defaults.join(listed, "item_code", "full_outer")
-
-
-def discover_columns(df: DataFrame, exclude: list[str]) -> list[str]:
-    """Column names of ``df`` in order, minus ``exclude`` (catalog discovery)."""
-    return [c for c in df.columns if c not in exclude]
-
-
-def dead_stock_report(stock_pivot_df: DataFrame, details: DataFrame, sold: DataFrame) -> DataFrame:
-    """Stock pivot joined to item details and the last twelve months sold.
-
-    The stock and month columns are discovered from the inputs' columns, so
-    the report follows whatever warehouses and months those views hold.
-    """
-    stock_cols = discover_columns(stock_pivot_df, ["item_code"])
-    sales_cols = discover_columns(sold, ["item_code"])
-    detail_cols = ["receive_sale_class", "last_receive_date", "last_sales_date", "item_name", "item_group",
-                   "item_cost", "selling_rate", "standard_selling_rate"]
-    joined = stock_pivot_df.join(details.select("item_code", *detail_cols), "item_code", "left").join(
-        sold, "item_code", "left"
-    )
-    return joined.select("item_code", *detail_cols, *stock_cols, *sales_cols)
+def run_sales_price_check(spark: SparkSession, base: str) -> DataFrame:
+    return priced_lines(*[read_table(spark, base, name) for name in ("sales_invoice_item", "sales_invoice", "item_price")])
 
 
 # ---------------------------------------------------------------- invoices
@@ -466,6 +389,19 @@ SELECT item_code, price_list_rate AS standard_selling_rate, valid_from FROM (
   FROM item_price WHERE selling = 1 AND price_list = '{STANDARD_PRICE_LIST}') WHERE rn = 1
 """
 
+SALES_PRICE_CHECK_SQL = """
+WITH l AS (SELECT i.name, i.parent, i.item_code, h.posting_date, i.rate
+           FROM sales_invoice_item i JOIN sales_invoice h ON i.parent = h.name WHERE h.docstatus = 1),
+d AS (SELECT DISTINCT item_code, posting_date AS d FROM l),
+p AS (SELECT d.item_code, d.d, price_list_rate, name, row_number() OVER (PARTITION BY d.item_code, d.d ORDER BY
+        CASE WHEN valid_from <= d.d AND valid_upto >= d.d THEN 1 WHEN valid_from <= d.d OR valid_upto >= d.d THEN 2
+             WHEN valid_from IS NULL AND valid_upto IS NULL THEN 3 ELSE 4 END,
+        modified DESC NULLS LAST, name DESC NULLS LAST) AS rn
+      FROM d JOIN item_price ON d.item_code = item_price.item_code AND selling = 1)
+SELECT l.name, parent, l.item_code, posting_date, rate, price_list_rate AS selling_rate, p.name AS price_name, rate - price_list_rate AS rate_difference
+FROM l LEFT JOIN p ON l.item_code = p.item_code AND l.posting_date = p.d AND rn = 1
+"""
+
 INVOICE_CUSTOMER_MONTHLY_SALES_SQL = """
 SELECT customer, CAST(year(posting_date) AS INTEGER) AS posting_year,
        CAST(month(posting_date) AS INTEGER) AS posting_month, COUNT(*) AS invoice_count,

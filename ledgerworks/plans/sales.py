@@ -254,6 +254,33 @@ def run_sales_source_quality(spark: SparkSession, base: str) -> DataFrame:
     })
 
 
+def purchases(transactions: DataFrame) -> DataFrame:
+    """The newest version of each transaction."""
+    return keep_first(
+        transactions.select("transaction_id", "user_id", "transaction_timestamp", "revenue", "updated_at"), ["transaction_id"],
+        [F.col(c).desc_nulls_last() for c in ("updated_at", "revenue", "transaction_timestamp", "user_id")])
+
+
+def buyer_cohort_retention(transactions: DataFrame) -> DataFrame:
+    """Per month of first purchase and month after it: how many of its buyers bought, and for how much.
+
+    Purchases are summed per buyer and month first; a heavy buyer has one row a month from there on.
+    """
+    revenue = F.coalesce(F.sum(F.col("revenue").cast("decimal(18,2)")), F.lit(0)).cast("decimal(28,2)").alias("revenue")
+    months = purchases(transactions).groupBy("user_id", F.trunc("transaction_timestamp", "month").alias("month")).agg(revenue)
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cells = months.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("buyers"), revenue)
+    # Every buyer of a cohort bought in its month, so that cell counts the cohort.
+    first = F.first("buyers").over(Window.partitionBy("cohort_month").orderBy("months_since")).alias("cohort_buyers")
+    return cells.select("cohort_month", "months_since", first, "buyers", "revenue").select(
+        "cohort_month", "months_since", "cohort_buyers", "buyers", (F.col("buyers") / F.col("cohort_buyers")).alias("retention"), "revenue")
+
+
+def run_buyer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return buyer_cohort_retention(read_table(spark, base, "sales_transactions"))
+
+
 def last_touch_revenue(transactions: DataFrame, events: DataFrame) -> DataFrame:
     """Monthly purchases and revenue per channel of the buyer's latest event before each purchase.
 
@@ -261,9 +288,7 @@ def last_touch_revenue(transactions: DataFrame, events: DataFrame) -> DataFrame:
     read day by day, with the last event of all earlier days carried over, so
     a heavy buyer is spread over as many tasks as there are days.
     """
-    bought = keep_first(
-        transactions.select("transaction_id", "user_id", "transaction_timestamp", "revenue", "updated_at"), ["transaction_id"],
-        [F.col(c).desc_nulls_last() for c in ("updated_at", "revenue", "transaction_timestamp", "user_id")])
+    bought = purchases(transactions)
     touched = keep_first(
         events.select("event_id", "user_id", "event_timestamp", "channel", "updated_at"), ["event_id"],
         [F.col(c).desc_nulls_last() for c in ("updated_at", "event_timestamp", "channel", "user_id")])
@@ -292,6 +317,18 @@ def run_last_touch_revenue(spark: SparkSession, base: str) -> DataFrame:
     return last_touch_revenue(read_table(spark, base, "sales_transactions"), read_table(spark, base, "marketing_events"))
 
 
+BUYER_COHORT_RETENTION_SQL = """
+WITH t AS (SELECT user_id, CAST(date_trunc('month', transaction_timestamp) AS DATE) AS m, sum(CAST(revenue AS DECIMAL(18,2))) AS revenue
+           FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC NULLS LAST,
+                   revenue DESC NULLS LAST, transaction_timestamp DESC NULLS LAST, user_id DESC NULLS LAST) AS rn
+                 FROM sales_transactions) WHERE rn = 1 GROUP BY 1, 2),
+f AS (SELECT user_id, min(m) AS cohort_month FROM t GROUP BY 1),
+n AS (SELECT cohort_month, count(*) AS cohort_buyers FROM f GROUP BY 1)
+SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, m) AS INTEGER) AS months_since, cohort_buyers, count(*) AS buyers,
+       count(*) / cohort_buyers AS retention, CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS revenue
+FROM t JOIN f ON t.user_id IS NOT DISTINCT FROM f.user_id JOIN n ON f.cohort_month = n.cohort_month GROUP BY 1, 2, 3
+"""
+
 LAST_TOUCH_REVENUE_SQL = """
 WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC NULLS LAST,
              revenue DESC NULLS LAST, transaction_timestamp DESC NULLS LAST, user_id DESC NULLS LAST) AS rn

@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "financial_ledger", "ledger_topic", "ref_channels", "ref_transaction_types", "atms", "branches",
     "sales_transactions", "marketing_events", "product_catalog", "sales_invoice", "sales_invoice_item",
-    "item_price", "ref_gl_accounts", "customer", "supplier", "part", "orders", "lineitem", "nation", "region",
+    "item_price", "item", "item_supplier", "bin", "ref_gl_accounts", "customer", "supplier", "part", "orders", "lineitem", "nation", "region",
 ]
 
 

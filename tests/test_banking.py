@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerworks.plans import banking as b
+from ledgerworks.plans.cdc import run_account_master, run_accounts_cdc_apply
 from tests.oracle import assert_matches_sql, rows_of
 
 CASES = [
@@ -37,10 +38,10 @@ def test_silver_is_idempotent(spark, small):
     assert rows_of(b.silver_ledger(silver)) == rows_of(silver)
 
 
-def test_incremental_silver_on_empty_target_is_full_dedup(spark, small):
+def test_incremental_silver_on_empty_target_is_full_dedup(spark, small, tmp_path):
     staged = b.run_stage_financial_ledger(spark, small)
     full = b.silver_ledger(staged)
-    assert rows_of(b.merge_silver(full.limit(0), staged)) == rows_of(full)
+    assert rows_of(b.merge_silver(staged, str(tmp_path / "silver")).select(*full.columns)) == rows_of(full)
 
 
 def _ledger_row(spark, entry, txn, etype, ttype, system, account, amount, ts, channel="100"):
@@ -90,12 +91,9 @@ def test_incremental_mart_equals_full_mart(spark, small):
 
 def test_gl_rollup_conserves_totals(spark, small):
     silver = b.run_silver_ledger(spark, small)
-    roll = b.gl_hierarchy_rollup(silver)
+    roll = b.run_gl_hierarchy_rollup(spark, small)
     roots = roll.filter(F.col("level") == 1).agg(F.sum("entry_count")).first()[0]
     assert roots == silver.filter(F.col("gl_account_code").isNotNull()).count()
-    codes = [r.c for r in spark.createDataFrame([("101100",), ("201000",)], "g string")
-             .select(b.gl_ancestors("g").alias("c")).collect()]
-    assert codes == [["101100", "101000", "100000"], ["201000", "200000"]]
 
 
 def test_gate_fails_run_after_writing(spark, small, tmp_path):
@@ -151,3 +149,13 @@ def test_trial_balance_counts_accounts_in_a_cycle_once(spark):
                                    "gl_account_code string, entry_type string, equivalent_base_amount decimal(18,2)")
     rows = {r.gl_code: (r.total_debit, r.total_credit, r.balance) for r in b.gl_trial_balance(silver, chart).collect()}
     assert rows == {"1": (5, 1, 4), "2": (5, 1, 4), "3": (4, 1, 3), "9": (0, 7, -7)}
+
+
+def test_account_master_has_every_account_once(spark, small):
+    rows = run_account_master(spark, small).collect()
+    ledger = {r[0] for r in b.run_silver_ledger(spark, small, ["account_id"]).select("account_id").collect()}
+    known = {r.account_id for r in run_accounts_cdc_apply(spark, small).collect()}
+    assert sorted(r.account_id for r in rows) == sorted(ledger | known)
+    for r in rows:
+        assert (r.account_id in ledger) == (r.currency_code is not None)
+        assert r.owner_type == {"Liability": "customer", None: None}.get(r.gl_account_type, "bank")

@@ -1,6 +1,5 @@
 """Jobs without reference SQL, checked against plain-Python computations."""
 
-import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
@@ -9,46 +8,23 @@ from hypothesis import strategies as st
 
 from ledgerworks.operators.incremental import insert_only_new, upsert
 from ledgerworks.plans import banking as b
-from ledgerworks.plans import erp
 from ledgerworks.streaming import ledger_stream as ls
 
 
 def test_gl_rollup_against_python(spark, small):
     silver = b.run_silver_ledger(spark, small, ["gl_account_code", "entry_type", "amount"]).collect()
+    parents = {r.gl_code: r.parent_gl_code for r in spark.read.parquet(f"{small}/ref_gl_accounts.parquet").collect()}
     expected = defaultdict(lambda: [0, Decimal(0), Decimal(0)])
     for r in silver:
-        code = r.gl_account_code
-        if code is None:
-            continue
-        ancestors = {code[:k].ljust(len(code), "0") for k in range(1, len(code) + 1)}
-        for a in ancestors:
-            expected[a][0] += 1
-            if r.entry_type == "DR" and r.amount is not None:
-                expected[a][1] += r.amount
-            if r.entry_type == "CR" and r.amount is not None:
-                expected[a][2] += r.amount
+        above = r.gl_account_code
+        while above is not None:
+            expected[above][0] += 1
+            if r.amount is not None and r.entry_type in ("DR", "CR"):
+                expected[above][1 if r.entry_type == "DR" else 2] += r.amount
+            above = parents.get(above)
     got = {r.gl_code: [r.entry_count, r.debit_total, r.credit_total]
            for r in b.run_gl_hierarchy_rollup(spark, small).collect()}
-    assert got == {k: v for k, v in expected.items()}
-
-
-def test_item_details_classes(spark):
-    items = spark.createDataFrame([("A", "a", "g", dt.date(2024, 1, 1)), ("B", "b", "g", None),
-                                   ("C", "c", "g", None)], "item_code string, item_name string, "
-                                  "item_group string, created_date date")
-    recv = spark.createDataFrame([("B", dt.date(2024, 2, 1)), ("C", dt.date(2024, 2, 2))],
-                                 "item_code string, last_receive_date date")
-    sold = spark.createDataFrame([("C", dt.date(2024, 3, 1))], "item_code string, last_sales_date date")
-    empty = spark.createDataFrame([], "item_code string, selling_rate decimal(18,6)")
-    cost = spark.createDataFrame([], "item_code string, item_cost decimal(18,6)")
-    std = spark.createDataFrame([], "item_code string, standard_selling_rate decimal(18,6)")
-    suppliers = spark.createDataFrame([("A", "S1", "p1", None)], "item_code string, supplier string, "
-                                      "supplier_part_no string, default_supplier string")
-    report = erp.item_details_report(items, recv, sold, empty, cost, std, suppliers).collect()
-    assert {r.item_code: r.supplier for r in report} == {"A": "S1", "B": None, "C": None}
-    out = {r.item_code: r.receive_sale_class for r in report}
-    # received but never sold has no class
-    assert out == {"A": "No Receive, No Sale", "B": None, "C": "have sale"}
+    assert got == expected and "200500" in got
 
 
 def test_console_monitor_totals_match_stream(spark, small):

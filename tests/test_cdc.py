@@ -1,7 +1,11 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerworks.operators.sequences import missing_ranges
 from ledgerworks.plans import cdc
+from ledgerworks.plans.change_feed import load_row_changes
 from ledgerworks.sources import change_topic as ct
 from tests.oracle import assert_matches_sql, rows_of
 
@@ -12,6 +16,7 @@ CASES = [
     (cdc.run_ledger_timestamp_parsing, cdc.LEDGER_TIMESTAMP_PARSING_SQL),
     (cdc.run_ledger_initial_snapshot_plus_changes, cdc.LEDGER_INITIAL_SNAPSHOT_PLUS_CHANGES_SQL),
     (cdc.run_ledger_stream_quarantine, cdc.LEDGER_STREAM_QUARANTINE_SQL),
+    (cdc.run_topic_offset_gaps, cdc.TOPIC_OFFSET_GAPS_SQL),
 ]
 
 
@@ -86,3 +91,29 @@ def test_times_end_where_the_text_ends_and_have_sixty_seconds(spark):
     texts = ["2024-01-01 10:00:59", "2024-01-01 10:00:60", "2024-01-01 10:00:59\n", "2024-01-01T10:00:00.000Z\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_wall_clock("t").isNotNull().alias("ok"))
     assert [r.ok for r in df.collect()] == [True, False, False, False]
+
+
+def test_gaps_are_found_across_spans(spark):
+    rows = [(k, n, n) for k in ("a", "b") for n in (3, 4, 4, 9, 10, 11, 57, 58, 10**12)] + [("c", 7, 7), ("a", None, 1)]
+    gaps = missing_ranges(spark.createDataFrame(rows, "k string, n long, at long"), ["k"], "n", "at", span=10).collect()
+    expected = [(5, 8, 4, 4, 9), (12, 56, 45, 11, 57), (59, 10**12 - 1, 10**12 - 59, 58, 10**12)]
+    assert sorted((r.k, r.first_missing, r.last_missing, r.missing) for r in gaps) == [(k, *e[:3]) for k in "ab" for e in expected]
+    assert {(r.seen_before, r.seen_after) for r in gaps if r.last_missing < 100} == {e[3:] for e in expected[:2]}
+
+
+def test_fields_found_in_records_become_columns(spark, tmp_path):
+    # Made-up row changes whose fields grow, change their type and go.
+    def feed(*records):
+        rows = [(None if v is None else v.encode(), dt.datetime(2024, 1, 1), 0, offset) for offset, v in records]
+        return spark.createDataFrame(rows, "value binary, timestamp timestamp_ntz, partition int, offset long")
+
+    change = lambda after, before="null", op="u": '{"schema": {}, "payload": {"before": %s, "after": %s, "op": "%s"}}' % (before, after, op)
+    first = [(1, change('{"id": 1, "n": 5, "void": null}')), (2, change('{"id": 2, "n": 6}')), (3, None), (4, "{"), (5, "[]"), (6, change("null"))]
+    later = [(8, change('{"id": 1, "it\'s": {"a": 1}}')), (9, change("null", '{"id": 2, "n": 0.5}', "d")), (7, change('{"id": 2, "n": 9}')), (10, change('{"n": 1}'))]
+    load_row_changes(feed(*first), str(tmp_path / "a"), "id")
+    several = load_row_changes(feed(*later), str(tmp_path / "a"), "id")
+    assert {r.id: (r.n, r["it's"], r["__deleted"]) for r in several.collect()} == {1: (None, '{"a":1}', "false"), 2: (0.5, None, "true")}
+    at_once = load_row_changes(feed(*first, *later), str(tmp_path / "b"), "id")
+    assert sorted(at_once.columns) == sorted(several.columns) and rows_of(at_once.select(*several.columns)) == rows_of(several)
+    again = load_row_changes(feed(*first), str(tmp_path / "b"), "id")  # an old load that comes once more changes nothing
+    assert rows_of(again.select(*several.columns)) == rows_of(several)

@@ -3,6 +3,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerworks.operators.incremental import upsert
+from ledgerworks.operators.keyed_table import merge_keyed, read_keyed
+from ledgerworks.operators.validity import valid_on_each_day
 from ledgerworks.plans import erp
 from ledgerworks.sources.tables import read_table
 from tests.oracle import assert_matches_sql, rows_of
@@ -14,6 +17,7 @@ CASES = [
     (erp.run_item_cost_priority, erp.ITEM_COST_PRIORITY_SQL),
     (erp.run_standard_selling_rate, erp.STANDARD_SELLING_RATE_SQL),
     (erp.run_item_last_sale_date, erp.ITEM_LAST_SALE_DATE_SQL),
+    (erp.run_sales_price_check, erp.SALES_PRICE_CHECK_SQL),
     (erp.run_invoice_customer_monthly_sales, erp.INVOICE_CUSTOMER_MONTHLY_SALES_SQL),
 ]
 
@@ -23,14 +27,18 @@ def test_matches_reference_sql(spark, small, fn, sql):
     assert_matches_sql(fn(spark, small), small, sql)
 
 
-def test_window_upsert_is_idempotent(spark, small):
-    src = read_table(spark, small, "sales_invoice")
-    load = erp.LOADS_BY_SOURCE["sales_invoice"]
-    as_of = dt.date(2024, 3, 15)
-    target = src.filter(F.col("creation") < F.lit("2024-03-08").cast("timestamp_ntz"))
-    once, _ = erp.window_upsert(target, src, as_of, load)
-    twice, _ = erp.window_upsert(once, src, as_of, load)
-    assert rows_of(once) == rows_of(twice)
+def test_window_load_merges_once(spark, small, tmp_path):
+    src, path = read_table(spark, small, "sales_invoice"), str(tmp_path / "t")
+    load, as_of = erp.LOADS_BY_SOURCE["sales_invoice"], dt.date(2024, 3, 15)
+    before = src.filter(F.col("creation") < F.lit("2024-03-08").cast("timestamp_ntz"))
+    merge_keyed(spark, path, before, ["name"])
+    counts = []
+    for _ in range(2):
+        audit = erp.run_window_load(spark, src, as_of, load, path).first()
+        counts.append((audit.row_processed, audit.last_day_row_number, audit.status))
+        window = erp.rolling_window(src, as_of, 7, "creation", "modified")
+        assert rows_of(read_keyed(spark, path).select(*src.columns)) == rows_of(upsert(before, window, ["name"]))
+    assert counts[0] == counts[1] and counts[0][0] == window.count()
 
 
 def test_pages_cover_every_row_once(spark, small):
@@ -70,56 +78,31 @@ def test_full_refresh_keeps_target_on_empty_source(spark, small, tmp_path):
     assert rows_of(new) == rows_of(prices) and audit.first().row_processed == prices.count()
 
 
-def test_stock_map_holds_any_number_of_warehouses(spark):
-    stock = spark.range(12_000).selectExpr("'A' AS item_code", "concat('W', id) AS warehouse", "id AS actual_qty")
-    row = erp.stock_pivot(stock).first()
-    assert len(row.stock_by_warehouse) == 12_000 and row.stock_by_warehouse["W11999"] == 11_999
-
-
-def test_first_listed_supplier_and_items_without_one(spark):
-    items = spark.createDataFrame([("A", "S9"), ("B", None)], "item_code string, default_supplier string")
-    links = spark.createDataFrame([("n2", "A", 2, "S2", "p2"), ("n1", "A", 1, "S1", "p1")],
-                                  "name string, parent string, idx int, supplier string, supplier_part_no string")
-    rows = {r.item_code: (r.supplier, r.supplier_part_no, r.default_supplier)
-            for r in erp.item_suppliers(items, links).collect()}
-    assert rows == {"A": ("S1", "p1", "S9"), "B": (None, None, None)}
-
-
-def test_dead_stock_columns_follow_inputs(spark, small):
-    lines = read_table(spark, small, "sales_invoice_item")
-    stock = erp.stock_pivot(erp.stock_by_warehouse(lines))
-    assert stock.columns == ["item_code", "stock_by_warehouse"]
-    sold = erp.run_months_sold_pivot(spark, small)
-    details = stock.select("item_code").withColumn("receive_sale_class", F.lit(None).cast("string"))
-    for c in ["last_receive_date", "last_sales_date", "item_name", "item_group", "item_cost", "selling_rate",
-              "standard_selling_rate"]:
-        details = details.withColumn(c, F.lit(None))
-    report = erp.dead_stock_report(stock, details, sold)
-    assert report.columns[-12:] == sold.columns[1:] and report.count() == stock.count()
-
-
-def test_replicate_runs_each_configured_load(spark, small, tmp_path):
-    inv = read_table(spark, small, "sales_invoice")
-    prices = read_table(spark, small, "item_price")
-    audit = erp.replicate(spark, small, {"sales_invoice": inv.limit(0), "item_price": prices.limit(0)},
-                          str(tmp_path), dt.date(2024, 3, 15), tracking_path=str(tmp_path / "tracking")).collect()
-    assert rows_of(spark.read.parquet(str(tmp_path / "tracking"))) == rows_of(spark.createDataFrame(audit))
-    assert sorted(r.table_name for r in audit) == ["item_price_table", "sales_invoice_table"]
-    for r in audit:
-        assert r.status == ("success" if r.row_processed > 0 else "failure")
-    assert spark.read.parquet(str(tmp_path / "sales_invoice_table" / "v1")).count() == \
+def test_price_of_each_day_changes_inside_a_month(spark):
+    day = dt.date
+    prices = [("p1", "A", 1, 10, day(2024, 1, 5), day(2024, 1, 20)), ("p2", "A", 1, 20, day(2024, 1, 18), None), ("p3", "A", 1, 30, None, None)]
+    prices = spark.createDataFrame(prices, "name string, item_code string, modified int, rate int, valid_from date, valid_upto date")
+    days = [day(2024, 1, 1), day(2024, 1, 5), day(2024, 1, 20), day(2024, 1, 21), day(2024, 3, 9)]
+    sales = spark.createDataFrame([*[("A", d) for d in days], ("B", days[0])], "item_code string, d date")
+    out = valid_on_each_day(prices, sales, "item_code", "d", ["modified", "name"], {"rate": "price", "name": "price_name"}).collect()
+    # On the first day p1 is still to come, so its end alone admits it.
+    assert {(r.item_code, r.d): r.price for r in out} == {("A", days[0]): 10, ("A", days[1]): 10, ("A", days[2]): 10, ("A", days[3]): 20, ("A", days[4]): 20, ("B", days[0]): None}
+
+
+def test_replicate_runs_the_given_loads(spark, small, tmp_path):
+    loads = [erp.LOADS_BY_SOURCE[name] for name in ("sales_invoice", "sales_invoice_item", "item_price", "bin")]
+    bins, inv = (read_table(spark, small, name) for name in ("bin", "sales_invoice"))
+
+    def run(parallel, folder):
+        audit = erp.replicate(spark, small, {"bin": bins.limit(0)}, str(tmp_path / folder), dt.date(2024, 3, 15), loads,
+                              parallel_loads=parallel, tracking_path=str(tmp_path / f"{folder}-tracking")).collect()
+        assert rows_of(spark.read.parquet(str(tmp_path / f"{folder}-tracking"))) == rows_of(spark.createDataFrame(audit))
+        return [(r.table_name, r.row_processed, r.last_day_row_number, r.status) for r in audit]
+
+    audit = run(1, "serial")
+    assert audit == run(3, "concurrent")
+    assert [a[0] for a in audit] == ["sales_invoice_table", "sales_invoice_item_table", "item_price_table", "bin_table"]
+    assert all(status == ("success" if rows > 0 else "failure") for _, rows, _, status in audit)
+    assert read_keyed(spark, str(tmp_path / "serial" / "sales_invoice_table")).count() == \
         erp.rolling_window(inv, dt.date(2024, 3, 15), 7, "creation", "modified").select("name").distinct().count()
-
-
-def test_replicate_concurrent_loads_equal_serial_loads(spark, small, tmp_path):
-    inv = read_table(spark, small, "sales_invoice")
-    lines = read_table(spark, small, "sales_invoice_item")
-    prices = read_table(spark, small, "item_price")
-    warehouse = {"sales_invoice": inv.limit(0), "sales_invoice_item": lines.limit(0), "item_price": prices.limit(0)}
-
-    def counts(parallel, folder):
-        audit = erp.replicate(spark, small, warehouse, str(tmp_path / folder), dt.date(2024, 3, 15),
-                              parallel_loads=parallel)
-        return [(r.table_name, r.row_processed, r.last_day_row_number, r.status) for r in audit.collect()]
-
-    assert counts(1, "serial") == counts(3, "concurrent")
+    assert spark.read.parquet(str(tmp_path / "serial" / "bin_table" / "v1")).count() == bins.count()

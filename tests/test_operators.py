@@ -12,7 +12,7 @@ from ledgerworks.operators.incremental import (append_new, full_refresh, insert_
                                                upsert)
 from ledgerworks.operators.pivot import date_buckets, pivot_sum
 from ledgerworks.operators.scd2 import scd2_current, scd2_initial, scd2_merge
-from ledgerworks.operators.surrogate import dense_key
+from ledgerworks.operators.surrogate import dense_key, extend_key_map
 
 
 def test_keep_latest_ties_and_repeats(spark):
@@ -186,3 +186,11 @@ def test_parse_wall_clock_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == dt.datetime(2024, 3, 10, 2, 30)
+
+
+def test_keys_once_given_stay(spark, tmp_path):
+    path = str(tmp_path / "keys")
+    load = lambda keys, n: {r.k: (r.sk, r.first_load) for r in extend_key_map(spark.createDataFrame([(k,) for k in keys], "k long"), path, "k", "sk", n).collect()}
+    assert load([30, 10, 20, 10, None], 1) == {10: (1, 1), 20: (2, 1), 30: (3, 1)}
+    second = {10: (1, 1), 20: (2, 1), 30: (3, 1), 5: (4, 2), 40: (5, 2)}
+    assert load([40, 5, 20], 2) == second and load([40, 5, 20], 3) == second and load([], 4) == second

@@ -13,6 +13,7 @@ CASES = [
     (s.run_monthly_event_report, s.MONTHLY_EVENT_REPORT_SQL),
     (s.run_kpi_report, s.KPI_REPORT_SQL),
     (s.run_last_touch_revenue, s.LAST_TOUCH_REVENUE_SQL),
+    (s.run_buyer_cohort_retention, s.BUYER_COHORT_RETENTION_SQL),
     (s.run_sales_source_quality, s.SALES_SOURCE_QUALITY_SQL),
 ]
 
