@@ -23,7 +23,8 @@ def test_copies_differ_in_ascii_case_only(documents):
     assert kept.columns == documents(texts).columns and sorted(r.doc_id for r in kept.collect()) == [2, 4, 5, 6]
 
 
-def test_no_copy_is_missed_among_many_rows(documents):
+def test_no_copy_is_missed_among_many_rows(documents, monkeypatch):
+    monkeypatch.setattr("ledgerworks.llm.exact_duplicates.BLOCK_BITS", 512)  # so that the filter has many blocks
     texts = [f"t{i % 700}" for i in range(3000)]
     rows = mark_copies(documents(texts)).collect()
     assert len(rows) == 3000
