@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +100,7 @@ class Page:
 
     def __init__(self):
         self.open: list[tuple[str, bool]] = []  # name, and whether it hides what it holds
+        self.places: dict[str, list[int]] = defaultdict(list)  # where the elements of each name stand in it
         self.flow, self.tables, self.outer = Flow(), [], []
         self.lists: list[int | None] = []  # next number, or none for bullets
         self.hidden = self.preformatted = 0
@@ -131,6 +133,10 @@ class Page:
             or self.styled_away(name, attributes)
         )
 
+    def innermost(self, names) -> int:
+        """Place of the innermost open element with one of some names; -1 if none is open."""
+        return max((self.places[name][-1] for name in names if self.places.get(name)), default=-1)
+
     def end_head(self) -> None:
         if self.hidden and self.open[-1][0] == "head":
             self.close_to(len(self.open) - 1)
@@ -139,17 +145,15 @@ class Page:
         if name not in IN_HEAD:
             self.end_head()
         ended, limits = IMPLIED_END.get(name, ((), ()))
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in ended:
-                self.close_to(at)
-                break
-            if self.open[at][0] in limits:
-                break
+        at = self.innermost(ended)
+        if at > self.innermost(limits):
+            self.close_to(at)
         if name in VOID:
             if not self.hidden and name in ("br", "hr"):
                 self.flow.new_line(self.flow.breaks + 1 if name == "br" and self.flow.breaks < 2 else 1)
             return
         hides = self.hides(name, attributes)
+        self.places[name].append(len(self.open))
         self.open.append((name, hides))
         self.hidden += hides
         if self.hidden:
@@ -179,16 +183,15 @@ class Page:
             self.tables[-1].cell = self.flow = Flow()
 
     def end(self, name: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == name:
-                return self.close_to(at)
-            if self.open[at][0] in ("td", "th", "table") and name not in ("tr", "tbody", "thead", "tfoot", "table"):
-                return None  # an end tag in a cell ends nothing outside it
-        return None
+        at = self.innermost([name])
+        # An end tag in a cell ends nothing outside it.
+        if at >= 0 and (name in ("tr", "tbody", "thead", "tfoot", "table") or at >= self.innermost(("td", "th", "table"))):
+            self.close_to(at)
 
     def close_to(self, at: int) -> None:
         while len(self.open) > at:
             name, hides = self.open.pop()
+            self.places[name].pop()
             if self.hidden:
                 self.hidden -= hides
                 continue
@@ -250,7 +253,7 @@ def visible_text(source: str) -> str:
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", source: str = "html") -> DataFrame:
-    """Key and visible ``text`` of every page; null and empty pages have an empty text."""
+    """Key and visible ``text`` of every page; null and empty pages have an empty text, repeated ones the same."""
 
     def extract(batches):
         for batch in slices(batches):
