@@ -29,6 +29,8 @@ from ledgerworks.sources.tables import read_table
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ONE_WORD = re.compile(r" ?[a-zA-ZÀ-ÖØ-öø-ÿ]+").fullmatch
 LIMIT = 1024
+#: Longer unbroken pieces of text, in bytes, are counted anew each time.
+LONGEST_REMEMBERED = 256
 
 
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
@@ -116,24 +118,29 @@ class PrefixCounter(dict):
     def piece_counts(self, piece: bytes) -> list[int]:
         """Token count of each prefix of one piece, the empty one first.
 
-        Prefixes shared with earlier pieces are not worked out again.
+        Prefixes shared with earlier pieces are not worked out again, except
+        those of very long pieces, which would fill the memory.
         """
         states, known = [(-1, 0)], self.prefixes
+        if len(piece) > LONGEST_REMEMBERED:
+            for end in range(1, len(piece) + 1):
+                states.append(self.last_token(piece, end, states))
+            return [count for _, count in states]
         if len(known) >= self.remembered_prefixes:
             known.clear()
         for end in range(1, len(piece) + 1):
             prefix = piece[:end]
             state = known.get(prefix)
             if state is None:
-                state = known[prefix] = self.last_token(prefix, states)
+                state = known[prefix] = self.last_token(piece, end, states)
             states.append(state)
         return [count for _, count in states]
 
-    def last_token(self, prefix: bytes, states: list[tuple[int, int]]) -> tuple[int, int]:
-        """Last token of a prefix and its token count, given those of all shorter prefixes."""
-        reach = self.reach.get(prefix[-3:], 2) if len(prefix) > 2 else 2
-        for start in range(max(0, len(prefix) - reach), len(prefix)):
-            token = self.ranks.get(prefix[start:])
+    def last_token(self, piece: bytes, end: int, states: list[tuple[int, int]]) -> tuple[int, int]:
+        """Last token of the first ``end`` bytes of a piece and their token count, given those of all shorter prefixes."""
+        reach = self.reach.get(piece[end - 3 : end], 2) if end > 2 else 2
+        for start in range(max(0, end - reach), end):
+            token = self.ranks.get(piece[start:end])
             if token is not None and (start == 0 or self.may_follow((states[start][0], token))):
                 return token, states[start][1] + 1
         raise ValueError("the vocabulary lacks a single byte")
@@ -144,7 +151,9 @@ class PrefixCounter(dict):
         counts = self.piece_counts(piece.encode())
         if piece in ("'re", "'ve", "'ll"):  # cut short, the quote and the letter are two pieces
             counts[2] = 2
-        steps = self[piece] = bytes([(b - a) & 255 for a, b in zip(counts, counts[1:])])
+        steps = bytes([(b - a) & 255 for a, b in zip(counts, counts[1:])])
+        if len(steps) <= LONGEST_REMEMBERED:
+            self[piece] = steps
         return steps
 
     def cut(self, text: str) -> list[str]:
