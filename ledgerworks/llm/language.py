@@ -7,11 +7,11 @@ characters, else four, and so on down to one.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
@@ -25,7 +25,7 @@ DOCS_PER_LANGUAGE = 1_500
 WORDS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 5
 UNKNOWN = "und"
-HAS_LETTER = re.compile(r"[^\W\d_]").search
+HAS_LETTER = regex.compile(r"\p{L}").search
 NOT_IN_WORDS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 
 
@@ -132,7 +132,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """``docs`` with ``lang_pred`` and ``lang_score``, its probability among the model's languages.
 
     A null text, one without a letter, and every text under a model that has
-    seen no language get ``und`` and 0.  Columns of these names are replaced.
+    seen no language get ``und`` and 0.  Repeated rows get equal results.  Columns
+    of these names are replaced.
     """
     docs = docs.drop("lang_pred", "lang_score")
 
