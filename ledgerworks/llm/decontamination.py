@@ -140,7 +140,7 @@ def search_segment(segment: dict, passages: Passages, gap: int, slop: int) -> li
 def blocks_of(items: DataFrame, item_key: str, text: str):
     """The passages, some at a time."""
     block, size = [], 0
-    for row in items.select(F.col(item_key).cast("string"), text).toLocalIterator():
+    for row in items.select(F.coalesce(F.col(item_key).cast("string"), F.lit("")), text).toLocalIterator():
         words = plain_words(row[1].encode()) if row[1] else []
         if words:
             block.append((row[0], words))
@@ -159,7 +159,8 @@ def find_passages(
     Returns ``key``, ``item`` (its key as text), ``start`` and ``stop`` (words of the document)
     and ``exact``: false where words are up to ``slop`` places off.  Adjoining
     windows of an item are merged.  An item with fewer words is one window; one
-    without words or text has none.
+    without words or text has none.  Items without a key count as one, named by
+    an empty text.
     """
     gap = WINDOW + SLOP
     if width + slop > gap:
