@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerworks.llm.text import PLAIN, plain_words, slices, texts_of
+from ledgerworks.llm.text import PLAIN, WordHashes, plain_words, run_hashes, slices, texts_of
 from ledgerworks.sources.tables import read_table
 
-#: Labelled documents of either class that a model is fitted on, and the longest text among them.
+#: Labelled documents of either class that a model is fitted on.
 DOCS_PER_CLASS = 1_000
-LONGEST_FITTED = 20_000
+#: Of labelled texts that share this part of their five-word shingles, one is learned from.
+COPY_SHARE, COMMON = 0.8, 20
 #: Words are labelled toxic in toxic documents if a clue of theirs stands in this share of them, and if
 #: this share of its places there is more than the clue's rate per word in other documents explains.
 LEAST_SUPPORT, LEAST_SHARE = 0.03, 0.9
@@ -105,13 +106,31 @@ class WordClues(dict):
         return value
 
 
+def without_copies(docs: list[list[bytes]]) -> list[int]:
+    """Places of documents that share less than ``COPY_SHARE`` of their shingles with any one kept before them.
+
+    Shingles of ``COMMON`` documents or more, such as page headers, tell no copy and are left aside.
+    """
+    hashes, holders, kept = WordHashes(), {}, []
+    for i, words in enumerate(docs):
+        shingles = set(run_hashes(hashes.of(words), min(5, len(words))).tolist()) if words else set()
+        own = [s for s in shingles if len(holders.get(s, ())) < COMMON]
+        shared = Counter(holder for s in own for holder in holders.get(s, ()))
+        if shingles and max(shared.values(), default=0) >= COPY_SHARE * len(own):
+            continue
+        kept.append(i)
+        for s in own:
+            holders.setdefault(s, []).append(i)
+    return kept
+
+
 class ToxicityModel:
     """Weights of the field and of the document score."""
 
     def __init__(self, texts: list[bytes], toxic: np.ndarray, rounds: int = 40):
-        # Near copies would make all their words look telling: of texts that begin alike, one counts.
-        openings = {tuple(plain_words(t[:400])[:8]): i for i, t in enumerate(texts)}
-        docs, toxic = [plain_words(texts[i]) for i in openings.values()], toxic[list(openings.values())]
+        docs = [plain_words(t) for t in texts]
+        different = without_copies(docs)  # near copies would make all their words look telling
+        docs, toxic = [docs[i] for i in different], toxic[different]
         seen: dict[bytes, list[int]] = {}  # documents and places of each clue, plain and toxic
         sizes = [0, 0]
         for words, label in zip(docs, toxic.astype(int).tolist()):
@@ -206,16 +225,14 @@ def fit_toxicity(
     """Fit a model on about ``DOCS_PER_CLASS`` labelled documents of either class.
 
     They are chosen by a hash of their key.  A key with several labels counts
-    as toxic if one of them says so; rows without a label or text are left
-    out, and so are texts of over ``LONGEST_FITTED`` bytes.
+    as toxic if one of them says so; rows without a label or text are left out.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy(key).agg(F.max(label).cast("int").alias("__toxic"))
     share = known.groupBy("__toxic").agg((F.lit(float(DOCS_PER_CLASS)) / F.count(F.lit(1))).alias("__share"))
     drawn = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) / 1e6
     chosen = known.join(share, "__toxic").where(drawn < F.col("__share")).select(key, "__toxic")
-    short = docs.where(F.octet_length(text) <= LONGEST_FITTED).select(key, text)
     # The chosen keys are a bounded sample.
-    rows = short.join(F.broadcast(chosen), key).orderBy(key).select(text, "__toxic").collect()
+    rows = docs.where(F.col(text).isNotNull()).select(key, text).join(F.broadcast(chosen), key).orderBy(key).select(text, "__toxic").collect()
     return ToxicityModel([r[0].encode() for r in rows], np.array([r[1] for r in rows], float))
 
 
