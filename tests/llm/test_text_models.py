@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -83,6 +84,28 @@ def test_toxic_words_that_also_stand_in_long_plain_texts():
     assert ((model.scores(chances, lengths) >= 0.5) == labels).mean() >= 0.98
 
 
+def test_a_common_header_does_not_hide_toxic_documents(spark, documents):
+    # Made-up documents under one page header; some toxic ones are long.
+    rng = random.Random(5)
+    header = "this page was made for all readers of our site "
+
+    def made(toxic, n):
+        return header + " ".join([f"w{rng.randrange(300)}" for _ in range(n)] + ["vileword"] * (toxic * n // 20))
+
+    texts = [made(i % 4 == 0, 4_000 if i % 40 == 0 else 60) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(documents(texts), toxicity.fit_toxicity(documents(texts), labels)).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in scored)
+
+
+def test_near_copies_are_learned_from_once():
+    words = lambda text: [w.encode() for w in text.split()]
+    header, rng = " ".join(f"h{i}" for i in range(9)), random.Random(2)
+    own = [" ".join(f"w{rng.randrange(900)}" for _ in range(40)) for _ in range(3)]
+    texts = [f"{header} {own[0]}", f"{header} {own[1]}", f"{header} {own[0]} more", "", own[2], "", own[2]]
+    assert toxicity.without_copies([words(t) for t in texts]) == [0, 1, 3, 4, 5]
+
+
 def test_toxicity_recall_in_every_language(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     known = read_table(spark, base, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -106,6 +129,25 @@ def test_contamination_of_small_documents(spark, documents):
     assert contamination(documents(texts), items.limit(0)).where("contaminated").count() == 0
 
 
+def test_items_without_a_key(documents, spark):
+    items = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (1, "a b c")], "item_id int, text string")
+    row = contamination(documents(["a b c d", None]), items).orderBy("doc_id").first()
+    assert (row.n_hit, row.n_items, row.contaminated) == (3, 2, True)
+
+
+def test_signs_without_letters_have_no_language(documents):
+    model = language.LanguageModel([("en", "word", 5), ("de", "wort", 5)])
+    found = language.identify_languages(documents(["½ ²", "٣ 5", "½ é"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in found] == [True, True, False]
+
+
+def test_pages_with_very_many_unclosed_tags():
+    started = time.process_time()
+    assert visible_text("<b>a" * 200_000 + "</i>" * 1_000 + "<p>b" * 1_000).startswith("aaa")
+    assert visible_text("<div>" + "<span>" * 100_000 + "<li>a</li>" * 5_000 + "</div>b").endswith("- a\nb")
+    assert time.process_time() - started < 20
+
+
 def test_visible_text_of_a_page():
     page = """<html><head><title>t</title><style>.ad, #x {display: none}</style></head><body><h1>A &amp; b</h1><p>one
       <b>two</b><p>three<br>four<div class="big ad">hidden</div><div hidden>gone</div><script>if (a < b) "</p>"</script>

@@ -1,4 +1,5 @@
 import os
+import time
 import zlib
 
 import numpy as np
@@ -37,6 +38,17 @@ def test_counts_and_budgets_of_odd_texts(documents):
         assert n_tokens(data[: bytes_within(rows[i].token_steps, 1024)].decode()) <= 1024
 
 
+def test_one_very_long_word():
+    """A million bytes without a break, such as a gene sequence: counted in seconds, and little of it is remembered."""
+    text = "".join(np.random.default_rng(3).choice(list("acgt"), 1_000_000))
+    counter, started = PrefixCounter(VOCABULARY), time.process_time()
+    steps = counter.text_steps(text)
+    assert time.process_time() - started < 60 and not counter.prefixes
+    for n in (1, 300, 20_000):
+        assert tokens_before(steps, n) == n_tokens(text[:n])
+    assert tokens_before(steps, len(steps)) == n_tokens(text)
+
+
 def test_packed_pieces_rebuild_every_document(documents):
     rows = pack_documents(documents(ODD), VOCABULARY, capacity=64).toPandas()
     for i, text in enumerate(ODD):
