@@ -7,10 +7,11 @@ columns of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerworks.llm.decontamination import contamination
 from ledgerworks.llm.exact_duplicates import drop_copies
-from ledgerworks.llm.language import UNKNOWN, fit_languages, identify_languages
+from ledgerworks.llm.language import fit_languages, identify_languages
 from ledgerworks.llm.near_duplicates import drop_near_duplicates
 from ledgerworks.llm.packing import pack_documents
 from ledgerworks.llm.tokens import read_vocabulary, vocabulary_path
@@ -18,10 +19,16 @@ from ledgerworks.operators.store import materialize
 from ledgerworks.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language of the corpus; those without any letter go."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where(found["lang_pred"] != UNKNOWN).select(*docs.columns)
+#: Languages that the training corpus is made of, and how sure the model must be that a text is in one.
+LANGUAGES = ["de", "en", "es", "fr"]
+LEAST_SCORE = 0.8
+
+
+def keep_chosen_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that are surely in one of ``LANGUAGES``, by their text and whatever their label says."""
+    packed = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = identify_languages(packed, fit_languages(docs))
+    return found.where(F.col("lang_pred").isin(LANGUAGES) & (F.col("lang_score") >= LEAST_SCORE)).select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_chosen_languages),
     ("exact duplicates", keep_one_copy),
     ("near duplicates", keep_one_near_copy),
     ("decontamination", keep_uncontaminated),
