@@ -25,7 +25,8 @@ WINDOW = 10
 SLOP = 2
 #: Words of passages searched for at a time; further passages take further passes over the index.
 WORDS_PER_BLOCK = 500_000
-SEGMENT_BYTES = 4 << 20
+#: Text of a segment: its row stays small enough to pass through many buffers.
+SEGMENT_BYTES = 1 << 20
 
 
 class WordNumbers(dict):

@@ -186,7 +186,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each class: the one that names it."""
     others = near_duplicates(docs, key, text).where(F.col(key) != F.col("class_id")).select(key)
-    return docs.join(others, key, "left_anti").select(*docs.columns)
+    # Stored first, so that Spark knows their number and shuffles texts only if they are many.
+    return docs.join(materialize(others, "near-copies"), key, "left_anti").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -32,7 +32,7 @@ def raw_words(text: bytes | None) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hash of each word, remembered up to a number of words."""
 
-    limit = 1_000_000
+    limit = 200_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
