@@ -26,9 +26,10 @@ LEAST_SCORE = 0.8
 
 def keep_chosen_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are surely in one of ``LANGUAGES``, by their text and whatever their label says."""
-    packed = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = identify_languages(packed, fit_languages(docs))
-    return found.where(F.col("lang_pred").isin(LANGUAGES) & (F.col("lang_score") >= LEAST_SCORE)).select("row.*")
+    others = [c for c in docs.columns if c != "text"]
+    found = identify_languages(docs.select(F.struct(*others).alias("others"), "text"), fit_languages(docs))
+    chosen = found.where(F.col("lang_pred").isin(LANGUAGES) & (F.col("lang_score") >= LEAST_SCORE))
+    return chosen.select("others.*", "text").select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +45,9 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     found = contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # Stored first, so that Spark knows how few they are and need not shuffle the texts.
+    contaminated = materialize(found.where("contaminated").select("doc_id"), "contaminated")
+    return docs.join(contaminated, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
