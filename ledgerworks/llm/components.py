@@ -11,10 +11,12 @@ from ledgerworks.operators.store import materialize
 def _to_smallest(pairs: DataFrame, keep_larger_only: bool) -> DataFrame:
     """Link the neighbours in ``b`` of every ``a`` to the smallest node among them and ``a``.
 
-    The smallest nodes are stored before the join, so that Spark can split a node with very many neighbours.
+    Nodes with very many neighbours arise where the larger ones are linked; there the smallest nodes are
+    stored before the join, so that Spark can split such a node.
     """
     smallest = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    smallest = materialize(smallest, "smallest-neighbours")
+    if keep_larger_only:
+        smallest = materialize(smallest, "smallest-neighbours")
     linked = pairs.join(smallest, "a")
     if keep_larger_only:
         return linked.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))

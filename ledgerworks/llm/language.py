@@ -79,7 +79,7 @@ class LanguageModel:
 class WordScores(dict):
     """Row of each word in a growing table of scores; empties itself when full."""
 
-    limit = 100_000
+    limit = 200_000
 
     def __init__(self, model: LanguageModel):
         self.model, self.table = model, np.empty((1024, len(model.languages)), np.float32)
