@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 
 def _plain(byte: int) -> int:
@@ -63,6 +64,15 @@ def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(out)
 
 
+def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Let later jobs of the session send Python at most about ``size`` bytes at a time.
+
+    An executor holds a batch several times over, outside its heap: as sent, as
+    returned, and with the room that growing buffers take.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def slices(batches, column: str = "text", size: int = 4 << 20):
     """Cut Arrow batches into runs of rows with at most ``size`` bytes of text.
 
