@@ -14,6 +14,7 @@ from ledgerworks.llm.exact_duplicates import drop_copies
 from ledgerworks.llm.language import fit_languages, identify_languages
 from ledgerworks.llm.near_duplicates import drop_near_duplicates
 from ledgerworks.llm.packing import pack_documents
+from ledgerworks.llm.text import bound_batches
 from ledgerworks.llm.tokens import read_vocabulary, vocabulary_path
 from ledgerworks.operators.store import materialize
 from ledgerworks.sources.tables import read_table
@@ -26,6 +27,7 @@ LEAST_SCORE = 0.8
 
 def keep_chosen_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are surely in one of ``LANGUAGES``, by their text and whatever their label says."""
+    bound_batches(spark)
     others = [c for c in docs.columns if c != "text"]
     found = identify_languages(docs.select(F.struct(*others).alias("others"), "text"), fit_languages(docs))
     chosen = found.where(F.col("lang_pred").isin(LANGUAGES) & (F.col("lang_score") >= LEAST_SCORE))
@@ -39,11 +41,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
+    bound_batches(spark)
     found = contamination(docs, read_table(spark, sf_dir, "benchmark"))
     # Stored first, so that Spark knows how few they are and need not shuffle the texts.
     contaminated = materialize(found.where("contaminated").select("doc_id"), "contaminated")
@@ -52,6 +56,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places of the documents' pieces in training sequences."""
+    bound_batches(spark)
     return pack_documents(docs, read_vocabulary(vocabulary_path()))
 
 
