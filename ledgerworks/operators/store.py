@@ -39,6 +39,17 @@ def materialize(df: DataFrame, label: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
+def build_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a complete new table at ``path`` and return what is stored there.
+
+    ``partition_by`` names a column with a folder for each value, all of whose
+    rows are gathered first, so that a folder holds few files.
+    """
+    rows = df.repartition(partition_by) if partition_by else df
+    write_version(rows, path, partition_by=[partition_by] if partition_by else None)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Append rows to the table at ``path``."""
     df.write.mode("append").format(fmt).save(path)

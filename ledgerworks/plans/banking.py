@@ -31,7 +31,8 @@ from ledgerworks.operators.dedup import keep_latest
 from ledgerworks.operators.incremental import EPOCH, high_water_mark, replace_keys
 from ledgerworks.operators.keyed_table import is_keyed, merge_keyed, read_keyed
 from ledgerworks.operators.staging import lower_case_spec, stage
-from ledgerworks.operators.store import materialize, publish_view
+from ledgerworks.operators.store import build_table, materialize, publish_view
+from ledgerworks.session import fresh_path
 from ledgerworks.sources.tables import read_table
 
 TS = "timestamp_ntz"
@@ -229,6 +230,11 @@ def run_silver_ledger(spark: SparkSession, base: str, columns: list[str] | None
     return silver_ledger(run_stage_financial_ledger(spark, base), columns)
 
 
+def build_silver_ledger(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the silver ledger as a new table at ``path`` (scratch storage if None) and return it."""
+    return build_table(run_silver_ledger(spark, base), path or fresh_path(spark, "silver-ledger"))
+
+
 # ---------------------------------------------------------------- ATM mart
 
 def _legs(silver: DataFrame, selector: tuple, with_system: bool = True) -> DataFrame:
@@ -336,6 +342,19 @@ def run_atm_withdrawal_mart(spark: SparkSession, base: str) -> DataFrame:
     return atm_withdrawal_mart(run_silver_ledger(spark, base, MART_LEDGER_COLUMNS), load_dims(spark, base))
 
 
+def build_atm_withdrawal_mart(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Build the silver ledger, write the mart from it and store the mart's check rows beside it.
+
+    Returns the stored mart; its checks lie at ``path`` with ``-checks`` added.
+    :func:`gate_atm_mart` is the variant that fails when a check does.
+    """
+    path = path or fresh_path(spark, "atm-mart")
+    silver = materialize(run_silver_ledger(spark, base, MART_LEDGER_COLUMNS), "silver-ledger")
+    mart = build_table(atm_withdrawal_mart(silver, load_dims(spark, base)), path)
+    build_table(atm_mart_checks(mart), f"{path}-checks")
+    return mart
+
+
 def run_atm_withdrawal_mart_draft(spark: SparkSession, base: str) -> DataFrame:
     return atm_withdrawal_mart_draft(run_silver_ledger(spark, base, MART_LEDGER_COLUMNS), load_dims(spark, base))
 
@@ -498,6 +517,11 @@ def run_ledger_balance_check(spark: SparkSession, base: str) -> DataFrame:
     return unbalanced_transactions(run_silver_ledger(spark, base, ["transaction_id", "entry_type", "amount"]))
 
 
+def build_ledger_exceptions(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the unbalanced transactions as an exceptions table at ``path`` and return it."""
+    return build_table(run_ledger_balance_check(spark, base), path or fresh_path(spark, "ledger-exceptions"))
+
+
 def account_monthly_turnover(silver: DataFrame) -> DataFrame:
     """Per account and calendar month: DR/CR counts, totals and net change.
 
@@ -539,9 +563,9 @@ def run_atm_daily_cash_demand(spark: SparkSession, base: str) -> DataFrame:
     return atm_daily_cash_demand(run_atm_withdrawal_mart(spark, base))
 
 
-def write_atm_daily_cash_demand(spark: SparkSession, base: str, path: str) -> None:
-    """Write the daily table partitioned by day."""
-    run_atm_daily_cash_demand(spark, base).write.mode("errorifexists").partitionBy("txn_date").parquet(path)
+def build_atm_daily_cash_demand(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the daily table at ``path``, partitioned by day, and return it."""
+    return build_table(run_atm_daily_cash_demand(spark, base), path or fresh_path(spark, "atm-daily-cash"), "txn_date")
 
 
 def gl_hierarchy_rollup(silver: DataFrame, chart: DataFrame) -> DataFrame:

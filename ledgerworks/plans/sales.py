@@ -20,7 +20,8 @@ from ledgerworks.operators import quality
 from ledgerworks.operators.dedup import keep_first
 from ledgerworks.operators.incremental import absent_rows, high_water_mark, newer_rows, upsert
 from ledgerworks.operators.staging import stage
-from ledgerworks.operators.store import append_difference
+from ledgerworks.operators.store import append_difference, build_table
+from ledgerworks.session import fresh_path
 from ledgerworks.sources.tables import read_table
 
 TS = "timestamp_ntz"
@@ -122,6 +123,11 @@ def run_sales_transactions_mart(spark: SparkSession, base: str) -> DataFrame:
     return sales_mart_rows(run_stage_sales_transactions(spark, base), run_stage_product_catalog(spark, base))
 
 
+def build_sales_transactions_mart(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the sales mart as a new table at ``path`` (scratch storage if None) and return it."""
+    return build_table(run_sales_transactions_mart(spark, base), path or fresh_path(spark, "sales-mart"))
+
+
 # ---------------------------------------------------------------- reports
 
 def monthly_sales_report(mart: DataFrame) -> DataFrame:

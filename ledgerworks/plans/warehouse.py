@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerworks.operators.store import build_table
 from ledgerworks.operators.surrogate import dense_key
+from ledgerworks.session import fresh_path
 from ledgerworks.sources.tables import read_table
 
 
@@ -74,10 +76,19 @@ def run_sales_fact(spark: SparkSession, base: str) -> DataFrame:
                       read_table(spark, base, "part"))
 
 
-def rebuild(df: DataFrame, path: str) -> str:
-    """Write a whole-table rebuild to ``path`` (a new location)."""
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def build_dim_customer(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Rebuild the whole customer dimension at ``path``, a new location (scratch storage if None), and return it."""
+    return build_table(run_dim_customer(spark, base), path or fresh_path(spark, "dim-customer"))
+
+
+def build_dim_product(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Rebuild the whole product dimension, like :func:`build_dim_customer`."""
+    return build_table(run_dim_product(spark, base), path or fresh_path(spark, "dim-product"))
+
+
+def build_sales_fact(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Rebuild the whole sales fact, like :func:`build_dim_customer`."""
+    return build_table(run_sales_fact(spark, base), path or fresh_path(spark, "sales-fact"))
 
 
 DIM_CUSTOMER_SQL = """
