@@ -19,6 +19,10 @@ def valid_on_each_day(rows: DataFrame, dated: DataFrame, key: str, day: str, ord
     So it stands once for every month without such a change and once for each
     day of the others.  The best of a month and of a day are found before the
     join, which then meets at most two rows for each row of ``dated``.
+
+    Months and days multiply the rows, which Spark leaves out when it estimates
+    their size.  So the joins are merge joins: a broadcast of what looks small
+    could fill the driver.
     """
     low, high = dated.agg(F.min(day), F.max(day)).first()
     start, end = F.col("valid_from"), F.col("valid_upto")
@@ -30,16 +34,16 @@ def valid_on_each_day(rows: DataFrame, dated: DataFrame, key: str, day: str, ord
     spread = spread.withColumn("__whole", ~changes).withColumn("__day", F.explode(days)).withColumn(
         "__priority", validity_priority(start, end, F.col("__day")))
     ordered = [F.col("__priority").asc(), *[F.col(c).desc_nulls_last() for c in order]]
-    best = keep_first(spread.select(key, "__whole", "__day", "__priority", *order, *[c for c in take if c not in order]), [key, "__whole", "__day"], ordered)
 
     # The greater struct wins: a smaller priority, then the greater ``order``.
     rank = F.struct((-F.col("__priority")).alias("p"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], F.struct(*take).alias("taken"))
 
     def side(whole: bool, name: str) -> DataFrame:
-        return best.filter(F.col("__whole") == whole).select(F.col(key).alias("__key"), F.col("__day").alias("__on"), rank.alias(name))
+        covered = spread.filter(F.col("__whole") == whole).select(key, "__day", "__priority", *order, *[c for c in take if c not in order])
+        return keep_first(covered, [key, "__day"], ordered).select(F.col(key).alias("__key"), F.col("__day").alias("__on"), rank.alias(name))
 
     def joined(left: DataFrame, right: DataFrame, on: Column) -> DataFrame:
-        return left.join(right, (left[key] == right["__key"]) & (on == right["__on"]), "left").drop("__key", "__on")
+        return left.join(right.hint("merge"), (left[key] == right["__key"]) & (on == right["__on"]), "left").drop("__key", "__on")
 
     out = joined(joined(dated, side(False, "__a"), F.col(day)), side(True, "__b"), F.trunc(day, "month"))
     out = out.withColumn("__best", F.greatest("__a", "__b"))

@@ -270,10 +270,11 @@ def priced_lines(lines: DataFrame, headers: DataFrame, prices: DataFrame) -> Dat
     """Lines of submitted invoices beside the selling price valid on the day they were posted.
 
     The price is chosen as in :func:`selling_rates`, for the posting date of each
-    line; lines of an item without selling price have none.
+    line; lines of an item without selling price have none.  Headers grow with
+    the sales, so they are merged with the lines, not broadcast.
     """
     posted = headers.filter(F.col("docstatus") == 1).select(F.col("name").alias("parent"), "posting_date")
-    sold = lines.select("name", "parent", "item_code", "rate").join(posted, "parent").select("name", "parent", "item_code", "posting_date", "rate")
+    sold = lines.select("name", "parent", "item_code", "rate").join(posted.hint("merge"), "parent").select("name", "parent", "item_code", "posting_date", "rate")
     taken = {"price_list_rate": "selling_rate", "name": "price_name"}
     out = valid_on_each_day(prices.filter(F.col("selling") == 1), sold, "item_code", "posting_date", ["modified", "name"], taken)
     return out.withColumn("rate_difference", F.col("rate") - F.col("selling_rate"))

@@ -89,6 +89,18 @@ def test_price_of_each_day_changes_inside_a_month(spark):
     assert {(r.item_code, r.d): r.price for r in out} == {("A", days[0]): 10, ("A", days[1]): 10, ("A", days[2]): 10, ("A", days[3]): 20, ("A", days[4]): 20, ("B", days[0]): None}
 
 
+def test_prices_of_many_days_are_not_broadcast(spark):
+    ids = spark.range(20)
+    prices = ids.selectExpr("concat('p', id) as name", "concat('i', id) as item_code", "1 as selling", "id as price_list_rate", "id as modified",
+                            "date'2024-01-10' as valid_from", "date'2024-02-20' as valid_upto")
+    headers = ids.selectExpr("concat('s', id) as name", "1 as docstatus", "date_add(date'2024-01-01', int(id * 5)) as posting_date")
+    lines = ids.selectExpr("concat('l', id) as name", "concat('s', id) as parent", "concat('i', id) as item_code", "id + 1 as rate")
+    out = erp.priced_lines(lines, headers, prices)
+    assert {(r.name, r.price_name, r.rate_difference) for r in out.collect()} == {(f"l{i}", f"p{i}", 1) for i in range(20)}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_replicate_runs_the_given_loads(spark, small, tmp_path):
     loads = [erp.LOADS_BY_SOURCE[name] for name in ("sales_invoice", "sales_invoice_item", "item_price", "bin")]
     bins, inv = (read_table(spark, small, name) for name in ("bin", "sales_invoice"))
