silver_ledger_incremental: deduplicate each load once

Symptom: silver_ledger_incremental scanned and deduplicated the whole ledger three times for the first load and three times for the second.
Evidence: merge_keyed ran its batch to count it, again to find its buckets and again to write it; a join condition on the bucket put a not-null filter below the deduplication, so the merge could not share that shuffle either.
Fix: The number of rows and the buckets come from the key column of the raw versions, a first load lists the buckets it wrote, and the merge joins on the keys alone, so both uses of the batch share one shuffle.
Effect: at 1 GB of input CPU 1661 -> 1492 s, shuffle 7.76 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 2.89 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7185 -> 5308 s, shuffle 46.99 -> 28.64 GB, spill 0.00 -> 0.00 GB, read 31.81 -> 17.57 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1986 -> 1237 s, shuffle 7.78 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 2.88 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerworks.operators.dedup import keep_latest
-from ledgerworks.operators.store import append, exists
+from ledgerworks.operators.store import append, exists, names_of
 
 BUCKET = "__bucket"
 #: A table is dealt over so many buckets that its first load puts about this many rows in each.
@@ -81,25 +81,39 @@ def bucket_of(keys: list[str], buckets: int) -> Column:
 
 
 def merge_keyed(
-    spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order: list[str] | None = None, buckets: int | None = None
+    spark: SparkSession, path: str, batch: DataFrame, keys: list[str], order: list[str] | None = None, buckets: int | None = None,
+    source: DataFrame | None = None,
 ) -> list[int]:
     """Replace or add the rows of ``batch`` in the keyed table at ``path``; returns the buckets that were rewritten.
 
     With ``order``, columns that tell versions of a row apart, the greatest
     version of each key stays: loads may then come late, twice or out of order.
 
-    ``batch`` holds at most one row per key and is read twice; keys are compared
-    null-safe and keep their type.  The first load makes the table, with
-    ``buckets`` buckets if given.  A column whose values no longer fit its type
-    gets a wider one, for which the whole table is rewritten once.  An empty
-    batch changes nothing.  One load at a time may write to a table.
+    ``batch`` holds at most one row per key; keys are compared null-safe and keep
+    their type.  The keys are read once before the load.  Where ``batch`` takes
+    work to compute, ``source`` can name rows with the same keys that take less,
+    such as all versions that ``batch`` was chosen from.
+
+    The first load makes the table, with ``buckets`` buckets if given.  A column
+    whose values no longer fit its type gets a wider one, for which the whole
+    table is rewritten once.  An empty batch changes nothing.  One load at a time
+    may write to a table.
     """
     state = _state(spark, path)
-    buckets = state.buckets or buckets or max(LEAST_BUCKETS, -(-batch.count() // ROWS_PER_BUCKET))
+    source = batch if source is None else source
+    if state.buckets:
+        buckets = state.buckets
+        touched = [r[0] for r in source.select(bucket_of(keys, buckets)).distinct().collect()]
+        if not touched:
+            return []
+    else:
+        touched = []  # there are no rows to merge with
+        if not buckets:
+            count = source.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+            if not count:
+                return []
+            buckets = max(LEAST_BUCKETS, -(-count // ROWS_PER_BUCKET))
     batch = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
-    if not touched:
-        return []
     stored, new = {f.name: f.dataType.simpleString() for f in state.schema}, dict(batch.dtypes)
     types = {c: _common_type(t, new[c]) for c, t in stored.items() if c in new}
     wider = {c: t for c, t in types.items() if t != stored[c]}
@@ -114,13 +128,16 @@ def merge_keyed(
             merged = keep_latest(rows.unionByName(batch, allowMissingColumns=True), [BUCKET, *keys], order)
         else:
             same = [rows[k].eqNullSafe(batch[k]) for k in keys]
-            kept = rows.join(batch.select(BUCKET, *keys), [rows[BUCKET] == batch[BUCKET], *same], "left_anti")
+            # Without a condition on the bucket, which equal keys share anyway, Spark shuffles the batch once for both uses.
+            kept = rows.join(batch.select(*keys), same, "left_anti")
             merged = kept.unionByName(batch, allowMissingColumns=True)
     folder = f"rows/{state.last + 1}-{uuid.uuid4().hex[:12]}"
     # Rebalancing gathers small buckets in one task and splits large ones.
     merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).mode("errorifexists").parquet(f"{path}/{folder}")
     columns = {f.name: f.dataType for f in [*state.schema, *merged.schema] if f.name != BUCKET}
     schema = T.StructType([T.StructField(name, kind) for name, kind in columns.items()]).json()
-    loaded = [(state.last + 1, b, buckets, folder, schema) for b in touched]
-    append(spark.createDataFrame(loaded, LOADS).coalesce(1), f"{path}/loads")
-    return touched
+    written = sorted(int(name.partition("=")[2]) for name in names_of(spark, f"{path}/{folder}/{BUCKET}=*"))
+    if written:
+        loaded = [(state.last + 1, b, buckets, folder, schema) for b in written]
+        append(spark.createDataFrame(loaded, LOADS).coalesce(1), f"{path}/loads")
+    return written

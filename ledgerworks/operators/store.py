@@ -61,6 +61,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def names_of(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match ``pattern``, such as ``table/day=*``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [found.getPath().getName() for found in location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)]
+
+
 def stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or no rows of ``schema`` where there is none yet."""
     return spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)

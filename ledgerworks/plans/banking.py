@@ -218,7 +218,8 @@ def merge_silver(staged: DataFrame, path: str) -> DataFrame:
     if is_keyed(spark, path):
         mark = high_water_mark(read_keyed(spark, path), "transaction_timestamp", EPOCH)
         staged = staged.filter(F.col("transaction_timestamp") >= lit_like(staged, "transaction_timestamp", mark))
-    merge_keyed(spark, path, silver_ledger(staged), ["ledger_entry_id"])
+    versions = staged.filter(F.col("ledger_entry_id").isNotNull())
+    merge_keyed(spark, path, silver_ledger(staged), ["ledger_entry_id"], source=versions)
     return read_keyed(spark, path)
 
 

@@ -4,8 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from ledgerworks.operators.dedup import keep_latest
 from ledgerworks.operators.incremental import upsert
-from ledgerworks.operators.keyed_table import merge_keyed, read_keyed
+from ledgerworks.operators.keyed_table import is_keyed, merge_keyed, read_keyed
 from tests.oracle import rows_of
 
 
@@ -49,3 +50,27 @@ def test_an_empty_batch_and_an_unfinished_load_change_nothing(spark, tmp_path):
     assert {r.v for r in read_keyed(spark, path).collect()} == {1} and read_keyed(spark, path).count() == 10
     merge_keyed(spark, path, spark.range(1).withColumn("v", F.lit(2)), ["id"])
     assert sorted(r.v for r in read_keyed(spark, path).collect()) == [1] * 9 + [2]
+
+
+def test_each_load_computes_its_batch_once(spark, tmp_path):
+    path, computed = str(tmp_path / "t"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    for load, (first, last) in enumerate([(0, 200), (150, 300)], 1):
+        versions = spark.range(first, last).selectExpr("nullif(id % 100, 7) k", "id v")
+        latest = keep_latest(versions.mapInArrow(counted, versions.schema), ["k"], ["v"])
+        merge_keyed(spark, path, latest, ["k"], source=versions)
+        assert computed.value == {1: 200, 2: 350}[load]
+    rows = {r.k: r.v for r in read_keyed(spark, path).select("k", "v").collect()}
+    assert rows == {None if k == 7 else k: 200 + k for k in range(100)}
+
+
+def test_a_first_load_without_rows_makes_no_table(spark, tmp_path):
+    path, none = str(tmp_path / "t"), spark.range(0).withColumn("v", F.lit(2))
+    assert merge_keyed(spark, path, none, ["id"]) == merge_keyed(spark, path, none, ["id"], buckets=4) == []
+    assert not is_keyed(spark, path)
+    assert len(merge_keyed(spark, path, spark.range(1).withColumn("v", F.lit(2)), ["id"])) == 1
