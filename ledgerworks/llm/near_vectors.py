op13_near_vectors: compare each pair of vectors once

Symptom: Joining vectors by blocks took most of the query's CPU, nearly all of it in Python; in labels cut into strips, a pair could also count twice in n_links where strips lie far apart.
Evidence: A profile shows most of a label's time in linked(), which built several large matrices for each block, compared every pair from both sides, and for labels cut into strips ran the earlier blocks over all pairs again.
Fix: Each pair is compared once, a block's distances come from one matrix product, earlier blocks see only the candidates of the current one, and a cell of two strips compares only across them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 438 -> 340 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 14189 -> 1627 s, shuffle 3.75 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.00 GB, longest task 286 -> 18 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 348 -> 334 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -54,42 +54,47 @@ def unit_vectors(column) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def linked(vectors: np.ndarray, strips: np.ndarray, block: int):
-    """Slices of rows, and which vectors each is linked to; of two strips only pairs across, of one ``block`` only what it finds first."""
-    rotated = np.rint(vectors @ rotation(vectors.shape[1]) * SCALE)
-    blocks = blocks_of(vectors.shape[1])
-    across = strips.min() != strips.max()
-    for first in range(0, len(vectors), 512):
-        rows = np.arange(first, min(first + 512, len(vectors)))
-        found = np.zeros((len(rows), len(vectors)), bool)
-        for n, (start, end, reach) in enumerate(blocks if block < 0 else blocks[: block + 1]):
-            part = rotated[:, start:end]  # whole numbers below 2**53: sums are exact
-            squares = (part**2).sum(axis=1)
-            near = squares[rows, None] + squares[None, :] - 2 * part[rows] @ part.T <= (reach * SCALE + np.sqrt(end - start)) ** 2
-            found = near & ~found if n == block else near | found
-        found[np.arange(len(rows)), rows] = False
-        if across:
-            found &= strips[rows, None] != strips[None, :]
-        some, others = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-        found[np.ix_(some, others)] &= vectors[rows[some]] @ vectors[others].T >= SIMILARITY
-        yield rows, found
+def block_distances(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """Two matrices for each block, whose product has the squared distances of all vectors there, and the largest that is near."""
+    rotated, blocks = np.rint(vectors @ rotation(vectors.shape[1]) * SCALE), []
+    for start, end, reach in blocks_of(vectors.shape[1]):
+        part = rotated[:, start:end]  # whole numbers below 2**53: sums are exact
+        squares, ones = (part**2).sum(axis=1, keepdims=True), np.ones((len(part), 1))
+        blocks.append((np.hstack([-2 * part, squares, ones]), np.hstack([part, ones, squares]), (reach * SCALE + np.sqrt(end - start)) ** 2))
+    return blocks
+
+
+def linked(vectors: np.ndarray, strips: np.ndarray, block: int, i: int, j: int):
+    """Rows, others, and which of them are linked, each pair once: pairs of strips ``i`` and ``j``, and of one ``block`` only what it finds first."""
+    blocks = block_distances(vectors)
+    left = np.flatnonzero(strips == i)
+    right = left if i == j else np.flatnonzero(strips == j)
+    for first in range(0, len(left), 256):
+        rows, others = left[first : first + 256], right[first:] if i == j else right
+        found = np.zeros((len(rows), len(others)), bool)
+        for a, b, most in blocks if block < 0 else [blocks[block]]:
+            found |= a[rows] @ b[others].T <= most
+        if i == j:
+            found = np.triu(found, 1)
+        some, near = found.any(axis=1), found.any(axis=0)
+        rows, others, found = rows[some], others[near], found[np.ix_(some, near)]
+        for a, b, most in blocks[: max(block, 0)]:
+            found &= a[rows] @ b[others].T > most
+        yield rows, others, found & (vectors[rows] @ vectors[others].T >= SIMILARITY)
 
 
 def join_cell(rows: pd.DataFrame) -> pd.DataFrame:
-    """Numbers of linked vectors (``a`` = ``b``), and links that connect all that are linked."""
-    keys, copies = rows["first"].to_numpy(), rows["copies"].to_numpy()
-    partners, group, links = np.zeros(len(rows), np.int64), np.arange(len(rows)), []
-    for part, found in linked(unit_vectors(rows["vector"]), rows["strip"].to_numpy(), int(rows["block"].iloc[0])):
-        partners[part] = found @ copies
-        for i, row in zip(part[found.any(axis=1)], found[found.any(axis=1)]):
-            others = np.flatnonzero(row & (group != group[i]))
-            if len(others):
-                groups, one_of = np.unique(group[others], return_index=True)
-                links += [(i, j) for j in others[one_of]]
-                group[np.isin(group, groups)] = group[i]
-    counted = np.flatnonzero(partners)
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pd.DataFrame({"a": keys[np.concatenate([counted, a])], "b": keys[np.concatenate([counted, b])], "partners": np.concatenate([partners[counted], np.zeros(len(a), np.int64)])})
+    """Linked vectors of a cell (``a``), their numbers of ``partners`` there, and the smallest key that links lead to (``b``)."""
+    copies, partners, group = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64), np.arange(len(rows))
+    for some, others, found in linked(unit_vectors(rows["vector"]), rows["strip"].to_numpy(), *rows[["block", "i", "j"]].iloc[0]):
+        partners[some] += found @ copies[others]
+        partners[others] += copies[some] @ found
+        for n, row in zip(some, found):
+            joined = np.setdiff1d(group[others[row]], group[n])
+            if len(joined):
+                group[np.isin(group, joined)] = group[n]
+    smallest = rows["first"].groupby(group).transform("min")
+    return pd.DataFrame({"a": rows["first"], "b": smallest, "partners": partners})[partners > 0]
 
 
 def cells_of(distinct: DataFrame) -> DataFrame:
@@ -101,16 +106,19 @@ def cells_of(distinct: DataFrame) -> DataFrame:
 
     def lead(batches):
         for batch in batches:
-            vectors, leads = batch.column("vector").to_pylist(), []
-            for vector in vectors:
-                turned = unit_vectors([vector])[0] @ rotation(len(vector))
-                leads.append([{"block": n, "at": float(turned[a]), "reach": r + 1e-6} for n, (a, _, r) in enumerate(blocks_of(len(vector)))])
+            lengths, leads = batch.column("dims").to_numpy(), np.empty(batch.num_rows, object)
+            for dims in np.unique(lengths).tolist():
+                rows, blocks = np.flatnonzero(lengths == dims), blocks_of(dims)
+                turned = unit_vectors(batch.column("vector").take(pa.array(rows)).flatten().to_numpy().reshape(-1, dims)) @ rotation(dims)
+                for row, vector in zip(rows, turned[:, [start for start, _, _ in blocks]].tolist()):
+                    # Rounded coordinates may be near where exact ones are a little farther apart.
+                    leads[row] = [{"block": n, "at": at, "reach": r + 2 * (b - a) / SCALE} for n, (at, (a, b, r)) in enumerate(zip(vector, blocks))]
             kind = pa.list_(pa.struct([("block", pa.int32()), ("at", pa.float64()), ("reach", pa.float64())]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leads, kind)], names=[*batch.schema.names, "leads"])
 
     schema = ", ".join(f"{name} {kind}" for name, kind in distinct.dtypes)
-    led = distinct.mapInArrow(lead, f"{schema}, leads array<struct<block: int, at: double, reach: double>>")
-    led = materialize(led.withColumn("lead", F.explode("leads")).select(*distinct.columns, "lead.*"), "rotated")
+    led = materialize(distinct.mapInArrow(lead, f"{schema}, leads array<struct<block: int, at: double, reach: double>>"), "rotated")
+    led = led.withColumn("lead", F.explode("leads")).select(*distinct.columns, "lead.*")
     cuts = F.percentile_approx("at", [i / most for i in range(1, most)], 100 * most)
     strips = F.ceil(F.col("n") / STRIP).cast("int")
     chosen = F.when(strips > 1, F.transform(F.sequence(F.lit(1), strips - 1), lambda k: F.get("cuts", F.floor(k * most / strips).cast("int") - 1)))
@@ -146,7 +154,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     joined = cells.groupBy("label", "dims", "block", "i", "j").applyInPandas(join_cell, f"a {kind}, b {kind}, partners long")
     joined = materialize(joined, "vector-links")
     components = connected_components(joined.where("a != b").select("a", "b"))
-    partners = joined.where("a = b").groupBy("a").agg(F.sum("partners").alias("partners"))
+    partners = joined.groupBy("a").agg(F.sum("partners").alias("partners"))
     found = (
         distinct.select("content", "first", "copies").join(components.withColumnRenamed("node", "first"), "first", "left")
         .join(partners.withColumnRenamed("a", "first"), "first", "left")

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from ledgerworks.llm.near_vectors import near_vectors, run_near_vectors
+from ledgerworks.llm.near_vectors import linked, near_vectors, rotation, run_near_vectors, unit_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, first string, i int"
 
@@ -38,6 +38,22 @@ def test_links_equal_brute_force(spark, monkeypatch, strip):
     assert got == brute_force(rows) and max(n for n, _ in got.values()) > 5
 
 
+def test_strips_without_vectors_across_count_no_pair_again(spark, monkeypatch):
+    monkeypatch.setattr("ledgerworks.llm.near_vectors.STRIP", 12)
+    rng = np.random.default_rng(1)
+    centre = rotation(40)[:, 0]  # and its opposite: strips so far apart that only the vectors of one reach into the other
+    rows = [(n, (centre * (-1) ** n + rng.normal(size=40) * 0.001).tolist(), 0, "x", 1) for n in range(24)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {n: (11, n % 2) for n in range(24)}
+
+
+def test_a_label_in_one_task_compares_each_pair_once():
+    vectors = unit_vectors(np.random.default_rng(2).normal(size=(700, 3)))
+    pairs = [(a, b) for rows, others, found in linked(vectors, np.zeros(700, int), -1, 0, 0) for a, b in zip(rows[found.nonzero()[0]], others[found.nonzero()[1]])]
+    expected = np.triu(vectors @ vectors.T >= 0.93, 1)
+    assert len(pairs) == expected.sum() > 700 and all(expected[a, b] for a, b in pairs)
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
 
